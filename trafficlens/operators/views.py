@@ -23,12 +23,13 @@ VIEW_COLUMNS = ("dt", "domain", "path", "referer", "guid", "category", "loc_id")
 
 
 def distinct_views(raw: DataFrame, columns: Iterable[str] = VIEW_COLUMNS,
-                   keep_received_at: bool = False) -> DataFrame:
+                   keep_received_at: bool = False, count_copies: bool = False) -> DataFrame:
     """One row per ``view_id`` with the given columns of its earliest copy.
 
     Adds ``ts``, the strictly parsed view time (NULL when ``dt`` is unreadable),
     when ``dt`` is among the columns. Only the named columns are read, so the
-    scan and the shuffle stay narrow.
+    scan and the shuffle stay narrow. ``count_copies`` adds ``copies``, the
+    number of delivered rows of the view.
     """
     cols = [c for c in columns if c not in ("view_id", "received_at")]
     # Copies received at the same instant are ordered by (dt, domain) and then
@@ -36,9 +37,11 @@ def distinct_views(raw: DataFrame, columns: Iterable[str] = VIEW_COLUMNS,
     order = ["dt", "domain"] + [c for c in VIEW_COLUMNS if c in cols and c not in ("dt", "domain")]
     order += [c for c in cols if c not in order]
     first_copy = F.min(F.struct(F.col("received_at"), *[F.col(c) for c in order])).alias("_copy")
-    out = raw.groupBy("view_id").agg(first_copy)
+    aggs = [first_copy] + ([F.count(F.lit(1)).alias("copies")] if count_copies else [])
+    out = raw.groupBy("view_id").agg(*aggs)
     keep = ["view_id"] + (["received_at"] if keep_received_at else []) + cols
-    out = out.select(*[F.col(f"_copy.{c}").alias(c) if c != "view_id" else F.col(c) for c in keep])
+    out = out.select(*[F.col(f"_copy.{c}").alias(c) if c != "view_id" else F.col(c) for c in keep],
+                     *(["copies"] if count_copies else []))
     if "dt" in cols:
         out = out.withColumn("ts", strict_timestamp("dt"))
     return out

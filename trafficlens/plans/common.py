@@ -15,9 +15,9 @@ DEFAULT_SITE_PAIR = ("tinsang.example", "vnbeat.example")
 
 
 def load_views(spark: SparkSession, base_dir: str, columns: Iterable[str] = VIEW_COLUMNS,
-               keep_received_at: bool = False) -> DataFrame:
+               keep_received_at: bool = False, count_copies: bool = False) -> DataFrame:
     """Distinct views of the stored raw log, with the named columns and ``ts``."""
-    return distinct_views(read_page_views(spark, base_dir), columns, keep_received_at)
+    return distinct_views(read_page_views(spark, base_dir), columns, keep_received_at, count_copies)
 
 
 # DuckDB: distinct views (earliest copy per view_id) with the strictly parsed time.
