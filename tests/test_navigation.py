@@ -72,6 +72,46 @@ def test_sequence_matches_plain_window_across_buckets(spark):
     w = Window.partitionBy("guid").orderBy(*N.reading_order())
     exp = df.select("view_id", F.row_number().over(w).alias("row_num"), F.lead("referer").over(w).alias("next_referer"))
     assert sorted(got.collect()) == sorted(exp.collect())
-    lag = with_sequence(df, ["guid"], N.reading_order(), F.lit(0).cast("long"), lag=["path"], position=None)
+    lag = with_sequence(df, ["guid"], N.READING_ORDER, F.lit(0).cast("long"), lag=["path"], position=None)
     exp_lag = df.select("view_id", F.lag("path").over(w).alias("prev_path"))
     assert sorted(lag.select("view_id", "prev_path").collect()) == sorted(exp_lag.collect())
+
+
+def _brute_longest(rows):
+    """Longest run per visitor by walking each sorted sequence in Python."""
+    from itertools import groupby
+    key = lambda r: (r[2] is not None, r[2] or 0, r[3], r[4] is not None, r[4] or "", r[0])
+    out = {}
+    for guid, seq in groupby(sorted(rows, key=lambda r: (r[1] is None, r[1] or "")), key=lambda r: r[1]):
+        seq = sorted(seq, key=key)
+        best = run = 0
+        for a, b in zip(seq, seq[1:] + [None]):
+            if b is not None and b[4] is not None and a[3] == b[4]:
+                run += 1
+                best = max(best, run)
+            else:
+                run = 0
+        out[guid] = best
+    return out
+
+
+def test_longest_runs_across_many_hours_match_brute_force(spark):
+    """Chains that run through whole hours, open and close hours, and visitors
+    without id or time."""
+    import random
+    import datetime as dt
+    rnd = random.Random(11)
+    rows, i = [], 0
+    for guid in ["hot", "a", "b", None]:
+        t = dt.datetime(2023, 5, 1)
+        prev_path = None
+        for _ in range(600 if guid == "hot" else 80):
+            t += dt.timedelta(minutes=rnd.choice([1, 5, 20, 61, 130]))
+            path = f"/p{rnd.randrange(40)}"
+            ref = prev_path if rnd.random() < 0.85 else rnd.choice([None, "/p1", "https://x.example/"])
+            ts = None if rnd.random() < 0.03 else t
+            rows.append((i, guid, ts, path, ref))
+            prev_path, i = path, i + 1
+    df = _chain_rows(spark, rows)
+    got = {r.guid: r.longest_run for r in N.longest_runs(df, ["guid"]).collect()}
+    assert got == _brute_longest(rows)

@@ -11,10 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficlens.operators.sequences import hour_bucket, with_sequence
+from trafficlens.operators.sequences import (
+    BUCKET, bucket_frames, hour_bucket, order_key, restore_keys, with_sequence)
+
+# Reading order within a sequence: time (unknown first), path, referer, view id.
+READING_ORDER = ("ts", "path", "referer", "view_id")
 
 
 def reading_order() -> list[Column]:
@@ -25,39 +29,69 @@ def reading_order() -> list[Column]:
 def sequence_views(views: DataFrame, keys: Sequence[str] = ("guid",)) -> DataFrame:
     """Every view with ``row_num`` (1-based position in its sequence) and
     ``next_referer`` (the next view's referer, NULL for the last)."""
-    seq = with_sequence(views, keys, reading_order(), hour_bucket(F.col("ts")),
-                        lead=["referer"], position="row_num")
+    seq = with_sequence(views, keys, READING_ORDER, hour_bucket(F.col("ts")), lead=["referer"], position="row_num")
     return seq.withColumn("row_num", F.col("row_num").cast("int"))
 
 
-def link_runs(views: DataFrame, keys: Sequence[str] = ("guid",)) -> DataFrame:
-    """One row per stretch of the sequence: ``keys`` and ``run``, the number of
-    links in it (0 for a stretch with none).
+def longest_runs(views: DataFrame, keys: Sequence[str] = ("guid",)) -> DataFrame:
+    """``keys`` and ``longest_run``: the most links in a run of the sequence.
 
-    Rows are grouped by the count of non-links before them: the links of one
-    run share that count, and the non-link ending the run joins them, so every
-    key gets at least one row and each group's link count is one run.
+    Runs are measured inside each (key, hour) bucket first, treating the
+    bucket's last view as provisionally not a link (its next referer lies in
+    the next bucket). Per bucket this leaves: views ``n``, provisional
+    non-links, the run that opens the bucket, the run that ends just before
+    its last view and the best run inside. The per-bucket rows are then put in
+    order per key; the next bucket's first referer settles the last view, and
+    runs crossing buckets are the tail of one bucket, the views of the
+    all-link buckets after it, and the opening run of the next one. No row is
+    joined back and no window is partitioned by the key alone over rows.
     """
-    seq = sequence_views(views, keys)
-    is_link = F.coalesce(F.col("path") == F.col("next_referer"), F.lit(False))
-    seq = seq.withColumn("_link", is_link.cast("long")).withColumn("_gap", 1 - F.col("_link"))
-    seq = with_sequence(seq, keys, [F.col("row_num")], hour_bucket(F.col("ts")),
-                        running=["_gap"], position=None)
-    return (seq.groupBy(*keys, "before__gap")
-            .agg(F.sum("_link").cast("int").alias("run"))
-            .drop("before__gap"))
+    df, parts = bucket_frames(views, keys, hour_bucket(F.col("ts")))
+    kparts = parts[:-1]
+    ordering = order_key(READING_ORDER)
+    local = Window.partitionBy(*parts).orderBy(ordering)
+    df = df.withColumn("_link", F.coalesce(F.col("path") == F.lead("referer").over(local), F.lit(False)).cast("long"))
+    df = df.withColumn("_island", F.coalesce(
+        F.sum(1 - F.col("_link")).over(local.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    islands = df.groupBy(*parts, "_island").agg(
+        F.sum("_link").alias("_links"), F.count(F.lit(1)).alias("_rows"),
+        F.min_by("referer", ordering).alias("_first_ref"), F.max_by("path", ordering).alias("_last_path"))
+    buckets = islands.groupBy(*parts).agg(
+        F.sum("_rows").alias("_n"),
+        (F.sum("_rows") - F.sum("_links")).alias("_gaps"),
+        F.max(F.when(F.col("_island") == 0, F.col("_links"))).alias("_open"),
+        F.max_by("_links", "_island").alias("_before_last"),
+        F.max("_links").alias("_best"),
+        F.min_by("_first_ref", "_island").alias("_first_ref"),
+        F.max_by("_last_path", "_island").alias("_last_path"))
+    across = Window.partitionBy(*kparts).orderBy(BUCKET)
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    last_link = F.coalesce(F.col("_last_path") == F.lead("_first_ref").over(across), F.lit(False))
+    buckets = (buckets.withColumn("_last_link", last_link)
+               .withColumn("_full", F.col("_last_link") & (F.col("_gaps") == 1))
+               .withColumn("_open", F.when(F.col("_full"), F.col("_n")).otherwise(F.col("_open")))
+               .withColumn("_tail", F.when(F.col("_last_link"), F.col("_before_last") + 1).otherwise(F.lit(0)))
+               .withColumn("_best", F.greatest("_best", "_tail"))
+               .withColumn("_block", F.coalesce(F.sum(F.when(~F.col("_full"), 1).otherwise(0)).over(earlier),
+                                                F.lit(0))))
+    block = Window.partitionBy(*kparts, "_block")
+    buckets = buckets.withColumn("_carried", F.sum(F.when(F.col("_full"), F.col("_n")).otherwise(0)).over(block))
+    closed = buckets.filter(~F.col("_full"))
+    crossing = (F.coalesce(F.lag("_tail").over(Window.partitionBy(*kparts).orderBy(BUCKET)), F.lit(0))
+                + F.col("_carried") + F.col("_open"))
+    closed = closed.withColumn("_run", F.greatest("_best", crossing))
+    return closed.groupBy(*kparts).agg(F.max("_run").cast("int").alias("longest_run")) \
+        .select(*restore_keys(keys), "longest_run")
 
 
 def chain_users(views: DataFrame, more_than: int = 5) -> DataFrame:
     """Visitors (NULL id included) with a run of more than ``more_than`` links."""
-    runs = link_runs(views, ["guid"])
-    return runs.filter(F.col("run") > more_than).select("guid").distinct()
+    return longest_runs(views, ["guid"]).filter(F.col("longest_run") > more_than).select("guid")
 
 
 def longest_chains(views: DataFrame) -> DataFrame:
     """``domain, guid, longest_run`` for every visitor of every domain."""
-    runs = link_runs(views, ["domain", "guid"])
-    return runs.groupBy("domain", "guid").agg(F.max("run").alias("longest_run"))
+    return longest_runs(views, ["domain", "guid"])
 
 
 def sessions(views: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
@@ -66,19 +100,38 @@ def sessions(views: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
     A view more than ``gap_seconds`` after the previous one starts a new
     session (exactly the gap stays). Views without a visitor or time are
     ignored. One row per session: start, end and number of views.
+
+    Sessions are cut inside each (visitor, site, hour) bucket first and
+    reduced to pieces (start, end, views). Per bucket, the first piece joins
+    the previous bucket's last piece when the pause between them is within
+    the gap; numbering pieces across buckets and subtracting those joins
+    gives every piece its session, so only pieces are regrouped.
     """
     timed = views.filter(F.col("guid").isNotNull() & F.col("ts").isNotNull())
-    order = [F.col("ts").asc(), F.col("view_id").asc()]
-    seq = with_sequence(timed, ["guid", "domain"], order, hour_bucket(F.col("ts")), lag=["ts"], position=None)
-    starts = F.col("prev_ts").isNull() | (
-        F.timestamp_diff("SECOND", F.col("prev_ts"), F.col("ts")) > F.lit(gap_seconds))
-    seq = seq.withColumn("_start", starts.cast("long"))
-    seq = with_sequence(seq, ["guid", "domain"], order, hour_bucket(F.col("ts")), running=["_start"], position=None)
-    seq = seq.withColumn("_session", F.col("before__start") + F.col("_start"))
-    return (seq.groupBy("guid", "domain", "_session")
-            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-                 F.count(F.lit(1)).alias("views"))
-            .drop("_session"))
+    keys = ["guid", "domain"]
+    df, parts = bucket_frames(timed, keys, hour_bucket(F.col("ts")))
+    kparts = parts[:-1]
+    local = Window.partitionBy(*parts).orderBy("ts", "view_id")
+    prev = F.lag("ts").over(local)
+    starts = prev.isNull() | (F.timestamp_diff("SECOND", prev, F.col("ts")) > F.lit(gap_seconds))
+    df = df.withColumn("_start", starts.cast("long"))
+    df = df.withColumn("_piece", F.sum("_start").over(local.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = df.groupBy(*parts, "_piece").agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("views"))
+    buckets = pieces.groupBy(*parts).agg(
+        F.count(F.lit(1)).alias("_k"), F.min("session_start").alias("_first"), F.max("session_end").alias("_last"))
+    across = Window.partitionBy(*kparts).orderBy(BUCKET)
+    pause = F.timestamp_diff("SECOND", F.lag("_last").over(across), F.col("_first"))
+    buckets = (buckets.withColumn("_joins", F.coalesce(pause <= F.lit(gap_seconds), F.lit(False)).cast("long"))
+               .withColumn("_joins_so_far", F.sum("_joins").over(across.rowsBetween(Window.unboundedPreceding, 0)))
+               .withColumn("_pieces_before", F.coalesce(
+                   F.sum("_k").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    numbered = pieces.join(buckets.select(*parts, "_joins_so_far", "_pieces_before"), parts, "inner")
+    numbered = numbered.withColumn("_session", F.col("_pieces_before") + F.col("_piece") - F.col("_joins_so_far"))
+    merged = numbered.groupBy(*kparts, "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("views").alias("views"))
+    return merged.select(*restore_keys(keys), "session_start", "session_end", "views")
 
 
 def session_stats(sessions_df: DataFrame) -> DataFrame:

@@ -2,18 +2,23 @@
 
 A window partitioned by visitor sends every view of a visitor to one task; a
 crawler holding a third of the log would then sort a third of the log alone.
-Here each sequence is cut into time buckets (hour of the view by default) and
-windows run per (visitor, bucket). A small per-bucket summary, ordered per
-visitor, carries what crosses bucket borders: how many rows come before, the
-first values of the next bucket, the last values of the previous one and
-running sums. Joining the summary back gives exact sequence-wide positions,
-leads, lags and running sums. The heavy data is shuffled once on
-(visitor, bucket); only the summary (one row per visitor-bucket) is regrouped
-by visitor.
-
-Keys may be NULL (views without a visitor id form one sequence); they are
-carried as a non-NULL value plus a NULL flag so joins and partitions never
-lose them.
+Here each sequence is cut into time buckets (the hour of the view by default)
+and windows run per (visitor, bucket), so one visitor is spread over as many
+tasks as it has active hours. What crosses a bucket border is carried by a
+per-bucket summary with one row per (visitor, bucket); only that summary is
+regrouped by visitor, which is small even for the crawler (one row per hour).
+
+Two ways of using it:
+
+* ``with_sequence`` gives every row sequence-wide values (position, next or
+  previous value). The summary is a map-side partial aggregate of the input
+  and is joined back to the windowed rows, which keep their partitioning.
+* ``bucket_frames`` exposes the per-bucket windows and the key columns so a
+  report can aggregate inside buckets first and stitch the buckets together on
+  the summary alone, with no join back to the rows (chains, sessions).
+
+Keys may be NULL (views without a visitor id form one sequence); they travel
+as a non-NULL value plus a NULL flag so partitions and joins never lose them.
 """
 
 from __future__ import annotations
@@ -26,6 +31,7 @@ from pyspark.sql import types as T
 
 # Sorts before every real bucket: rows whose time is unknown come first.
 NO_TIME_BUCKET = -(2 ** 62)
+BUCKET = "__sq_bucket"
 
 
 def hour_bucket(ts: Column) -> Column:
@@ -43,54 +49,63 @@ def _placeholder(dtype: T.DataType) -> Column:
     return F.lit(None).cast(dtype)
 
 
-def _normalise_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    cols = []
+def key_columns(keys: Sequence[str]) -> list[str]:
+    return [c for k in keys for c in (f"__sq_kv_{k}", f"__sq_kn_{k}")]
+
+
+def restore_keys(keys: Sequence[str]) -> list[Column]:
+    """The original key columns from their non-NULL form."""
+    return [F.when(F.col(f"__sq_kn_{k}"), F.lit(None)).otherwise(F.col(f"__sq_kv_{k}")).alias(k) for k in keys]
+
+
+def bucket_frames(df: DataFrame, keys: Sequence[str], bucket: Column) -> tuple[DataFrame, list[str]]:
+    """``df`` with non-NULL key columns and the bucket column added, and the
+    names of those partition columns (keys then bucket)."""
     for k in keys:
         df = (df.withColumn(f"__sq_kv_{k}", F.coalesce(F.col(k), _placeholder(df.schema[k].dataType)))
                 .withColumn(f"__sq_kn_{k}", F.col(k).isNull()))
-        cols += [f"__sq_kv_{k}", f"__sq_kn_{k}"]
-    return df, cols
+    return df.withColumn(BUCKET, bucket), key_columns(keys) + [BUCKET]
 
 
-def with_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
+def order_key(order: Sequence[str]) -> Column:
+    """A struct whose ascending order (NULLs first in every field) is the
+    sequence order; usable both in windows and in ``min_by``/``max_by``."""
+    return F.struct(*[F.col(c) for c in order])
+
+
+def with_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
                   lead: Sequence[str] = (), lag: Sequence[str] = (),
-                  running: Sequence[str] = (), position: str | None = "seq_pos") -> DataFrame:
+                  position: str | None = "seq_pos") -> DataFrame:
     """Add sequence-wide columns to every row.
 
-    ``order`` must be a total order within a key, and ``bucket`` a long that
-    never decreases along it. Adds ``position`` (1-based), ``next_<c>`` for
-    ``lead``, ``prev_<c>`` for ``lag`` and ``before_<c>`` (sum of ``c`` over
-    earlier rows of the sequence) for ``running``.
+    ``order`` names columns whose ascending order (NULLs first) is a total
+    order within a key; ``bucket`` must never decrease along it. Adds
+    ``position`` (1-based), ``next_<c>`` for ``lead`` and ``prev_<c>`` for
+    ``lag``.
     """
-    df, kcols = _normalise_keys(df, keys)
-    df = df.withColumn("__sq_bucket", bucket)
-    local = Window.partitionBy(*kcols, "__sq_bucket").orderBy(*order)
-    df = df.withColumn("__sq_rn", F.row_number().over(local))
+    df, parts = bucket_frames(df, keys, bucket)
+    ordering = order_key(order)
+    local = Window.partitionBy(*parts).orderBy(ordering)
+    rows = df.withColumn("__sq_rn", F.row_number().over(local))
     for c in lead:
-        df = df.withColumn(f"__sq_lead_{c}", F.lead(c).over(local))
+        rows = rows.withColumn(f"__sq_lead_{c}", F.lead(c).over(local))
     for c in lag:
-        df = df.withColumn(f"__sq_lag_{c}", F.lag(c).over(local))
-    before = local.rowsBetween(Window.unboundedPreceding, -1)
-    for c in running:
-        df = df.withColumn(f"__sq_run_{c}", F.coalesce(F.sum(c).over(before), F.lit(0)))
-
-    summary_aggs = [F.count(F.lit(1)).alias("__sq_n")]
-    summary_aggs += [F.min_by(F.col(c), F.col("__sq_rn")).alias(f"__sq_first_{c}") for c in lead]
-    summary_aggs += [F.max_by(F.col(c), F.col("__sq_rn")).alias(f"__sq_last_{c}") for c in lag]
-    summary_aggs += [F.coalesce(F.sum(c), F.lit(0)).alias(f"__sq_sum_{c}") for c in running]
-    summary = df.groupBy(*kcols, "__sq_bucket").agg(*summary_aggs)
-    across = Window.partitionBy(*kcols).orderBy("__sq_bucket")
+        rows = rows.withColumn(f"__sq_lag_{c}", F.lag(c).over(local))
+
+    aggs = [F.count(F.lit(1)).alias("__sq_n")]
+    aggs += [F.min_by(F.col(c), ordering).alias(f"__sq_first_{c}") for c in lead]
+    aggs += [F.max_by(F.col(c), ordering).alias(f"__sq_last_{c}") for c in lag]
+    summary = df.groupBy(*parts).agg(*aggs)
+    across = Window.partitionBy(*parts[:-1]).orderBy(BUCKET)
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("__sq_offset", F.coalesce(F.sum("__sq_n").over(earlier), F.lit(0)))
     for c in lead:
         summary = summary.withColumn(f"__sq_nextfirst_{c}", F.lead(f"__sq_first_{c}").over(across))
     for c in lag:
         summary = summary.withColumn(f"__sq_prevlast_{c}", F.lag(f"__sq_last_{c}").over(across))
-    for c in running:
-        summary = summary.withColumn(f"__sq_sumbefore_{c}", F.coalesce(F.sum(f"__sq_sum_{c}").over(earlier), F.lit(0)))
-    keep = [*kcols, "__sq_bucket", "__sq_n", "__sq_offset"] + [f"__sq_nextfirst_{c}" for c in lead] \
-        + [f"__sq_prevlast_{c}" for c in lag] + [f"__sq_sumbefore_{c}" for c in running]
-    out = df.join(summary.select(*keep), [*kcols, "__sq_bucket"], "inner")
+    keep = [*parts, "__sq_n", "__sq_offset"] + [f"__sq_nextfirst_{c}" for c in lead] \
+        + [f"__sq_prevlast_{c}" for c in lag]
+    out = rows.join(summary.select(*keep), parts, "inner")
 
     if position:
         out = out.withColumn(position, F.col("__sq_offset") + F.col("__sq_rn"))
@@ -100,7 +115,4 @@ def with_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[Column], b
     for c in lag:
         out = out.withColumn(f"prev_{c}", F.when(F.col("__sq_rn") == 1, F.col(f"__sq_prevlast_{c}"))
                              .otherwise(F.col(f"__sq_lag_{c}")))
-    for c in running:
-        out = out.withColumn(f"before_{c}", F.col(f"__sq_sumbefore_{c}") + F.col(f"__sq_run_{c}"))
-    helpers = [c for c in out.columns if c.startswith("__sq_")]
-    return out.drop(*helpers)
+    return out.drop(*[c for c in out.columns if c.startswith("__sq_")])
