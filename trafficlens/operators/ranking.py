@@ -6,13 +6,12 @@ adds weight 1 to the edge referer -> path. Rank mass flows along out-edges in
 proportion to weight; mass of nodes without out-edges is spread evenly, as is
 the teleport share ``1 - damping``.
 
-Each iteration is a join of the current ranks with the edge list on the
+Each iteration is a join of the current values with the edge list on the
 source node and an aggregate on the target node (map-side partial sums).
-The node and edge lists are written once to the shared folder and every
-iteration's ranks are written there too, so each step reads stored tables and
-its plan never grows. The driver only reads two numbers per iteration: the
-mass on dangling nodes and the total change, which decides when the fixed
-point is reached.
+The node and edge lists are written once to the shared folder; every few
+iterations the values are written there too, which bounds the plan and the
+lineage a lost executor would recompute. The driver reads one number per
+written chunk (the last step's change) and the final total.
 """
 
 from __future__ import annotations
@@ -40,15 +39,18 @@ def referral_graph(views: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def page_rank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-              tolerance: float = 1e-10, max_iterations: int = 1000) -> DataFrame:
-    """``domain, path, rank`` at the fixed point: iterate until the summed
-    absolute change of all ranks is below ``tolerance`` (``max_iterations``
-    only guards against a tolerance below floating-point noise).
-
-    Every iteration writes the new ranks to a folder of this run under the
-    shared folder and reads them back, so each step's plan is a join of two
-    stored tables and a lost executor never recomputes earlier steps. A
-    step's folder is removed once the next step is written.
+              tolerance: float = 1e-10, max_iterations: int = 1000, steps_per_write: int = 5) -> DataFrame:
+    """``domain, path, rank`` at the fixed point.
+
+    With dangling mass spread uniformly, PageRank is proportional to the
+    solution of ``x = (1 - damping) / N + damping * P^T x`` where dangling
+    nodes simply pass nothing on. Iterating that system needs no global sum
+    per step, and each step reads the previous one only once, so
+    ``steps_per_write`` steps are chained in one plan and written to the
+    shared folder; the summed absolute change of the last step decides when
+    the fixed point is reached (below ``tolerance``). The result is ``x``
+    divided by its total. ``max_iterations`` only guards against a tolerance
+    below floating-point noise.
     """
     root = new_table_path(spark, "page_rank")
     nodes = stage(nodes, spark, "rank_nodes")
@@ -56,27 +58,40 @@ def page_rank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping:
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
-    sources = edges.select("domain", F.col("src").alias("path")).distinct().withColumn("_has_out", F.lit(True))
-    first = (nodes.withColumn("rank", F.lit(1.0 / n)).join(sources, ["domain", "path"], "left")
-             .withColumn("_has_out", F.coalesce("_has_out", F.lit(False))).withColumn("_old", F.lit(0.0)))
-    ranks = _write_step(spark, first, root, 0)
-    dangling = ranks.filter(~F.col("_has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(1, max_iterations + 1):
-        flow = (edges.join(ranks.select("domain", F.col("path").alias("src"), "rank"), ["domain", "src"])
+    teleport = F.lit((1.0 - damping) / n)
+
+    def step(x: DataFrame) -> DataFrame:
+        flow = (edges.join(x.select("domain", F.col("path").alias("src"), "x"), ["domain", "src"])
                 .groupBy("domain", F.col("dst").alias("path"))
-                .agg(F.sum(F.col("rank") * F.col("weight")).alias("_in")))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = (ranks.join(flow, ["domain", "path"], "left")
-               .select("domain", "path", "_has_out", F.col("rank").alias("_old"),
-                       (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")))
-        ranks = _write_step(spark, new, root, i)
-        _remove(spark, os.path.join(root, f"step={i - 1}"))
-        stats = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("change"),
-                          F.sum(F.when(~F.col("_has_out"), F.col("rank")).otherwise(0.0)).alias("dangling")).first()
-        dangling = stats.dangling or 0.0
-        if stats.change < tolerance:
-            break
-    return ranks.select("domain", "path", "rank")
+                .agg(F.sum(F.col("x") * F.col("weight")).alias("_in")))
+        return nodes.join(flow, ["domain", "path"], "left").select(
+            "domain", "path", (teleport + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x"))
+
+    # The iteration's plan is the same every step; re-planning each small
+    # stage at run time costs more than it saves, so adaptive execution is
+    # paused for the loop and restored afterwards.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        x = _write_step(spark, nodes.withColumn("x", teleport), root, 0)
+        done = 0
+        while done < max_iterations:
+            chained = x
+            for _ in range(steps_per_write - 1):
+                chained = step(chained)
+            last = step(chained).join(chained.withColumnRenamed("x", "_prev"), ["domain", "path"])
+            written = _write_step(spark, last, root, done + steps_per_write)
+            _remove(spark, os.path.join(root, f"step={done}"))
+            done += steps_per_write
+            change = written.agg(F.sum(F.abs(F.col("x") - F.col("_prev")))).first()[0]
+            x = written.drop("_prev")
+            if change < tolerance:
+                break
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    total = x.agg(F.sum("x")).first()[0]
+    result = _write_step(spark, x.select("domain", "path", (F.col("x") / F.lit(total)).alias("rank")), root, -1)
+    return result
 
 
 def _write_step(spark: SparkSession, df: DataFrame, root: str, step: int) -> DataFrame:
