@@ -61,11 +61,15 @@ class DailyTrafficTable:
             return
         existing = self._log_for(dates)
         new = views if existing is None else views.join(existing.select("view_id"), "view_id", "left_anti")
-        new.write.mode("append").partitionBy("date").parquet(self.log_path)
+        # Range-partitioning on (date, view_id) gives balanced tasks that each
+        # hold a few consecutive dates, so a batch writes about one file per
+        # date instead of one per task and date.
+        (new.repartitionByRange("date", "view_id").write.mode("append")
+         .partitionBy("date").parquet(self.log_path))
         touched = self._log_for(dates)
         daily = touched.groupBy("domain", "date").agg(
             F.count(F.lit(1)).alias("pageviews"), F.count_distinct("guid").alias("users"))
-        (daily.select("domain", "pageviews", "users", "date").write.mode("overwrite")
+        (daily.select("domain", "pageviews", "users", "date").repartitionByRange("date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(self.daily_path))
 
     def read(self) -> DataFrame:
