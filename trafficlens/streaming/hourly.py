@@ -2,17 +2,17 @@
 lateness.
 
 A view counts when it arrives at most ``lateness`` after its time. State is
-kept per (domain, hour window): the window's view ids (so re-deliveries count
-once) and its visitor ids (for the exact distinct count). Event time for the
+kept per (domain, hour window, visitor shard): the view ids (so re-deliveries
+count once) and visitor ids (for the exact distinct count) of that shard. Event time for the
 state is the arrival time ``received_at``: once the stream has seen arrivals
 past the window's end plus the lateness, no row can still count for that
 window, so its state times out and is dropped. State thus never holds more
 than the windows still open.
 
-Each micro-batch emits the current totals of the windows it touched
-(update mode); the sink writes them per batch id, so a replayed batch
-rewrites the same files. The result table keeps the latest totals of every
-window (totals only grow).
+Each micro-batch emits the current totals of the shards it touched (update
+mode); the sink writes them per batch id, so a replayed batch rewrites the
+same files. The result table keeps the latest totals of every shard (totals
+only grow) and adds the shards of each window.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from trafficlens.functions.time import strict_timestamp
 from trafficlens.sources.tables import check_raw_page_views
 
 OUTPUT_SCHEMA = "domain string, window_start timestamp_ntz, pageviews bigint, users bigint"
+SHARD_SCHEMA = "domain string, window_start timestamp_ntz, shard int, pageviews bigint, users bigint"
 STATE_SCHEMA = "view_ids array<bigint>, guids array<string>"
 
 
@@ -43,14 +44,19 @@ def _update_window(key, batches, state):
         close_ms = max(close_ms, int(pdf["close_ms"].max()))
     state.update((sorted(view_ids), sorted(guids)))
     state.setTimeoutTimestamp(close_ms)
-    domain, window_start = key
-    yield pd.DataFrame({"domain": [domain], "window_start": [window_start],
+    domain, window_start, shard = key
+    yield pd.DataFrame({"domain": [domain], "window_start": [window_start], "shard": [shard],
                         "pageviews": [len(view_ids)], "users": [len(guids)]})
 
 
 def hourly_traffic_updates(stream: DataFrame, lateness_seconds: int = 6 * 3600,
-                           watermark_delay: str = "1 minute") -> DataFrame:
-    """Streaming DataFrame of updated (domain, window_start) totals."""
+                           watermark_delay: str = "1 minute", shards: int = 16) -> DataFrame:
+    """Streaming DataFrame of updated (domain, window_start, shard) totals.
+
+    State is sharded by a hash of the visitor id: a busy hour is spread over
+    ``shards`` keys, copies of a view (same visitor) meet in one shard, and
+    each visitor is counted in exactly one shard, so shard totals add up.
+    """
     raw = check_raw_page_views(stream)
     rows = (raw.withColumn("ts", strict_timestamp("dt"))
             .filter(F.col("ts").isNotNull() & F.col("domain").isNotNull())
@@ -59,10 +65,11 @@ def hourly_traffic_updates(stream: DataFrame, lateness_seconds: int = 6 * 3600,
             .withColumn("_arrival", F.col("received_at").cast("timestamp"))
             .withColumn("close_ms", F.unix_millis(
                 (F.col("window_start") + F.expr(f"INTERVAL {3600 + lateness_seconds} SECONDS")).cast("timestamp")))
-            .select("domain", "window_start", "view_id", "guid", "close_ms", "_arrival")
+            .withColumn("shard", F.pmod(F.xxhash64("guid"), F.lit(shards)).cast("int"))
+            .select("domain", "window_start", "shard", "view_id", "guid", "close_ms", "_arrival")
             .withWatermark("_arrival", watermark_delay))
-    return rows.groupBy("domain", "window_start").applyInPandasWithState(
-        _update_window, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+    return rows.groupBy("domain", "window_start", "shard").applyInPandasWithState(
+        _update_window, SHARD_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
 
 
 def run_hourly_domain_traffic(spark: SparkSession, source: str, root: str, lateness_seconds: int = 6 * 3600,
@@ -87,6 +94,9 @@ def run_hourly_domain_traffic(spark: SparkSession, source: str, root: str, laten
 
 
 def read_hourly_table(spark: SparkSession, updates_path: str) -> DataFrame:
-    updates = spark.read.schema(OUTPUT_SCHEMA + ", batch bigint").parquet(updates_path)
-    return updates.groupBy("domain", "window_start").agg(
+    """Latest totals of every shard (totals only grow), summed per window."""
+    updates = spark.read.schema(SHARD_SCHEMA + ", batch bigint").parquet(updates_path)
+    latest = updates.groupBy("domain", "window_start", "shard").agg(
         F.max("pageviews").alias("pageviews"), F.max("users").alias("users"))
+    return latest.groupBy("domain", "window_start").agg(
+        F.sum("pageviews").alias("pageviews"), F.sum("users").alias("users"))
