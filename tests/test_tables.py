@@ -61,3 +61,19 @@ def test_profile_merge_is_idempotent_and_order_free(spark, odd):
         QUALIFY row_number() OVER (PARTITION BY guid ORDER BY updated_at DESC, age DESC NULLS LAST,
                                    gender DESC NULLS LAST) = 1""")
     assert sorted((r.guid, r.age, r.gender, r.updated_at) for r in r1.collect()) == sorted(rows)
+
+
+def test_reports_over_clean_log_push_site_filter(spark, sf001):
+    from trafficlens.operators import traffic as T
+    from trafficlens.operators.views import site_views
+    from trafficlens.plans.common import load_clean_views, load_views
+    out = tempfile.mkdtemp(prefix="ingest-")
+    J.ingest_page_views(spark, sf001, out)
+    clean = load_clean_views(spark, os.path.join(out, "clean"))
+    site = site_views(clean, "tinsang.example")
+    plan = site._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(domain), EqualTo(domain,tinsang.example)]" in plan
+    got = sorted(T.traffic(site, ["date"]).collect())
+    raw = site_views(load_views(spark, sf001, ("dt", "domain", "guid")), "tinsang.example")
+    exp = sorted(T.traffic(raw.filter(F.col("ts").isNotNull()), ["date"]).collect())
+    assert got == exp

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trafficlens.operators.views import VIEW_COLUMNS, distinct_views
 from trafficlens.sources.tables import read_page_views
@@ -20,6 +21,19 @@ def load_views(spark: SparkSession, base_dir: str, columns: Iterable[str] = VIEW
     return distinct_views(read_page_views(spark, base_dir), columns, keep_received_at, count_copies)
 
 
+def load_clean_views(spark: SparkSession, clean_path: str) -> DataFrame:
+    """Views from the clean log written by the ingest job, in the shape the
+    operators take (``dt`` as text, ``ts`` as the parsed time).
+
+    The clean log already holds one row per view, so no collapse is needed
+    and site or date filters reach the Parquet scan. Views whose time was
+    unreadable were quarantined by the ingest, so reports read this way have
+    no NULL-time group.
+    """
+    clean = spark.read.parquet(clean_path)
+    return clean.withColumn("ts", F.col("dt")).withColumn("dt", F.date_format("ts", "yyyy-MM-dd HH:mm:ss"))
+
+
 # DuckDB: distinct views (earliest copy per view_id) with the strictly parsed time.
 VIEWS_SQL = """
 WITH views AS (

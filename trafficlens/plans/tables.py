@@ -21,6 +21,9 @@ def ingest_page_views(spark: SparkSession, base_dir: str, out_dir: str | None =
     default). Re-running with the same ``out_dir`` rewrites the same tables."""
     out_dir = out_dir or new_table_path(spark, "ingest")
     clean, quarantine = clean_views(read_page_views(spark, base_dir))
+    # Clustered by (domain, dt): each file covers a narrow range of sites and
+    # times, so Parquet statistics let site and date filters skip files.
+    clean = clean.repartitionByRange("domain", "dt").sortWithinPartitions("domain", "dt")
     write_table(clean, os.path.join(out_dir, "clean"))
     write_table(quarantine, os.path.join(out_dir, "quarantine"))
     return spark.read.parquet(os.path.join(out_dir, "clean"))
