@@ -2,9 +2,8 @@
 
 The collector can deliver a view more than once under the same ``view_id``.
 Every report counts a view once: the copy received first stands for the view.
-The choice is made with a deterministic aggregate (the smallest
-``(received_at, ...)`` struct), so a task re-run after a lost executor picks
-the same copy.
+Copies are ranked by a total order (``received_at``, then the view's columns),
+so a task re-run after a lost executor picks the same copy.
 
 The collapse shuffles on ``view_id`` only, which is close to unique, so it
 stays balanced however skewed visitors or sites are.
@@ -14,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.functions.time import strict_timestamp
@@ -30,18 +29,25 @@ def distinct_views(raw: DataFrame, columns: Iterable[str] = VIEW_COLUMNS,
     when ``dt`` is among the columns. Only the named columns are read, so the
     scan and the shuffle stay narrow. ``count_copies`` adds ``copies``, the
     number of delivered rows of the view.
+
+    The copies of a view meet in one window partition (a shuffle on
+    ``view_id``) and are ranked there; with few re-deliveries a map-side
+    pre-aggregation would sort everything and remove almost nothing, so the
+    only sort is the one after the shuffle.
     """
     cols = [c for c in columns if c not in ("view_id", "received_at")]
     # Copies received at the same instant are ordered by (dt, domain) and then
     # the other read columns in the fixed order of VIEW_COLUMNS, NULLs first.
     order = ["dt", "domain"] + [c for c in VIEW_COLUMNS if c in cols and c not in ("dt", "domain")]
     order += [c for c in cols if c not in order]
-    first_copy = F.min(F.struct(F.col("received_at"), *[F.col(c) for c in order])).alias("_copy")
-    aggs = [first_copy] + ([F.count(F.lit(1)).alias("copies")] if count_copies else [])
-    out = raw.groupBy("view_id").agg(*aggs)
-    keep = ["view_id"] + (["received_at"] if keep_received_at else []) + cols
-    out = out.select(*[F.col(f"_copy.{c}").alias(c) if c != "view_id" else F.col(c) for c in keep],
-                     *(["copies"] if count_copies else []))
+    copies = Window.partitionBy("view_id").orderBy(
+        F.col("received_at").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order])
+    ranked = raw.select("view_id", "received_at", *order).withColumn("_copy", F.row_number().over(copies))
+    if count_copies:
+        ranked = ranked.withColumn(
+            "copies", F.count(F.lit(1)).over(copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    keep = ["view_id"] + (["received_at"] if keep_received_at else []) + cols + (["copies"] if count_copies else [])
+    out = ranked.filter(F.col("_copy") == 1).select(*keep)
     if "dt" in cols:
         out = out.withColumn("ts", strict_timestamp("dt"))
     return out
