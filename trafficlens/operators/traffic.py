@@ -55,14 +55,22 @@ def calendar_traffic(views: DataFrame) -> DataFrame:
     """Daily and monthly views and users per domain in one table:
     ``domain, grain ('day' | 'month'), period, pageviews, users``.
 
-    The two grains are separate aggregates over the same input (monthly users
-    cannot be summed from days); their union is one result.
+    Both grains start from one pre-aggregate, views per (domain, day,
+    visitor): daily figures sum it per day, monthly figures regroup it per
+    (month, visitor) first, so a visitor active on many days of a month is
+    still counted once for the month. The pre-aggregate is computed once and
+    shared by both grains.
     """
-    daily = traffic(views, ["domain", "date"]).select(
-        "domain", F.lit("day").alias("grain"), F.col("date").alias("period"), "pageviews", "users")
-    monthly = traffic(views, ["domain", "month"]).select(
-        "domain", F.lit("month").alias("grain"), F.col("month").alias("period"), "pageviews", "users")
-    return daily.unionByName(monthly)
+    per_day = views.groupBy("domain", key_column("date"), "guid").agg(F.count(F.lit(1)).alias("_n"))
+    daily = per_day.groupBy("domain", "date").agg(
+        F.sum("_n").alias("pageviews"), F.count("guid").alias("users"))
+    per_month = per_day.groupBy("domain", F.substring("date", 1, 7).alias("month"), "guid").agg(
+        F.sum("_n").alias("_n"))
+    monthly = per_month.groupBy("domain", "month").agg(
+        F.sum("_n").alias("pageviews"), F.count("guid").alias("users"))
+    return (daily.select("domain", F.lit("day").alias("grain"), F.col("date").alias("period"), "pageviews", "users")
+            .unionByName(monthly.select("domain", F.lit("month").alias("grain"), F.col("month").alias("period"),
+                                        "pageviews", "users")))
 
 
 def total_visitors(views: DataFrame) -> DataFrame:
