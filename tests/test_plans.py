@@ -56,3 +56,11 @@ def test_chain_users_are_those_with_long_runs(spark, odd):
     chains = {r.guid for r in N.site_chain_users(spark, odd).collect()}
     longest = {(r.domain, r.guid): r.longest_run for r in N.longest_chain_per_user(spark, odd).collect()}
     assert chains == {g for (d, g), n in longest.items() if d == "tinsang.example" and n > 5}
+
+
+def test_sequence_results_do_not_depend_on_input_partitioning(spark, odd):
+    from trafficlens.operators import navigation as NO
+    from trafficlens.plans.common import load_views
+    views = load_views(spark, odd, ("dt", "domain", "path", "referer", "guid"))
+    for op in (lambda v: NO.longest_runs(v, ["domain", "guid"]), NO.sessions):
+        assert sorted(op(views).collect()) == sorted(op(views.repartition(13)).collect())

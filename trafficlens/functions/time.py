@@ -28,25 +28,41 @@ def strict_timestamp(dt: Column | str) -> Column:
     return F.when(well_formed, dt.try_cast("timestamp_ntz"))
 
 
+# English weekday names, Sunday first (the order of Spark's dayofweek 1-7).
+SHORT_WEEKDAYS = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
+FULL_WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
+
+# Labels are built from the zone-free date and hour of ``ts``. Formatting a
+# zone-free timestamp with date_format would pass it through the session time
+# zone, where a wall-clock time inside a daylight-saving gap does not exist.
+
+
 def date_label(ts: Column) -> Column:
     """'yyyy-MM-dd' of a timestamp."""
-    return F.date_format(ts, "yyyy-MM-dd")
+    return F.to_date(ts).cast("string")
 
 
 def month_label(ts: Column) -> Column:
     """'yyyy-MM' of a timestamp."""
-    return F.date_format(ts, "yyyy-MM")
+    return F.substring(F.to_date(ts).cast("string"), 1, 7)
 
 
 def hour_of_day(ts: Column) -> Column:
     return F.hour(ts)
 
 
+def hour_start(ts: Column) -> Column:
+    """The zone-free timestamp of the start of the hour of ``ts``."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def short_weekday(ts: Column) -> Column:
     """English three-letter weekday ('Mon' ... 'Sun')."""
-    return F.date_format(ts, "E")
+    return F.when(ts.isNotNull(), F.element_at(F.array(*[F.lit(d) for d in SHORT_WEEKDAYS]),
+                                               F.dayofweek(F.to_date(ts))))
 
 
 def full_weekday(ts: Column) -> Column:
     """English weekday name ('Monday' ... 'Sunday')."""
-    return F.date_format(ts, "EEEE")
+    return F.when(ts.isNotNull(), F.element_at(F.array(*[F.lit(d) for d in FULL_WEEKDAYS]),
+                                               F.dayofweek(F.to_date(ts))))

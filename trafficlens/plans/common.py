@@ -31,7 +31,7 @@ def load_clean_views(spark: SparkSession, clean_path: str) -> DataFrame:
     no NULL-time group.
     """
     clean = spark.read.parquet(clean_path)
-    return clean.withColumn("ts", F.col("dt")).withColumn("dt", F.date_format("ts", "yyyy-MM-dd HH:mm:ss"))
+    return clean.withColumn("ts", F.col("dt")).withColumn("dt", F.col("ts").cast("string"))
 
 
 # DuckDB: distinct views (earliest copy per view_id) with the strictly parsed time.

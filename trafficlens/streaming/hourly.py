@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from trafficlens.functions.time import strict_timestamp
+from trafficlens.functions.time import hour_start, strict_timestamp
 from trafficlens.sources.tables import check_raw_page_views
 
 OUTPUT_SCHEMA = "domain string, window_start timestamp_ntz, pageviews bigint, users bigint"
@@ -61,7 +61,7 @@ def hourly_traffic_updates(stream: DataFrame, lateness_seconds: int = 6 * 3600,
     rows = (raw.withColumn("ts", strict_timestamp("dt"))
             .filter(F.col("ts").isNotNull() & F.col("domain").isNotNull())
             .filter(F.timestamp_diff("SECOND", F.col("ts"), F.col("received_at")) <= F.lit(lateness_seconds))
-            .withColumn("window_start", F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz"))
+            .withColumn("window_start", hour_start(F.col("ts")))
             .withColumn("_arrival", F.col("received_at").cast("timestamp"))
             .withColumn("close_ms", F.unix_millis(
                 (F.col("window_start") + F.expr(f"INTERVAL {3600 + lateness_seconds} SECONDS")).cast("timestamp")))
