@@ -63,4 +63,5 @@ def test_sequence_results_do_not_depend_on_input_partitioning(spark, odd):
     from trafficlens.plans.common import load_views
     views = load_views(spark, odd, ("dt", "domain", "path", "referer", "guid"))
     for op in (lambda v: NO.longest_runs(v, ["domain", "guid"]), NO.sessions):
-        assert sorted(op(views).collect()) == sorted(op(views.repartition(13)).collect())
+        key = lambda r: tuple((v is None, str(v)) for v in r)
+        assert sorted(op(views).collect(), key=key) == sorted(op(views.repartition(13)).collect(), key=key)
