@@ -115,3 +115,26 @@ def test_longest_runs_across_many_hours_match_brute_force(spark):
     df = _chain_rows(spark, rows)
     got = {r.guid: r.longest_run for r in N.longest_runs(df, ["guid"]).collect()}
     assert got == _brute_longest(rows)
+
+
+def test_hot_visitor_is_spread_over_partitions(spark):
+    """A made-up log where one visitor makes a third of all views: after the
+    sequence window no partition holds more than a fifth of the rows (a plain
+    per-visitor window would put the third in one partition)."""
+    import datetime as dt
+    rows = []
+    for i in range(6000):
+        guid = "crawler" if i % 3 == 0 else f"u{i % 500}"
+        rows.append((i, guid, dt.datetime(2023, 1, 1) + dt.timedelta(minutes=7 * i), f"/p{i % 50}", f"/p{(i - 1) % 50}"))
+    df = _chain_rows(spark, rows)
+    conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        sizes = [r["count"] for r in N.sequence_views(df).groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 6000
+    assert max(sizes) < 6000 / 5
