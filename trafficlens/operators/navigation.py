@@ -102,10 +102,11 @@ def sessions(views: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
     ignored. One row per session: start, end and number of views.
 
     Sessions are cut inside each (visitor, site, hour) bucket first and
-    reduced to pieces (start, end, views). Per bucket, the first piece joins
-    the previous bucket's last piece when the pause between them is within
-    the gap; numbering pieces across buckets and subtracting those joins
-    gives every piece its session, so only pieces are regrouped.
+    reduced to pieces (start, end, views). A piece ends only at a pause longer
+    than the gap, so an hour holds at most two pieces and a visitor's pieces
+    are bounded by its active hours, not its views. The pieces are then put in
+    order per visitor and site, where a pause within the gap joins a piece to
+    the previous one; only pieces are regrouped.
     """
     timed = views.filter(F.col("guid").isNotNull() & F.col("ts").isNotNull())
     keys = ["guid", "domain"]
@@ -118,17 +119,11 @@ def sessions(views: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
     df = df.withColumn("_piece", F.sum("_start").over(local.rowsBetween(Window.unboundedPreceding, 0)))
     pieces = df.groupBy(*parts, "_piece").agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("views"))
-    buckets = pieces.groupBy(*parts).agg(
-        F.count(F.lit(1)).alias("_k"), F.min("session_start").alias("_first"), F.max("session_end").alias("_last"))
-    across = Window.partitionBy(*kparts).orderBy(BUCKET)
-    pause = F.timestamp_diff("SECOND", F.lag("_last").over(across), F.col("_first"))
-    buckets = (buckets.withColumn("_joins", F.coalesce(pause <= F.lit(gap_seconds), F.lit(False)).cast("long"))
-               .withColumn("_joins_so_far", F.sum("_joins").over(across.rowsBetween(Window.unboundedPreceding, 0)))
-               .withColumn("_pieces_before", F.coalesce(
-                   F.sum("_k").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    numbered = pieces.join(buckets.select(*parts, "_joins_so_far", "_pieces_before"), parts, "inner")
-    numbered = numbered.withColumn("_session", F.col("_pieces_before") + F.col("_piece") - F.col("_joins_so_far"))
-    merged = numbered.groupBy(*kparts, "_session").agg(
+    in_order = Window.partitionBy(*kparts).orderBy(BUCKET, "_piece")
+    pause = F.timestamp_diff("SECOND", F.lag("session_end").over(in_order), F.col("session_start"))
+    pieces = pieces.withColumn("_new", F.coalesce(pause > F.lit(gap_seconds), F.lit(True)).cast("long"))
+    pieces = pieces.withColumn("_session", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = pieces.groupBy(*kparts, "_session").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
         F.sum("views").alias("views"))
     return merged.select(*restore_keys(keys), "session_start", "session_end", "views")
