@@ -33,10 +33,12 @@ def rolling_users(views: DataFrame, days: int = 7) -> DataFrame:
     covered = visitor_days.withColumn("_next", F.lead("day").over(per_visitor)).withColumn(
         "_end", F.least(F.date_add("day", days - 1), F.coalesce(F.date_sub("_next", 1), F.date_add("day", days - 1))))
     days_with_views = views.filter(F.col("ts").isNotNull()).select("domain", F.to_date("ts").alias("date")).distinct()
-    deltas = (covered.select("domain", F.col("day").alias("date"), F.lit(1).alias("_d"), F.lit(False).alias("_active"))
-              .unionByName(covered.select("domain", F.date_add("_end", 1).alias("date"), F.lit(-1).alias("_d"),
-                                          F.lit(False).alias("_active")))
-              .unionByName(days_with_views.select("domain", "date", F.lit(0).alias("_d"), F.lit(True).alias("_active")))
+    steps = covered.select("domain", F.explode(F.array(
+        F.struct(F.col("day").alias("date"), F.lit(1).alias("_d"), F.lit(False).alias("_active")),
+        F.struct(F.date_add("_end", 1).alias("date"), F.lit(-1).alias("_d"), F.lit(False).alias("_active")),
+    )).alias("_s")).select("domain", "_s.*")
+    deltas = (steps.unionByName(days_with_views.select("domain", "date", F.lit(0).alias("_d"),
+                                                       F.lit(True).alias("_active")))
               .groupBy("domain", "date").agg(F.sum("_d").alias("_d"), F.max("_active").alias("_active")))
     running = Window.partitionBy("domain").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     reach = deltas.withColumn("users_7d", F.sum("_d").over(running))
