@@ -42,12 +42,16 @@ def distinct_views(raw: DataFrame, columns: Iterable[str] = VIEW_COLUMNS,
     order += [c for c in cols if c not in order]
     copies = Window.partitionBy("view_id").orderBy(
         F.col("received_at").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order])
-    ranked = raw.select("view_id", "received_at", *order).withColumn("_copy", F.row_number().over(copies))
+    # The first copy is the one with no copy before it. (Stated with lag, the
+    # filter is not rewritten into a map-side group limit, which would sort
+    # every map partition to drop the ~1.5% re-deliveries.)
+    ranked = raw.select("view_id", "received_at", *order).withColumn(
+        "_first", F.lag(F.lit(1)).over(copies).isNull())
     if count_copies:
         ranked = ranked.withColumn(
             "copies", F.count(F.lit(1)).over(copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
     keep = ["view_id"] + (["received_at"] if keep_received_at else []) + cols + (["copies"] if count_copies else [])
-    out = ranked.filter(F.col("_copy") == 1).select(*keep)
+    out = ranked.filter(F.col("_first")).select(*keep)
     if "dt" in cols:
         out = out.withColumn("ts", strict_timestamp("dt"))
     return out

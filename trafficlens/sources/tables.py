@@ -63,10 +63,9 @@ def check_raw_page_views(df: DataFrame) -> DataFrame:
     cols = []
     for name in RAW_PAGE_VIEW_COLUMNS:
         wanted = PAGE_VIEW_TYPES.get(name, T.StringType())
-        col = df[name]
-        if df.schema[name].dataType != wanted:
-            col = col.cast(wanted)
-        cols.append(col.alias(name))
+        # Columns of the right type pass unchanged (no alias), so two branches
+        # reading the same log keep identical plans and share their shuffles.
+        cols.append(df[name] if df.schema[name].dataType == wanted else df[name].cast(wanted).alias(name))
     return df.select(*cols)
 
 
