@@ -138,3 +138,18 @@ def test_hot_visitor_is_spread_over_partitions(spark):
             spark.conf.set(k, v)
     assert sum(sizes) == 6000
     assert max(sizes) < 6000 / 5
+
+
+@pytest.mark.parametrize("seconds", [60, 900, 86400])
+def test_bucket_length_does_not_change_results(spark, odd, seconds):
+    from trafficlens.plans.common import load_views
+    views = load_views(spark, odd, ("dt", "domain", "path", "referer", "guid"))
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    base_runs = sorted(N.longest_runs(views, ["domain", "guid"]).collect(), key=key)
+    assert sorted(N.longest_runs(views, ["domain", "guid"], seconds).collect(), key=key) == base_runs
+    assert sorted(N.sessions(views, bucket_seconds=seconds).collect(), key=key) == \
+        sorted(N.sessions(views).collect(), key=key)
+    site = views.filter("domain = 'tinsang.example'")
+    assert sorted(N.sequence_views(site, bucket_seconds=seconds).select("view_id", "row_num", "next_referer")
+                  .collect(), key=key) == \
+        sorted(N.sequence_views(site).select("view_id", "row_num", "next_referer").collect(), key=key)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.operators.sequences import (
-    BUCKET, bucket_frames, hour_bucket, order_key, restore_keys, with_sequence)
+    BUCKET, bucket_frames, order_key, restore_keys, time_bucket, with_sequence)
 
 # Reading order within a sequence: time (unknown first), path, referer, view id.
 READING_ORDER = ("ts", "path", "referer", "view_id")
@@ -26,14 +26,15 @@ def reading_order() -> list[Column]:
             F.col("referer").asc_nulls_first(), F.col("view_id").asc()]
 
 
-def sequence_views(views: DataFrame, keys: Sequence[str] = ("guid",)) -> DataFrame:
+def sequence_views(views: DataFrame, keys: Sequence[str] = ("guid",), bucket_seconds: int = 3600) -> DataFrame:
     """Every view with ``row_num`` (1-based position in its sequence) and
     ``next_referer`` (the next view's referer, NULL for the last)."""
-    seq = with_sequence(views, keys, READING_ORDER, hour_bucket(F.col("ts")), lead=["referer"], position="row_num")
+    seq = with_sequence(views, keys, READING_ORDER, time_bucket(F.col("ts"), bucket_seconds),
+                        lead=["referer"], position="row_num")
     return seq.withColumn("row_num", F.col("row_num").cast("int"))
 
 
-def longest_runs(views: DataFrame, keys: Sequence[str] = ("guid",)) -> DataFrame:
+def longest_runs(views: DataFrame, keys: Sequence[str] = ("guid",), bucket_seconds: int = 3600) -> DataFrame:
     """``keys`` and ``longest_run``: the most links in a run of the sequence.
 
     Runs are measured inside each (key, hour) bucket first, treating the
@@ -46,7 +47,7 @@ def longest_runs(views: DataFrame, keys: Sequence[str] = ("guid",)) -> DataFrame
     all-link buckets after it, and the opening run of the next one. No row is
     joined back and no window is partitioned by the key alone over rows.
     """
-    df, parts = bucket_frames(views, keys, hour_bucket(F.col("ts")))
+    df, parts = bucket_frames(views, keys, time_bucket(F.col("ts"), bucket_seconds))
     kparts = parts[:-1]
     ordering = order_key(READING_ORDER)
     local = Window.partitionBy(*parts).orderBy(ordering)
@@ -94,7 +95,7 @@ def longest_chains(views: DataFrame) -> DataFrame:
     return longest_runs(views, ["domain", "guid"])
 
 
-def sessions(views: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
+def sessions(views: DataFrame, gap_seconds: int = 30 * 60, bucket_seconds: int = 3600) -> DataFrame:
     """Cut each (guid, domain) sequence of timed views into sessions.
 
     A view more than ``gap_seconds`` after the previous one starts a new
@@ -104,13 +105,13 @@ def sessions(views: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
     Sessions are cut inside each (visitor, site, hour) bucket first and
     reduced to pieces (start, end, views). A piece ends only at a pause longer
     than the gap, so an hour holds at most two pieces and a visitor's pieces
-    are bounded by its active hours, not its views. The pieces are then put in
+    are bounded by its active buckets, not its views. The pieces are then put in
     order per visitor and site, where a pause within the gap joins a piece to
     the previous one; only pieces are regrouped.
     """
     timed = views.filter(F.col("guid").isNotNull() & F.col("ts").isNotNull())
     keys = ["guid", "domain"]
-    df, parts = bucket_frames(timed, keys, hour_bucket(F.col("ts")))
+    df, parts = bucket_frames(timed, keys, time_bucket(F.col("ts"), bucket_seconds))
     kparts = parts[:-1]
     local = Window.partitionBy(*parts).orderBy("ts", "view_id")
     prev = F.lag("ts").over(local)

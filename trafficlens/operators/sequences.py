@@ -34,11 +34,20 @@ NO_TIME_BUCKET = -(2 ** 62)
 BUCKET = "__sq_bucket"
 
 
+def time_bucket(ts: Column, seconds: int = 3600) -> Column:
+    """Zone-free index of the ``seconds``-long slice of time holding ``ts``
+    (hours by default); rows without a time share the first bucket. Shorter
+    slices spread a visitor with very many views per hour over more tasks at
+    the price of a larger per-bucket summary."""
+    epoch_seconds = (F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 86400
+                     + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
+    return F.coalesce(F.floor(epoch_seconds / F.lit(seconds)).cast("long"), F.lit(NO_TIME_BUCKET).cast("long"))
+
+
 def hour_bucket(ts: Column) -> Column:
     """Zone-free hour index of a timestamp; rows without a time share the
     first bucket."""
-    hours = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(ts)
-    return F.coalesce(hours, F.lit(NO_TIME_BUCKET).cast("long"))
+    return time_bucket(ts, 3600)
 
 
 def _placeholder(dtype: T.DataType) -> Column:
