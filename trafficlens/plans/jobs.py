@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficlens.operators import audience as A
@@ -52,7 +52,6 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
 
 def _ranked(df: DataFrame, score: str, keys: Sequence[str]) -> DataFrame:
     """Number the rows of a small top-k result 1, 2, ... in ranking order."""
-    from pyspark.sql import Window
     order = [F.col(score).desc()] + [F.col(k).asc_nulls_last() for k in keys]
     return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
