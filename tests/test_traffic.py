@@ -13,6 +13,7 @@ CASES = [
     (R.domain_hour_weekday_traffic, R.DOMAIN_HOUR_WEEKDAY_TRAFFIC_SQL),
     (R.location_traffic, R.LOCATION_TRAFFIC_SQL),
     (R.location_monthly_users, R.LOCATION_MONTHLY_USERS_SQL),
+    (R.category_monthly_trend, R.CATEGORY_MONTHLY_TREND_SQL),
     (R.site_total_pageviews, R.SITE_TOTAL_PAGEVIEWS_SQL),
     (R.site_total_users, R.SITE_TOTAL_USERS_SQL),
     (R.site_hourly_pageviews, R.SITE_HOURLY_PAGEVIEWS_SQL),

@@ -109,6 +109,21 @@ FROM views v JOIN locations l ON v.loc_id = l.loc_id GROUP BY ALL
 """
 
 
+def category_monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views and visitors per domain, category and month, to follow how each
+    section of a site grows or fades over the year. NULL categories and
+    unreadable times keep their own groups."""
+    views = load_views(spark, base_dir, ("dt", "domain", "category", "guid"))
+    return T.traffic(views, ["domain", "category", "month"])
+
+
+CATEGORY_MONTHLY_TREND_SQL = VIEWS_SQL + """
+SELECT domain, category, strftime(ts, '%Y-%m') AS month, count(*) AS pageviews,
+       count(DISTINCT guid) AS users
+FROM views GROUP BY ALL
+"""
+
+
 def site_total_pageviews(spark: SparkSession, base_dir: str, site: str = DEFAULT_SITE) -> DataFrame:
     views = site_views(load_views(spark, base_dir, ("domain",)), site)
     return T.traffic(views, [], ["pageviews"])
