@@ -30,6 +30,7 @@ WITH views AS (
 
 CAMPAIGN_VIEWS_SQL = _views_sql("utm_source, utm_medium, utm_campaign")
 DEVICE_VIEWS_SQL = _views_sql("os_code, os_version")
+SCREEN_VIEWS_SQL = _views_sql("screen")
 
 CAMPAIGN_TRAFFIC_SQL = CAMPAIGN_VIEWS_SQL + """
 SELECT domain, utm_source, utm_medium, utm_campaign, count(*) AS pageviews, count(DISTINCT guid) AS users
@@ -59,3 +60,21 @@ DEVICE_TRAFFIC_SQL = DEVICE_VIEWS_SQL + """
         FROM views GROUP BY ALL)
 SELECT *, pageviews * 100 / sum(pageviews) OVER (PARTITION BY domain) AS pageviews_percentage FROM g
 """
+
+
+def screen_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views and visitors per domain and screen class (phone, tablet, desktop)."""
+    return Q.screen_traffic(load_views(spark, base_dir, ("domain", "guid", "screen")))
+
+
+SCREEN_TRAFFIC_SQL = SCREEN_VIEWS_SQL + """
+, c AS (SELECT domain, guid,
+               CASE WHEN screen IS NULL THEN NULL
+                    WHEN NOT regexp_full_match(screen, '[0-9]{1,5}x[0-9]{1,5}') THEN 'unknown'
+                    WHEN CAST(split_part(screen, 'x', 1) AS INTEGER) < 600 THEN 'phone'
+                    WHEN CAST(split_part(screen, 'x', 1) AS INTEGER) < 1024 THEN 'tablet'
+                    ELSE 'desktop' END AS screen_class
+        FROM views)
+, g AS (SELECT domain, screen_class, count(*) AS pageviews, count(DISTINCT guid) AS users FROM c GROUP BY ALL)
+SELECT *, pageviews * 100 / sum(pageviews) OVER (PARTITION BY domain) AS pageviews_percentage FROM g
+"""
