@@ -13,6 +13,7 @@ CASES = [
     (R.site_sessions, R.SITE_SESSIONS_SQL),
     (R.domain_session_stats, R.DOMAIN_SESSION_STATS_SQL),
     (R.referer_source_mix, R.REFERER_SOURCE_MIX_SQL),
+    (R.hourly_referral_flow, R.HOURLY_REFERRAL_FLOW_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -153,3 +154,16 @@ def test_bucket_length_does_not_change_results(spark, odd, seconds):
     assert sorted(N.sequence_views(site, bucket_seconds=seconds).select("view_id", "row_num", "next_referer")
                   .collect(), key=key) == \
         sorted(N.sequence_views(site).select("view_id", "row_num", "next_referer").collect(), key=key)
+
+
+def test_hourly_referral_flow(spark):
+    rows = [(1, "a", "2024-01-01 09:15:00", "/x"), (2, "a", "2024-01-02 09:59:59", "https://out.example/"),
+            (3, "a", "2024-01-01 09:00:00", None), (4, "a", "2024-01-01 10:00:00", "/y"),
+            (5, "a", "bad time", "/z"), (6, "b", "2024-01-01 09:30:00", "")]
+    views = (spark.createDataFrame(rows, "view_id long, domain string, dt string, referer string")
+             .withColumn("ts", F.col("dt").try_cast("timestamp_ntz")))
+    got = {(r.domain, r.hour_of_day): (r.internal_views, r.external_views, r.direct_views, r.pageviews,
+                                       round(r.internal_percentage, 6))
+           for r in N.hourly_referral_flow(views).collect()}
+    assert got == {("a", 9): (1, 1, 1, 3, round(100 / 3, 6)), ("a", 10): (1, 0, 0, 1, 100.0),
+                   ("a", None): (1, 0, 0, 1, 100.0), ("b", 9): (0, 1, 0, 1, 0.0)}

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trafficlens.functions.time import hour_of_day
 from trafficlens.operators.sequences import (
     BUCKET, bucket_frames, order_key, restore_keys, time_bucket, with_sequence)
 
@@ -140,10 +141,34 @@ def session_stats(sessions_df: DataFrame) -> DataFrame:
         F.avg(length.cast("double")).alias("avg_seconds"))
 
 
+def referer_source(referer: Column) -> Column:
+    """'internal' (an article of the site, referer starting with '/'),
+    'none' (no referer) or 'external'."""
+    return (F.when(referer.isNull(), "none")
+            .when(referer.startswith("/"), "internal")
+            .otherwise("external"))
+
+
 def referer_source_mix(views: DataFrame) -> DataFrame:
-    """Views per domain by source: 'internal' (an article of the site,
-    referer starting with '/'), 'none' (no referer) or 'external'."""
-    source = (F.when(F.col("referer").isNull(), "none")
-              .when(F.col("referer").startswith("/"), "internal")
-              .otherwise("external"))
+    """Views per domain by source: 'internal', 'external' or 'none'."""
+    source = referer_source(F.col("referer"))
     return views.groupBy("domain", source.alias("source")).agg(F.count(F.lit(1)).alias("pageviews"))
+
+
+def hourly_referral_flow(views: DataFrame) -> DataFrame:
+    """Per domain and hour of day: views arriving from another article of the
+    site, from outside and with no referer, and the internal share of all
+    views in percent. Shows at which hours readers browse on from article to
+    article rather than land from elsewhere. All counts come from one
+    aggregate with map-side partial sums; an unreadable time is a NULL hour."""
+    source = referer_source(F.col("referer"))
+
+    def views_from(name: str) -> Column:
+        return F.count(F.when(source == name, F.lit(1)))
+
+    counts = views.groupBy("domain", hour_of_day(F.col("ts")).alias("hour_of_day")).agg(
+        views_from("internal").alias("internal_views"),
+        views_from("external").alias("external_views"),
+        views_from("none").alias("direct_views"),
+        F.count(F.lit(1)).alias("pageviews"))
+    return counts.withColumn("internal_percentage", F.col("internal_views") * 100 / F.col("pageviews"))

@@ -116,3 +116,20 @@ SELECT domain, CASE WHEN referer IS NULL THEN 'none' WHEN starts_with(referer, '
                     ELSE 'external' END AS source, count(*) AS pageviews
 FROM views GROUP BY ALL
 """
+
+
+def hourly_referral_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per domain and hour of day, views from the site's own articles versus
+    from outside or with no referer."""
+    return N.hourly_referral_flow(load_views(spark, base_dir, ("dt", "domain", "referer")))
+
+
+HOURLY_REFERRAL_FLOW_SQL = VIEWS_SQL + """
+SELECT domain, CAST(hour(ts) AS INTEGER) AS hour_of_day,
+       count(*) FILTER (WHERE starts_with(referer, '/')) AS internal_views,
+       count(*) FILTER (WHERE referer IS NOT NULL AND NOT starts_with(referer, '/')) AS external_views,
+       count(*) FILTER (WHERE referer IS NULL) AS direct_views,
+       count(*) AS pageviews,
+       count(*) FILTER (WHERE starts_with(referer, '/')) * 100 / count(*) AS internal_percentage
+FROM views GROUP BY ALL
+"""
