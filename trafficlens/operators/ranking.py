@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +54,27 @@ def page_rank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping:
     below floating-point noise.
     """
     root = new_table_path(spark, "page_rank")
-    nodes = stage(nodes, spark, "rank_nodes")
-    edges = stage(edges, spark, "rank_edges")
+    # Both lists are hash-partitioned once on the node they are joined by
+    # (nodes on themselves, edges on their source) and kept for the loop. A
+    # step's values come out partitioned like the nodes, which is also how
+    # the next step's edge join needs them, so within a chained chunk only
+    # the aggregate on the target node shuffles. The kept blocks are rebuilt
+    # from the staged tables if an executor is lost.
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    parts = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
+    nodes = stage(nodes, spark, "rank_nodes").repartition(parts, "domain", "path").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    edges = stage(edges, spark, "rank_edges").repartition(parts, "domain", "src").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _iterate(spark, root, nodes, edges, damping, tolerance, max_iterations, steps_per_write)
+    finally:
+        nodes.unpersist()
+        edges.unpersist()
+
+
+def _iterate(spark: SparkSession, root: str, nodes: DataFrame, edges: DataFrame, damping: float,
+             tolerance: float, max_iterations: int, steps_per_write: int) -> DataFrame:
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
