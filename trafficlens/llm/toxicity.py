@@ -87,7 +87,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train_network(texts: list[bytes], toxic: np.ndarray, steps: int = 1500, seed: int = 7) -> Network:
+def train_network(texts: list[bytes], toxic: np.ndarray, steps: int = 1000, seed: int = 7) -> Network:
     """Fit the network with adaptive gradient steps.
 
     The first embedding dimension starts as the log-odds of the bucket among toxic texts,
