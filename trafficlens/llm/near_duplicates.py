@@ -6,7 +6,7 @@ the first few of each (the prefix). So documents meet in buckets, one for each p
 
 * Documents with the same set are one class; classes with the same size and prefix are one
   group, and only groups enter the buckets.
-* First, each group is compared with one leader of its bucket and each class with its
+* First, each group is compared with one leader of its buckets and each class with its
   group's first: a number of pairs in proportion to the rows, which already joins nearly all
   large groups of copies.
 * Then the pairs of a bucket that are still in different components, and could reach the
@@ -28,9 +28,10 @@ from trafficlens.llm.words import as_long, hash_words, mix, rolling_hashes, row_
 from trafficlens.session import stage
 
 SHINGLE, PERCENT = 5, 75
-#: Shingles in at least this share of the texts of a slice count as frequent there. The list
-#: of frequent shingles only shapes the common order, so its length may be bounded.
-FREQUENT_SHARE, FREQUENT = 0.01, 500_000
+#: A shingle is frequent where this many texts among some thousands have it. The list of
+#: frequent shingles only shapes the common order, so its length may be bounded.
+FREQUENT_FROM, FREQUENT = 4, 500_000
+COUNTED_TOGETHER = 1 << 22
 
 
 def shingle_sets(texts: list[bytes], size: int = SHINGLE) -> list[np.ndarray]:
@@ -43,12 +44,21 @@ def shingle_sets(texts: list[bytes], size: int = SHINGLE) -> list[np.ndarray]:
 def frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles of all texts and their counts, sorted by hash."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def frequent(sets: list[np.ndarray]) -> pa.RecordBatch:
+            shingles, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
+            often = counts >= FREQUENT_FROM
+            return pa.RecordBatch.from_arrays([as_long(shingles[often]), pa.array(counts[often], pa.int64())],
+                                              ["shingle", "n"])
+
+        waiting, held = [], 0
         for batch in batches:
             for _, own in row_slices(batch):
-                shingles, counts = np.unique(np.concatenate(shingle_sets(own, size)), return_counts=True)
-                often = counts >= max(3, FREQUENT_SHARE * len(own))
-                yield pa.RecordBatch.from_arrays([as_long(shingles[often]), pa.array(counts[often], pa.int64())],
-                                                 ["shingle", "n"])
+                waiting.append(np.concatenate(shingle_sets(own, size)))
+                held += len(waiting[-1])
+                if held > COUNTED_TOGETHER:
+                    yield frequent(waiting)
+                    waiting, held = [], 0
+        yield frequent(waiting)
 
     rows = (texts.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
             .orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow())
@@ -87,7 +97,11 @@ def linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
                     hit.append(100 * common >= percent * (len(own) + len(theirs) - common))
                 yield rows.select(["a", "b"]).filter(pa.array(hit, pa.bool_()))
 
-    a, b = (texts.select(F.col("doc_id").alias(f"_{x}"), F.col("text").alias(f"{x}_text")) for x in "ab")
+    # Only the texts in question move; their ids are stored first, so that Spark knows their size.
+    spark = pairs.sparkSession
+    ids = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), spark, "compared-ids")
+    own = stage(texts.join(ids, F.col("doc_id") == F.col("doc"), "left_semi"), spark, "compared-texts")
+    a, b = (own.select(F.col("doc_id").alias(f"_{x}"), F.col("text").alias(f"{x}_text")) for x in "ab")
     return (pairs.join(a, F.col("a") == F.col("_a")).join(b, F.col("b") == F.col("_b"))
             .select("a", "b", "a_text", "b_text").mapInArrow(verify, "a long, b long"))
 
@@ -172,13 +186,16 @@ def near_duplicate_components(docs: DataFrame, size: int = SHINGLE, percent: int
         """Whether sets whose first shared shingle stands at these places can be similar enough."""
         return F.expr(f"{100 + percent} * least({n_a} - {place_a}, {n_b} - {place_b}) >= {percent} * ({n_a} + {n_b})")
 
-    to_leader = (buckets.where("doc != first.doc").where(reachable("n", "place", "first.n", "first.place"))
-                 .select(F.greatest("doc", "first.doc").alias("a"), F.least("doc", "first.doc").alias("b"))
+    # Each document meets the leader with which it shares most of its buckets.
+    nearest = (buckets.where("doc != first.doc").where(reachable("n", "place", "first.n", "first.place"))
+               .groupBy("doc", F.col("first.doc").alias("leader")).agg(F.count("*").alias("shared"))
+               .groupBy("doc").agg(F.max(F.struct("shared", -F.col("leader"))).alias("most"))
+               .select("doc", (-F.col("most.col2")).alias("leader")))
+    to_leader = (nearest.select(F.greatest("doc", "leader").alias("a"), F.least("doc", "leader").alias("b"))
                  .unionByName(members.where("first != leader").select(F.col("first").alias("a"), F.col("leader").alias("b")))
                  .distinct())
-    involved = buckets.select("doc").unionByName(members.select(F.col("first").alias("doc"))).distinct()
-    candidates = stage(texts.join(involved, F.col("doc_id") == F.col("doc"), "left_semi"), spark, "candidate-texts")
-    links = stage(linked(to_leader, candidates, size, percent), spark, "links-to-leaders")
+    to_leader = stage(to_leader, spark, "leader-pairs")
+    links = stage(linked(to_leader, texts, size, percent), spark, "links-to-leaders")
     components = connected_components(links)
 
     # Second step: what is still apart. A bucket counts its groups' members one by one here.
@@ -202,7 +219,8 @@ def near_duplicate_components(docs: DataFrame, size: int = SHINGLE, percent: int
                       & reachable("a_n", "a_place", "b_n", "b_place"))
             .select(F.col("a_doc").alias("a"), F.col("b_doc").alias("b")).distinct()
             .join(to_leader, ["a", "b"], "left_anti"))
-    more = stage(linked(rest, candidates, size, percent), spark, "more-links")
+    rest = stage(rest, spark, "open-pairs")
+    more = stage(linked(rest, texts, size, percent), spark, "more-links")
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
 
