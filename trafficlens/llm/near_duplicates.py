@@ -203,22 +203,30 @@ def near_duplicate_components(docs: DataFrame, size: int = SHINGLE, percent: int
     own_component = F.coalesce("component", "doc").alias("component")
     expanded = (buckets.select("shingle", "doc", "n", "place")
                 .join(members.select("leader", F.col("first").alias("member")), F.col("doc") == F.col("leader"), "left")
-                .select("shingle", F.coalesce("member", "doc").alias("doc"), "n", "place")
+                .select("shingle", F.coalesce("member", "doc").alias("doc"), "n", "place", F.col("doc").alias("group"))
                 # a group is a bucket of its own, where no place is known to be shared first
                 .unionByName(members.select(F.col("leader").alias("shingle"), F.col("first").alias("doc"), "n",
-                                            F.lit(0).alias("place")))
+                                            F.lit(0).alias("place"), F.col("leader").alias("group")))
                 .join(known, F.col("doc") == F.col("node"), "left")
-                .select("shingle", "doc", "n", "place", own_component))
+                .select("shingle", "doc", "n", "place", "group", own_component))
     apart = (expanded.groupBy(F.col("shingle").alias("_shingle"))
              .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high"))
     expanded = stage(expanded.join(apart, F.col("shingle") == F.col("_shingle"))
-                     .select("shingle", "doc", "n", "place", "component"), spark, "open-buckets")
+                     .select("shingle", "doc", "n", "place", "group", "component"), spark, "open-buckets")
     left, right = (expanded.select(*[F.col(c).alias(f"{side}_{c}") for c in expanded.columns]) for side in "ab")
     rest = (left.join(right, (F.col("a_shingle") == F.col("b_shingle")) & (F.col("a_doc") > F.col("b_doc"))
                       & (F.col("a_component") != F.col("b_component"))
                       & reachable("a_n", "a_place", "b_n", "b_place"))
-            .select(F.col("a_doc").alias("a"), F.col("b_doc").alias("b")).distinct()
+            .select(F.col("a_doc").alias("a"), F.col("b_doc").alias("b"), "a_n", "b_n", "a_group", "b_group").distinct()
             .join(to_leader, ["a", "b"], "left_anti"))
+    # Past the shorter prefix a pair can share no more than the rest of that set, so the
+    # prefixes have to share the difference. Classes of one group have the whole prefix in common.
+    shared = buckets.groupBy("doc").agg(F.collect_set("shingle").alias("prefix"))
+    a, b = (shared.select(F.col("doc").alias(f"_{side}"), F.col("prefix").alias(f"{side}_prefix")) for side in "ab")
+    enough = F.expr(f"size(array_intersect(a_prefix, b_prefix)) + ceil({percent} * greatest(a_n, b_n) / 100) - 1"
+                    f" >= {percent} * (a_n + b_n) / {100 + percent}")
+    rest = (rest.join(a, F.col("a_group") == F.col("_a"), "left").join(b, F.col("b_group") == F.col("_b"), "left")
+            .where((F.col("a_group") == F.col("b_group")) | enough).select("a", "b").distinct())
     rest = stage(rest, spark, "open-pairs")
     more = stage(linked(rest, texts, size, percent), spark, "more-links")
     if not more.isEmpty():
