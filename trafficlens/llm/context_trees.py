@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.llm.words import as_long, hash_words, map_texts, row_slices
+from trafficlens.llm.words import as_long, bounded_batches, hash_words, map_texts, row_slices
 from trafficlens.session import stage
 
 DEPTH = 5
@@ -61,6 +61,7 @@ def count_corpus(texts: DataFrame) -> DataFrame:
 
     Every task sums what it saw before it sends it on.
     """
+    bounded_batches(texts.sparkSession)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {kind: [np.zeros(0, np.uint64), np.zeros(0, np.int64)] for kind in ("gram", "word")}
         waiting = {kind: [] for kind in totals}

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.llm.words import join_texts, map_texts, row_slices, text_offsets, word_bounds
+from trafficlens.llm.words import bounded_batches, join_texts, map_texts, row_slices, text_offsets, word_bounds
 
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
@@ -54,6 +54,8 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
 
     Tasks send the counts of the trigrams they saw, summed per language and bucket.
     """
+    bounded_batches(labelled.sparkSession)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from trafficlens.llm.words import as_long, hash_words, mix, rolling_hashes, row_slices
+from trafficlens.llm.words import as_long, bounded_batches, hash_words, mix, rolling_hashes, row_slices
 from trafficlens.session import stage
 
 SHINGLE, PERCENT = 5, 75
@@ -141,6 +141,7 @@ def near_duplicate_components(docs: DataFrame, size: int = SHINGLE, percent: int
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    bounded_batches(spark)
     frequent = spark.sparkContext.broadcast(frequent_shingles(texts, size))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.llm.words import RangeHash, as_long, hash_words, rolling_hashes, row_slices
+from trafficlens.llm.words import RangeHash, as_long, bounded_batches, hash_words, rolling_hashes, row_slices
 from trafficlens.session import stage
 
 WINDOW, ANCHOR = 50, 10
@@ -131,6 +131,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = A
     columns are left out. A null text has no words. Rows without an id keep all their words.
     Rows with the same id do not repeat each other.
     """
+    bounded_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"),
                         F.col("text").cast("string"))
     found = stage(repeated_pieces(texts, window, anchor), docs.sparkSession, "repeats")

@@ -37,7 +37,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm.words import row_slices
+from trafficlens.llm.words import bounded_batches, row_slices
 from trafficlens.session import new_table_path
 
 BLOCK_BYTES = 1 << 20
@@ -146,6 +146,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
     spark = docs.sparkSession
     width = id_width(tokenizer_path)
+    bounded_batches(spark)
     dictionary = train_dictionary(docs, tokenizer_path, width)
     name = hashlib.sha256(dictionary).hexdigest()
     end = int(end_id).to_bytes(width, "little")

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,6 +44,17 @@ def _power_table(base: np.uint64, length: int) -> np.ndarray:
     return table[:length]
 
 
+def bounded_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send whole texts to Python in smaller Arrow batches than Spark does by default.
+
+    Ten thousand texts at once, in the executor and in its Python workers, can take more
+    memory than all of the work on them. A session with a setting of its own keeps it.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(name) == "10000":
+        spark.conf.set(name, str(rows))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection, so no new collisions)."""
     values = values ^ (values >> np.uint64(33))
@@ -80,6 +91,7 @@ def map_texts(rows: DataFrame, schema: str, compute: Callable[[list[bytes]], lis
     ``compute`` gets the UTF-8 texts of some rows (null as empty) and returns one array
     for each column of ``schema``. Columns of the input with the new names are replaced.
     """
+    bounded_batches(rows.sparkSession)
     new = StructType.fromDDL(schema)
     replaced = {f.name.lower() for f in new}
     kept = [c for c in rows.columns if c.lower() not in replaced and (keep_text or c.lower() != text)]
