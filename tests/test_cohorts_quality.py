@@ -66,6 +66,6 @@ def test_approx_quantiles_within_rank_bounds(spark, sf001):
 def test_approx_top_paths_is_exact_here(spark, folder, request):
     base = request.getfixturevalue(folder)
     got = [(r.path, r.pageviews) for r in R.approx_top_paths(spark, base).collect()]
-    _, exact = duckdb_rows(base, """SELECT path, count(DISTINCT view_id) n FROM page_views GROUP BY path
-                                    ORDER BY n DESC, path LIMIT 10""")
+    _, exact = duckdb_rows(base, VIEWS_SQL + """SELECT path, count(*) n FROM views GROUP BY path
+                                                ORDER BY n DESC, path LIMIT 10""")
     assert got == [tuple(r) for r in exact]

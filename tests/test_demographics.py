@@ -34,8 +34,11 @@ def test_shares_add_up_to_100(spark, odd):
         assert abs(row.p - 100) < 1e-9 and abs(row.u - 100) < 1e-9
 
 
-def test_pivot_rows_add_up_to_100_and_fill_zero(spark, sf001):
-    pivot = R.site_category_segment_pivot(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_pivot_can_be_stored_and_rows_add_up_to_100(spark, folder, request, tmp_path):
+    path = str(tmp_path / "pivot")
+    R.site_category_segment_pivot(spark, request.getfixturevalue(folder)).write.parquet(path)
+    pivot = spark.read.parquet(path)
     cols = [c for c in pivot.columns if c != "category"]
     for row in pivot.collect():
         values = [row[c] for c in cols]
@@ -56,7 +59,14 @@ def test_pivot_with_known_segments_and_null_gender(spark):
     mix = {(r.category, r.age_gender_category): r.percentage for r in D.segment_mix(views, profiles).collect()}
     assert mix == {("news", "Male_Unknown"): 200 / 3, ("news", "Female_50+"): 100 / 3, ("sport", None): 100.0}
     pivot = D.segment_pivot(D.segment_mix(views, profiles))
-    assert set(pivot.columns) == {"category", "Male_Unknown", "Female_50+", "null"}
+    assert set(pivot.columns) == {"category", "male_unknown", "female_50+", "null"}
+
+
+def test_pivot_merges_spellings_of_a_gender(spark):
+    mix = spark.createDataFrame([("news", "Female_50+", 40.0), ("news", "FEMALE _50+", 35.0), ("news", "Male_18-24", 25.0)],
+                                "category string, age_gender_category string, percentage double")
+    assert D.segment_pivot(mix).first().asDict() == {"category": "news", "female_50+": 75.0, "male_18-24": 25.0}
+    assert D.segment_pivot(mix, ["Female_50+"]).first().asDict() == {"category": "news", "female_50+": 75.0}
 
 
 def test_current_profile_rule(spark):

@@ -33,18 +33,19 @@ def _chain_rows(spark, rows):
     return df
 
 
-def test_demo_chain_of_seven_links_qualifies(spark):
+def test_only_unbroken_chains_qualify(spark):
+    """Made-up readers: one follows links through a night, one returns to the front
+    page halfway, so neither half of that chain is long enough."""
     import datetime as dt
-    base = dt.datetime(2023, 1, 1, 10, 0, 0)
+    start = dt.datetime(2024, 6, 3, 21, 40)
+    night = ["/storm", "/harbour", "/ferry", "/island", "/school", "/teacher", "/pension", "/budget"]
     rows = []
-    # u1: referers NULL,1,2,3,6,5,6 -> runs of 3 and 2 links; u2: a run of 7 links.
-    u1_refs = [None, "/p1", "/p2", "/p3", "/p6", "/p5", "/p6"]
-    for i, ref in enumerate(u1_refs):
-        rows.append((i, "u1", base + dt.timedelta(minutes=i), f"/p{i + 1}", ref))
-    for i in range(8):
-        rows.append((100 + i, "u2", base + dt.timedelta(days=i), f"/p{i + 1}", None if i == 0 else f"/p{i}"))
+    for reader, visits in (("owl", [night]), ("lark", [night[:4], night[4:]])):
+        for visit in visits:
+            for before, path in zip([None, *visit], visit):
+                rows.append((len(rows), reader, start + dt.timedelta(minutes=25 * len(rows)), path, before))
     got = [r.guid for r in N.chain_users(_chain_rows(spark, rows), 5).collect()]
-    assert got == ["u2"]
+    assert got == ["owl"]
 
 
 @pytest.mark.parametrize("links,expected", [(5, []), (6, ["u"])])

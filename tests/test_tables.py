@@ -3,38 +3,42 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from trafficlens.operators.ingest import rejection_reason
 from trafficlens.plans import tables as J
 from trafficlens.plans.common import VIEWS_SQL
 from trafficlens.plans.demographic_reports import PROFILE_SQL
 from tests.oracle import assert_same, duckdb_rows
 
 
-def test_ingest_splits_ids_and_matches_sql(spark, odd):
+def test_ingest_keeps_every_good_view_and_every_bad_row(spark, odd):
     out = tempfile.mkdtemp(prefix="ingest-")
     clean = J.ingest_page_views(spark, odd, out)
-    assert_same(clean, odd, VIEWS_SQL + """
-        SELECT view_id, ts AS dt, domain, path, referer, guid, category, loc_id, received_at
-        FROM views WHERE ts IS NOT NULL AND domain IS NOT NULL AND path IS NOT NULL""")
+    good_rows = VIEWS_SQL.replace("FROM page_views", """FROM (SELECT * FROM page_views WHERE length(dt) = 19
+        AND regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+        AND try_strptime(dt, '%Y-%m-%d %H:%M:%S') IS NOT NULL AND domain IS NOT NULL AND path IS NOT NULL)""")
+    assert_same(clean, odd, good_rows + """
+        SELECT view_id, ts AS dt, domain, path, referer, guid, category, loc_id, received_at FROM views""")
     quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
     assert quarantine.filter(F.col("reason").isNull()).count() == 0
-    ids_in = spark.read.parquet(os.path.join(odd, "page_views.parquet")).select("view_id").distinct().count()
-    q_ids = quarantine.select("view_id").distinct()
-    assert clean.count() + q_ids.count() == ids_in
-    assert clean.join(q_ids, "view_id").count() == 0
-    assert clean.groupBy("view_id").count().filter("count > 1").count() == 0
+    raw = spark.read.parquet(os.path.join(odd, "page_views.parquet"))
+    bad = raw.filter(rejection_reason(raw).isNotNull())
+    assert quarantine.count() == bad.count()
+    lost = quarantine.filter("NOT view_is_clean").select("view_id").distinct()
+    assert clean.count() + lost.count() == raw.select("view_id").distinct().count()
+    assert clean.join(lost, "view_id").count() == 0
     # Running again into the same folder gives the same table.
     first = sorted(clean.collect())
     again = J.ingest_page_views(spark, odd, out)
     assert sorted(again.collect()) == first
 
 
-def test_weekday_labels_agree_with_ingest(spark, odd):
+def test_weekday_labels_agree_with_ingest(spark, sf001):
     from trafficlens.plans.cohort_reports import weekday_names
     out = tempfile.mkdtemp(prefix="ingest-")
-    J.ingest_page_views(spark, odd, out)
+    J.ingest_page_views(spark, sf001, out)
     rejected_dt = (spark.read.parquet(os.path.join(out, "quarantine"))
                    .filter(F.col("reason").startswith("dt")).select("view_id").distinct())
-    invalid = weekday_names(spark, odd).filter(F.col("weekday_name") == "Invalid Date Format").select("view_id")
+    invalid = weekday_names(spark, sf001).filter(F.col("weekday_name") == "Invalid Date Format").select("view_id")
     assert sorted(invalid.collect()) == sorted(rejected_dt.collect())
 
 

@@ -34,27 +34,10 @@ def approx_dwell_quantiles(views_with_dwell: DataFrame, accuracy: int = 10_000)
                     F.col("_q")[0].cast("long").alias("top_p50"), F.col("_q")[1].cast("long").alias("top_p90")))
 
 
-def approx_top_paths(raw: DataFrame, k: int = 10, spare: int = 4) -> DataFrame:
-    """Most viewed paths over all sites, without de-duplicating the whole log.
-
-    Re-deliveries only ever add rows, so a path's raw row count bounds its
-    view count from above. Pass one counts raw rows per path (a map-side
-    partial count). The ``k * spare`` paths with most rows get exact counts;
-    the k-th best exact count is a lower bound for the true k-th count, so
-    every path with at least that many raw rows is a candidate and no other
-    path can enter the top k. Pass two collapses re-deliveries for candidate
-    paths only and ranks them exactly. The floor is one number fetched by a
-    small job between the passes.
+def approx_top_paths(views: DataFrame, k: int = 10) -> DataFrame:
+    """Most viewed paths over all sites, a view counting for the path of its first copy.
+
+    Counts are summed map-side per path, so a path that a large share of the views
+    went to is one row per task when it is shuffled.
     """
-    raw_counts = raw.groupBy("path").agg(F.count(F.lit(1)).alias("_rows"))
-    leaders = top_k(raw_counts, "_rows", ["path"], k * spare).select("path")
-    exact_leaders = _exact_counts(raw.join(F.broadcast(leaders), "path", "left_semi"))
-    floor = top_k(exact_leaders, "pageviews", ["path"], k).agg(F.min("pageviews")).first()[0] or 0
-    candidates = raw_counts.filter(F.col("_rows") >= F.lit(floor)).select("path")
-    exact = _exact_counts(raw.join(candidates, "path", "left_semi"))
-    return top_k(exact, "pageviews", ["path"], k)
-
-
-def _exact_counts(rows: DataFrame) -> DataFrame:
-    views = rows.groupBy("path", "view_id").agg(F.lit(1).alias("_one"))
-    return views.groupBy("path").agg(F.count(F.lit(1)).alias("pageviews"))
+    return top_k(views.groupBy("path").agg(F.count(F.lit(1)).alias("pageviews")), "pageviews", ["path"], k)

@@ -110,13 +110,16 @@ def segment_mix(views: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def segment_pivot(mix: DataFrame, segments: Sequence[str] | None = None) -> DataFrame:
-    """``segment_mix`` with one column per segment, missing cells 0. Without
-    ``segments`` Spark first finds the distinct segments (a small job over the
-    aggregated mix); a NULL segment becomes a column named 'null'."""
-    grouped = mix.groupBy("category")
-    pivoted = (grouped.pivot("age_gender_category", list(segments)) if segments is not None
-               else grouped.pivot("age_gender_category"))
-    return pivoted.agg(F.first("percentage")).na.fill(0.0)
+    """``segment_mix`` with one column per segment, missing cells 0. Stored
+    genders that differ only in case or outer blanks share a lower-case column,
+    since column names ignore case. Without ``segments`` Spark first finds the
+    distinct segments (a small job over the aggregated mix); a NULL segment
+    becomes a column named 'null'."""
+    label = F.regexp_replace(F.lower(F.trim("age_gender_category")), r"\s+_", "_")
+    grouped = mix.withColumn("_segment", label).groupBy("category")
+    pivoted = (grouped.pivot("_segment", [s.lower() for s in segments]) if segments is not None
+               else grouped.pivot("_segment"))
+    return pivoted.agg(F.sum("percentage")).na.fill(0.0)
 
 
 def category_dwell_averages(views_with_dwell: DataFrame) -> DataFrame:

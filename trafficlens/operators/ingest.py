@@ -1,10 +1,8 @@
 """Validation of the raw log and the clean view table.
 
-Rows are checked one by one; every view is then decided by its first
-delivered copy. A view whose first copy is good becomes one clean row (its
-later copies are re-deliveries and vanish); a view whose first copy is bad
-goes to quarantine with every bad row delivered for it. The clean table and
-the quarantined ids therefore split the input ids exactly.
+Rows are checked one by one. The first good copy of a view becomes its clean
+row, so a view is never lost to a bad copy; every bad row goes to quarantine as
+delivered, marked if the view is in the clean table all the same.
 """
 
 from __future__ import annotations
@@ -27,21 +25,20 @@ def rejection_reason(df: DataFrame):
             .when(F.col("path").isNull(), "path is NULL"))
 
 
-def clean_views(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(clean, quarantine)`` from the raw log.
-
-    ``clean`` has one row per good view with ``dt`` parsed to a zone-free
-    timestamp and the first copy's ``received_at``; ``quarantine`` holds bad
-    rows as delivered plus ``reason``.
-    """
-    views = distinct_views(raw, VIEW_COLUMNS, keep_received_at=True)
-    good = F.col("ts").isNotNull() & F.col("domain").isNotNull() & F.col("path").isNotNull()
-    clean = views.filter(good).select(
+def clean_views(raw: DataFrame) -> DataFrame:
+    """One row per view with a good copy: that copy, ``dt`` parsed to a zone-free timestamp."""
+    good = raw.filter(rejection_reason(raw).isNull())
+    return distinct_views(good, VIEW_COLUMNS, keep_received_at=True).select(
         "view_id", F.col("ts").alias("dt"), "domain", "path", "referer", "guid", "category", "loc_id",
         "received_at")
-    bad_rows = raw.withColumn("reason", rejection_reason(raw)).filter(F.col("reason").isNotNull())
-    quarantine = bad_rows.join(clean.select("view_id"), "view_id", "left_anti")
-    return clean, quarantine
+
+
+def quarantined_rows(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """Every bad row as delivered, with its ``reason`` and whether its view is in ``clean``."""
+    bad = raw.withColumn("reason", rejection_reason(raw)).filter(F.col("reason").isNotNull())
+    known = clean.select("view_id", F.lit(True).alias("_known"))
+    return bad.join(known, "view_id", "left").withColumn(
+        "view_is_clean", F.coalesce("_known", F.lit(False))).drop("_known")
 
 
 def enriched_views(views: DataFrame, current_profiles: DataFrame, dwell: DataFrame) -> DataFrame:

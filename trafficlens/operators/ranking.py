@@ -50,8 +50,8 @@ def page_rank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping:
     ``steps_per_write`` steps are chained in one plan and written to the
     shared folder; the summed absolute change of the last step decides when
     the fixed point is reached (below ``tolerance``). The result is ``x``
-    divided by its total. ``max_iterations`` only guards against a tolerance
-    below floating-point noise.
+    divided by its total. ``max_iterations`` guards against a tolerance below
+    floating-point noise: reaching it is an error, never a result.
     """
     root = new_table_path(spark, "page_rank")
     # Both lists are hash-partitioned once on the node they are joined by
@@ -107,6 +107,8 @@ def _iterate(spark: SparkSession, root: str, nodes: DataFrame, edges: DataFrame,
             x = written.drop("_prev")
             if change < tolerance:
                 break
+        else:
+            raise RuntimeError(f"ranks still change by more than {tolerance} after {done} iterations")
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     total = x.agg(F.sum("x")).first()[0]

@@ -89,4 +89,4 @@ def approx_category_dwell_quantiles(spark: SparkSession, base_dir: str) -> DataF
 
 
 def approx_top_paths(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    return X.approx_top_paths(read_page_views(spark, base_dir).select("view_id", "path"), k)
+    return X.approx_top_paths(load_views(spark, base_dir, ("path",)), k)

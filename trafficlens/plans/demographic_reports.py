@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.operators import demographics as D
@@ -107,8 +109,9 @@ FROM s JOIN t ON s.category = t.category
 """
 
 
-def site_category_segment_pivot(spark: SparkSession, base_dir: str, site: str = DEFAULT_SITE) -> DataFrame:
-    return D.segment_pivot(site_category_segment_mix(spark, base_dir, site))
+def site_category_segment_pivot(spark: SparkSession, base_dir: str, site: str = DEFAULT_SITE,
+                                segments: Sequence[str] | None = None) -> DataFrame:
+    return D.segment_pivot(site_category_segment_mix(spark, base_dir, site), segments)
 
 
 def age_band_dwell_averages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.operators.demographics import current_profiles
-from trafficlens.operators.ingest import clean_views, enriched_views
+from trafficlens.operators.ingest import clean_views, enriched_views, quarantined_rows
 from trafficlens.plans.common import load_views
 from trafficlens.session import new_table_path
 from trafficlens.sources.sinks import read_latest, write_next_version, write_table
@@ -20,13 +20,14 @@ def ingest_page_views(spark: SparkSession, base_dir: str, out_dir: str | None =
     ``quarantine`` under ``out_dir`` (a fresh folder in the shared folder by
     default). Re-running with the same ``out_dir`` rewrites the same tables."""
     out_dir = out_dir or new_table_path(spark, "ingest")
-    clean, quarantine = clean_views(read_page_views(spark, base_dir))
+    raw = read_page_views(spark, base_dir)
     # Clustered by (domain, dt): each file covers a narrow range of sites and
     # times, so Parquet statistics let site and date filters skip files.
-    clean = clean.repartitionByRange("domain", "dt").sortWithinPartitions("domain", "dt")
+    clean = clean_views(raw).repartitionByRange("domain", "dt").sortWithinPartitions("domain", "dt")
     write_table(clean, os.path.join(out_dir, "clean"))
-    write_table(quarantine, os.path.join(out_dir, "quarantine"))
-    return spark.read.parquet(os.path.join(out_dir, "clean"))
+    stored = spark.read.parquet(os.path.join(out_dir, "clean"))
+    write_table(quarantined_rows(raw, stored), os.path.join(out_dir, "quarantine"))
+    return stored
 
 
 def enrich_page_views(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:

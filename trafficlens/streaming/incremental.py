@@ -4,8 +4,7 @@ The stream's ``foreachBatch`` merges each micro-batch in three idempotent
 steps, so a batch replayed after a failure changes nothing twice:
 
 1. collapse re-deliveries inside the batch and drop views already in the
-   view log, looking only at the log partitions of the batch's dates
-   (re-deliveries repeat the view's content, so they land on its date);
+   view log, whatever date their first copy had;
 2. append the new views to the view log, partitioned by date;
 3. recount every (domain, date) the batch touched from the view log and
    overwrite just those date partitions of the daily table.
@@ -59,8 +58,13 @@ class DailyTrafficTable:
         dates = [r.date for r in views.select("date").distinct().collect()]
         if not dates:
             return
-        existing = self._log_for(dates)
-        new = views if existing is None else views.join(existing.select("view_id"), "view_id", "left_anti")
+        new = views
+        if self._exists(self.log_path):
+            # A re-delivery can carry another time than the first copy, so all dates count. Only the id
+            # column is read, and a small batch is broadcast to the log rather than the log shuffled.
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).select("view_id")
+            known = log.join(views.select("view_id"), "view_id", "left_semi")
+            new = views.join(known, "view_id", "left_anti")
         # Range-partitioning on (date, view_id) gives balanced tasks that each
         # hold a few consecutive dates, so a batch writes about one file per
         # date instead of one per task and date.
