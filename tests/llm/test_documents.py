@@ -7,6 +7,7 @@ very long text and extra columns whose names clash with those the operators use
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -159,13 +160,21 @@ def test_leaks_are_found_whole_and_only_those(spark):
     assert decontamination.find_leaks(table(spark, texts), empty).count() == 0
 
 
-def test_context_trees_know_new_words_and_baseline_is_exact(spark, monkeypatch):
-    """Words are long rows of few syllables, so most held-out words are new but built alike."""
+def test_context_trees_near_the_entropy_and_baseline_is_exact(spark, monkeypatch):
+    """Words are random syllables that end with a fixed chance after each one. A short context
+    holds all there is to know about the next byte, and the least possible code length is known."""
     monkeypatch.setattr(context_trees, "MAX_WORDS", 50)  # most words are then looked up by the join
     rnd = random.Random(1)
     parts = ["ba", "lo", "mir", "tes", "un"]
-    texts = [" ".join("".join(rnd.choice(parts) for _ in range(rnd.randrange(4, 8))) for _ in range(rnd.randrange(60)))
-             for _ in range(400)] + [None, "", " BA  ba\n", "never-seen"]
+
+    def word():
+        out = rnd.choice(parts)
+        while rnd.random() < 0.75:
+            out += rnd.choice(parts)
+        return out
+
+    texts = [" ".join(word() for _ in range(rnd.randrange(60)))
+             for _ in range(1600)] + [None, "", " BA  ba\n", "never-seen"]
     docs = table(spark, texts)
     rows = context_trees.score_texts(docs, context_trees.fit_corpus(docs.where("doc_id % 4 > 0"))).collect()
     tokens = [[*(t or "").lower().split(), None] for t in texts]
@@ -180,8 +189,11 @@ def test_context_trees_know_new_words_and_baseline_is_exact(spark, monkeypatch):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(w in counts for w in own), total)
         assert row.base_score == pytest.approx(base)
         assert row.score < 0
-    held = [r for r in rows if r.doc_id % 4 == 0]
-    assert sum(r.score for r in held) > sum(r.base_score for r in held)
+    held = [r for r in rows if r.doc_id % 4 == 0 and r.doc_id < 1600]
+    own = [w for r in held for w in tokens[r.doc_id][:-1]]
+    sizes = np.array([len(re.findall("|".join(parts), w)) for w in own])
+    entropy = (sizes * np.log10(5) - (sizes - 1) * np.log10(0.75) - np.log10(0.25)).sum()
+    assert entropy < -sum(r.score for r in held) < 1.1 * entropy
 
 
 def test_context_tree_probabilities_add_up(spark):
