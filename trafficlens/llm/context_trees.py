@@ -182,31 +182,31 @@ def _decision(grams: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     return (grams & ~np.uint64(255)) | prefix, (byte >> np.uint64(7 - level)) & np.uint64(1)
 
 
-def build_trees(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTrees:
-    """Weight the trees; ``levels`` holds the byte runs of each depth and their counts."""
-    nodes, zeros_ones, places = [], [], []
-    for grams, counts in levels:
-        decisions = [_decision(grams, level) for level in range(8)]
-        keys, place = np.unique(np.concatenate([d for d, _ in decisions]), return_inverse=True)
-        bits = np.concatenate([b for _, b in decisions]).astype(int)
-        weights = np.tile(counts, 8).astype(float)
+def _weigh(levels: list[tuple[np.ndarray, np.ndarray]], level: int) -> tuple[list, list, np.ndarray]:
+    """Weight the trees of the decisions on one bit.
+
+    Returns the decisions of each depth, their weighted probabilities of a 1, and the
+    log10 probability of this bit in each of the longest runs.
+    """
+    nodes, counts, place, bits = [], [], None, None
+    for grams, often in levels:
+        decisions, bits = _decision(grams, level)
+        keys, place = np.unique(decisions, return_inverse=True)
         nodes.append(keys)
-        zeros_ones.append(np.bincount(2 * place + bits, weights, 2 * len(keys)).reshape(-1, 2))
-        places.append(place)
-    estimates = [(c[:, 1] + 0.5) / (c.sum(axis=1) + 1) for c in zeros_ones]
+        counts.append(np.bincount(2 * place + bits.astype(np.int64), often, 2 * len(keys)).reshape(-1, 2))
+    estimates = [(c[:, 1] + 0.5) / (c.sum(axis=1) + 1) for c in counts]
     alone = [_log_gamma(c[:, 0] + 0.5) + _log_gamma(c[:, 1] + 0.5) - _log_gamma(c.sum(axis=1) + 1) - np.log(np.pi)
-             for c in zeros_ones]
+             for c in counts]
     # The context without its oldest byte is the parent; how much it counts itself comes from the leaves up.
     parents = [np.searchsorted(nodes[d - 1], nodes[d] & _mask(d - 1)) for d in range(1, len(nodes))]
-    weighted, own = [None] * len(nodes), [None] * len(nodes)
-    weighted[-1], own[-1] = alone[-1], np.ones(len(nodes[-1]))
+    own, weighted = [np.ones(len(k)) for k in nodes], alone[-1]
     for d in range(len(nodes) - 2, -1, -1):
         size = len(nodes[d])
-        below = np.bincount(parents[d], weighted[d + 1], size)
-        rest = zeros_ones[d] - np.stack([np.bincount(parents[d], zeros_ones[d + 1][:, b], size) for b in (0, 1)], axis=1)
+        below = np.bincount(parents[d], weighted, size)
+        rest = counts[d] - np.stack([np.bincount(parents[d], counts[d + 1][:, b], size) for b in (0, 1)], axis=1)
         below += rest[:, 1] * np.log(estimates[d]) + rest[:, 0] * np.log(1 - estimates[d])
-        weighted[d] = np.logaddexp(alone[d], below) - np.log(2)
-        own[d] = np.exp(alone[d] - np.log(2) - weighted[d])
+        weighted = np.logaddexp(alone[d], below) - np.log(2)
+        own[d] = np.exp(alone[d] - np.log(2) - weighted)
     # From the root down: what the shorter contexts have settled, and the weight left for longer ones.
     settled, left, ones = np.zeros(len(nodes[0])), np.ones(len(nodes[0])), []
     for d in range(len(nodes)):
@@ -214,12 +214,29 @@ def build_trees(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTrees:
             settled, left = settled[parents[d - 1]], left[parents[d - 1]]
         ones.append(settled + left * estimates[d])
         settled, left = settled + left * own[d] * estimates[d], left * (1 - own[d])
-    grams, counts = levels[-1]
-    one = ones[-1][places[-1]].reshape(8, -1) if len(grams) else np.zeros((8, 0))
-    bits = np.stack([_decision(grams, level)[1] for level in range(8)])
-    logs = np.log10(np.where(bits == 1, one, 1 - one)).sum(axis=0)
-    order = np.argsort(counts, kind="stable")
-    return ContextTrees(nodes, [o.astype(np.float32) for o in ones], Lookup(grams[order], logs[order]))
+    one = ones[-1][place]
+    return nodes, [o.astype(np.float32) for o in ones], np.log10(np.where(bits == 1, one, 1 - one))
+
+
+def build_trees(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTrees:
+    """Weight all trees; ``levels`` holds the byte runs of each depth and their counts.
+
+    The eight bits of a byte have trees of their own, built one after the other to save memory.
+    """
+    grams, often = levels[-1]
+    logs, nodes, ones = np.zeros(len(grams)), [[] for _ in levels], [[] for _ in levels]
+    for level in range(8):
+        keys, values, bit = _weigh(levels, level)
+        logs += bit
+        for d in range(len(levels)):
+            nodes[d].append(keys[d])
+            ones[d].append(values[d])
+    for d in range(len(levels)):
+        keys = np.concatenate(nodes[d])
+        order = np.argsort(keys)
+        nodes[d], ones[d] = keys[order], np.concatenate(ones[d])[order]
+    order = np.argsort(often, kind="stable")
+    return ContextTrees(nodes, ones, Lookup(grams[order], logs[order]))
 
 
 @dataclass
