@@ -67,13 +67,14 @@ def repeated_pieces(docs: DataFrame, window: int, anchor: int) -> DataFrame:
             for rows, texts in row_slices(batch):
                 text, *columns, start, edges = cut_pieces(*hash_words(texts), window, anchor)
                 if len(text):
-                    rows = rows.take(pa.array(text))
+                    # without the text, which would be copied for every piece
+                    rows = rows.select(["doc_id", "text_key"]).take(pa.array(text))
                     yield pa.RecordBatch.from_arrays(
                         [rows.column("doc_id"), rows.column("text_key"), *map(as_long, columns),
                          pa.array(start, pa.int32()), pa.array(edges, pa.int32())],
                         ["doc_id", "text_key", "anchor", "piece", "start", "edges"])
 
-    pieces = docs.where("doc_id IS NOT NULL").mapInArrow(cut, _PIECES)
+    pieces = stage(docs.where("doc_id IS NOT NULL").mapInArrow(cut, _PIECES), docs.sparkSession, "pieces")
     anchors = (pieces.groupBy(F.col("anchor").alias("_anchor"))
                .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
                     F.min("piece").alias("low"), F.max("piece").alias("high"))
