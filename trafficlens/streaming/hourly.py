@@ -1,102 +1,56 @@
-"""Per-domain hourly traffic from the log read as a stream, with bounded
+"""Per-domain hourly traffic from log files as they arrive, with bounded
 lateness.
 
-A view counts when it arrives at most ``lateness`` after its time. State is
-kept per (domain, hour window, visitor shard): the view ids (so re-deliveries
-count once) and visitor ids (for the exact distinct count) of that shard. Event time for the
-state is the arrival time ``received_at``: once the stream has seen arrivals
-past the window's end plus the lateness, no row can still count for that
-window, so its state times out and is dropped. State thus never holds more
-than the windows still open.
+A view counts when it arrives at most ``lateness`` after its time, judged on the
+copy received first. Files of several collectors can land in any order, so that
+copy is not always the first one read. Each micro-batch therefore reduces its
+rows to one narrow row per view and keeps them in a view log; the hourly table
+picks the first copy of each view over all batches and counts it. The stream
+itself holds no state, so a file that lands late neither fails nor gets lost.
 
-Each micro-batch emits the current totals of the shards it touched (update
-mode); the sink writes them per batch id, so a replayed batch rewrites the
-same files. The result table keeps the latest totals of every shard (totals
-only grow) and adds the shards of each window.
+Every batch writes a folder of its own: a batch replayed after a failure
+rewrites the same rows, and a restarted job resumes at the first unfinished batch.
 """
 
 from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from trafficlens.functions.time import hour_start, strict_timestamp
+from trafficlens.functions.time import hour_start
+from trafficlens.operators.views import distinct_views
 from trafficlens.sources.tables import check_raw_page_views
 
-OUTPUT_SCHEMA = "domain string, window_start timestamp_ntz, pageviews bigint, users bigint"
-SHARD_SCHEMA = "domain string, window_start timestamp_ntz, shard int, pageviews bigint, users bigint"
-STATE_SCHEMA = "view_ids array<bigint>, guids array<string>"
+COLUMNS = ("dt", "domain", "guid")
+LOG_SCHEMA = "view_id bigint, received_at timestamp_ntz, dt string, domain string, guid string, batch bigint"
 
 
-def _update_window(key, batches, state):
-    if state.hasTimedOut:
-        state.remove()
-        return
-    view_ids, guids = (set(state.get[0]), set(state.get[1])) if state.exists else (set(), set())
-    close_ms = 0
-    for pdf in batches:
-        view_ids.update(int(v) for v in pdf["view_id"])
-        guids.update(g for g in pdf["guid"] if g is not None and g == g)
-        close_ms = max(close_ms, int(pdf["close_ms"].max()))
-    state.update((sorted(view_ids), sorted(guids)))
-    state.setTimeoutTimestamp(close_ms)
-    domain, window_start, shard = key
-    yield pd.DataFrame({"domain": [domain], "window_start": [window_start], "shard": [shard],
-                        "pageviews": [len(view_ids)], "users": [len(guids)]})
-
-
-def hourly_traffic_updates(stream: DataFrame, lateness_seconds: int = 6 * 3600,
-                           watermark_delay: str = "1 minute", shards: int = 16) -> DataFrame:
-    """Streaming DataFrame of updated (domain, window_start, shard) totals.
-
-    State is sharded by a hash of the visitor id: a busy hour is spread over
-    ``shards`` keys, copies of a view (same visitor) meet in one shard, and
-    each visitor is counted in exactly one shard, so shard totals add up.
-    """
-    raw = check_raw_page_views(stream)
-    rows = (raw.withColumn("ts", strict_timestamp("dt"))
-            .filter(F.col("ts").isNotNull() & F.col("domain").isNotNull())
-            .filter(F.timestamp_diff("SECOND", F.col("ts"), F.col("received_at")) <= F.lit(lateness_seconds))
-            .withColumn("window_start", hour_start(F.col("ts")))
-            .withColumn("_arrival", F.col("received_at").cast("timestamp"))
-            .withColumn("close_ms", F.unix_millis(
-                (F.col("window_start") + F.expr(f"INTERVAL {3600 + lateness_seconds} SECONDS")).cast("timestamp")))
-            .withColumn("shard", F.pmod(F.xxhash64("guid"), F.lit(shards)).cast("int"))
-            .select("domain", "window_start", "shard", "view_id", "guid", "close_ms", "_arrival")
-            .withWatermark("_arrival", watermark_delay))
-    return rows.groupBy("domain", "window_start", "shard").applyInPandasWithState(
-        _update_window, SHARD_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+def hourly_traffic(copies: DataFrame, lateness_seconds: int = 6 * 3600) -> DataFrame:
+    """Views and visitors per domain and hour of the views that arrived in time."""
+    on_time = F.timestamp_diff("SECOND", "ts", "received_at") <= F.lit(lateness_seconds)
+    return (distinct_views(copies, COLUMNS, keep_received_at=True)
+            .filter(F.col("ts").isNotNull() & F.col("domain").isNotNull() & on_time)
+            .groupBy("domain", hour_start(F.col("ts")).alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("pageviews"), F.count_distinct("guid").alias("users")))
 
 
 def run_hourly_domain_traffic(spark: SparkSession, source: str, root: str, lateness_seconds: int = 6 * 3600,
                               files_per_batch: int | None = None) -> DataFrame:
     """Process the log files under ``source`` that arrived since the last run
     and return the hourly table kept under ``root``."""
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    updates_path = os.path.join(root, "updates")
+    log_path = os.path.join(root, "view_log")
 
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(updates_path, f"batch={batch_id}"))
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        first = distinct_views(check_raw_page_views(batch), COLUMNS, keep_received_at=True).drop("ts")
+        first.write.mode("overwrite").parquet(os.path.join(log_path, f"batch={batch_id}"))
 
-    query = (hourly_traffic_updates(reader.parquet(source), lateness_seconds).writeStream
-             .outputMode("update").foreachBatch(write_batch)
+    query = (reader.parquet(source).writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", os.path.join(root, "_checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_hourly_table(spark, updates_path)
-
-
-def read_hourly_table(spark: SparkSession, updates_path: str) -> DataFrame:
-    """Latest totals of every shard (totals only grow), summed per window."""
-    updates = spark.read.schema(SHARD_SCHEMA + ", batch bigint").parquet(updates_path)
-    latest = updates.groupBy("domain", "window_start", "shard").agg(
-        F.max("pageviews").alias("pageviews"), F.max("users").alias("users"))
-    return latest.groupBy("domain", "window_start").agg(
-        F.sum("pageviews").alias("pageviews"), F.sum("users").alias("users"))
+    return hourly_traffic(spark.read.schema(LOG_SCHEMA).parquet(log_path), lateness_seconds)
