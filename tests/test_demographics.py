@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trafficlens.operators import demographics as D
+from trafficlens.operators.ingest import enriched_views
 from trafficlens.plans import demographic_reports as R
 from tests.oracle import assert_same
 
@@ -77,3 +78,29 @@ def test_current_profile_rule(spark):
         .withColumn("updated_at", F.col("updated_at").cast("timestamp_ntz"))
     row = D.current_profiles(df).first()
     assert (row.age, row.gender) == (31, None)
+
+
+def test_hot_visitor_is_split_in_the_profile_joins(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    # Every second view belongs to one made-up crawler.
+    guid = F.when(F.col("id") % 2 == 0, "crawler").otherwise(F.concat(F.lit("g"), F.col("id") % 500))
+    views = spark.range(0, 40_000, 1, 16).select(
+        F.col("id").alias("view_id"), guid.alias("guid"), F.sha2(F.col("id").cast("string"), 256).alias("path"),
+        *[F.lit("x").alias(c) for c in ("dt", "domain", "category", "referer", "loc_id")])
+    profiles = views.select("guid").distinct().select(
+        "guid", F.lit(30).alias("age"), F.lit("f").alias("gender"), F.lit(1).alias("updated_at"))
+    dwell = spark.createDataFrame([(1, 1, 1, 1)], "view_id long, tor int, tos int, top int")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        for joined in (D.with_profiles(views, profiles), enriched_views(views, D.current_profiles(profiles), dwell)):
+            assert len(joined.collect()) == 40_000
+            assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

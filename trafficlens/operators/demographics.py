@@ -42,11 +42,24 @@ def with_dwell(views: DataFrame, dwell: DataFrame) -> DataFrame:
     return views.join(dwell_per_view(dwell), "view_id", "left")
 
 
+def join_current_profiles(views: DataFrame, current: DataFrame) -> DataFrame:
+    """Views with ``age`` and ``gender`` of ``current`` (one row per ``guid``);
+    views without a visitor id or a profile drop out.
+
+    Adaptive execution splits a crawler's views over several tasks only where
+    both sides of the join come straight from a shuffle. A grouping by ``guid``
+    would spare the profiles theirs, so the join has a second, implied key: it
+    moves one row per visitor once more and keeps the log's hot keys splittable.
+    """
+    keyed = current.select("guid", "age", "gender", F.length("guid").alias("_length"))
+    return (views.filter(F.col("guid").isNotNull()).withColumn("_length", F.length("guid"))
+            .join(keyed, ["guid", "_length"], "inner").drop("_length"))
+
+
 def with_profiles(views: DataFrame, profiles: DataFrame) -> DataFrame:
     """Views with the visitor's current ``age`` and ``gender``; views without
     a visitor id or a profile drop out."""
-    current = current_profiles(profiles).select("guid", "age", "gender")
-    return views.filter(F.col("guid").isNotNull()).join(current, "guid", "inner")
+    return join_current_profiles(views, current_profiles(profiles))
 
 
 def _visitor_totals(views: DataFrame, profiles: DataFrame, by: Sequence[str] = (),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.functions.time import strict_timestamp
-from trafficlens.operators.demographics import dwell_per_view
+from trafficlens.operators.demographics import dwell_per_view, join_current_profiles
 from trafficlens.operators.views import VIEW_COLUMNS, distinct_views
 
 CLEAN_COLUMNS = ("view_id", "dt", "domain", "path", "referer", "guid", "category", "loc_id", "received_at")
@@ -45,12 +45,10 @@ def enriched_views(views: DataFrame, current_profiles: DataFrame, dwell: DataFra
     """Views with the visitor's current ``age, gender`` (inner: views without a
     profile drop out) and the view's dwell times (left: NULL when none).
 
-    The profile join is on ``guid``; a crawler with a large share of views and
-    no profile would make one hot join partition, which adaptive execution
-    splits (skew join). Views without a visitor id are removed before the join.
+    Views without a visitor id are removed before the profile join, and a
+    visitor with a large share of the views is split over several tasks there.
     """
     with_times = views.join(dwell_per_view(dwell), "view_id", "left")
-    profiled = with_times.filter(F.col("guid").isNotNull()).join(
-        current_profiles.select("guid", "age", "gender"), "guid", "inner")
+    profiled = join_current_profiles(with_times, current_profiles)
     return profiled.select("view_id", "dt", "domain", "category", "path", "referer", "guid", "loc_id",
                            "age", "gender", "tor", "tos", "top")
