@@ -80,6 +80,8 @@ def repeated_pieces(docs: DataFrame, window: int, anchor: int) -> DataFrame:
                     F.min("piece").alias("low"), F.max("piece").alias("high"))
                .where("first_doc < last_doc")
                .select("_anchor", "first_doc", (F.col("low") != F.col("high")).alias("branches")))
+    # As a table, the anchors can be split or copied in the join: one anchor may hold a third of the pieces.
+    anchors = stage(anchors, docs.sparkSession, "shared-anchors")
     return pieces.join(anchors, F.col("anchor") == F.col("_anchor")).drop("_anchor")
 
 
