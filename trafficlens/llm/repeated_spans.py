@@ -141,8 +141,8 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = A
     whole = (found.where("NOT branches AND doc_id > first_doc")
              .select("doc_id", "text_key", F.array(F.struct("start", "edges")).alias("spans")))
     branching = found.where("branches")
-    firsts = first_documents(texts, branching, window).select(
-        F.col("anchor").alias("_anchor"), F.col("piece").alias("_piece"), "firsts")
+    firsts = stage(first_documents(texts, branching, window).select(
+        F.col("anchor").alias("_anchor"), F.col("piece").alias("_piece"), "firsts"), docs.sparkSession, "first-documents")
     single = (branching.join(firsts, (F.col("anchor") == F.col("_anchor")) & (F.col("piece") == F.col("_piece")))
               .select("doc_id", "text_key", F.expr(
                   "transform(filter(sequence(0, edges - 1), i -> firsts[i] < doc_id),"
