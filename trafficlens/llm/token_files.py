@@ -55,8 +55,9 @@ class WordTokenizer:
     """Encodes texts with a tokenizer that splits at white space, word by word.
 
     Every distinct word is encoded once and its ids are kept, which gives the same ids
-    as encoding whole texts and is several times faster. The kept words are dropped
-    when they reach ``CACHED_WORDS``, so memory stays bounded.
+    as encoding whole texts and is several times faster. When ``CACHED_WORDS`` are kept, a
+    new generation begins. Words it meets again move over, the others go with the next
+    change. So memory stays bounded and frequent words are never encoded twice.
     """
 
     def __init__(self, path: str, width: int):
@@ -66,6 +67,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = f"<u{width}"
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.closes_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -95,9 +97,11 @@ class WordTokenizer:
         split = [t.split() for t in texts]  # at ASCII white space, as bytes do
         new = set(itertools.chain.from_iterable(split)).difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
+            self.older, self.known = self.known, {}
             new = set(itertools.chain.from_iterable(split))
-        new = sorted(new)
+        again = new & self.older.keys()
+        self.known.update((word, self.older[word]) for word in again)
+        new = sorted(new - again)
         for i in range(0, len(new), 2000):
             self._learn(new[i:i + 2000])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
