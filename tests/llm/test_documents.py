@@ -92,6 +92,16 @@ def test_repeated_spans_of_odd_tables(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [(0, 0), (7, 0), (7, 0), (9, 60)]
 
 
+def test_token_ids_do_not_depend_on_the_word_cache(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 5)
+    texts = ["the cat sat", "the dog ran far", "a cat can't swim, the dog can", "", "one two three four five six seven the"]
+    words, whole = token_files.WordTokenizer(TOKENIZER, 2), Tokenizer.from_file(TOKENIZER)
+    for text in texts * 2:
+        assert np.frombuffer(words.encode([text.encode()])[0], "<u2").tolist() == whole.encode(text).ids
+
+
 def test_token_files_round_trip(spark, texts, tmp_path):
     from tokenizers import Tokenizer
 
