@@ -4,7 +4,9 @@ Every table here holds the same odd rows: null and empty texts, repeated rows, a
 very long text and extra columns whose names clash with those the operators use inside.
 """
 
+import functools
 import hashlib
+import math
 import os
 import random
 import re
@@ -208,14 +210,62 @@ def test_context_trees_near_the_entropy_and_baseline_is_exact(spark, monkeypatch
 
 def test_context_tree_probabilities_add_up(spark):
     texts = [b"abra cadabra abracadabra", b"bar bar abba"]
-    grams, _ = context_trees.read_grams(texts)
-    levels = []
-    for depth in range(context_trees.DEPTH + 1):
-        levels.append(np.unique(grams & context_trees._mask(depth), return_counts=True))
-    trees = context_trees.build_trees(levels)
+    keys, counts = np.unique(context_trees.read_grams(texts)[0], return_counts=True)
+    runs = spark.createDataFrame([(int(k), int(n), False) for k, n in zip(keys, counts)], "key long, n long, asked boolean")
+    roots = context_trees.fit_roots(runs)
     for context in (b"abrac", b"zzzzz", b"\n\n\nab"):
-        before = np.uint64(int.from_bytes(context, "big") << 8)
-        assert (10.0 ** trees.log10(before | np.arange(256, dtype=np.uint64))).sum() == pytest.approx(1, abs=1e-4)
+        before = int.from_bytes(context, "big") << 8
+        asked = spark.createDataFrame([(before | i, 0, True) for i in range(256)], runs.schema)
+        logs = [r.log for r in context_trees.run_probabilities(runs.union(asked), roots).collect()]
+        assert len(logs) == 256 and (10.0 ** np.array(logs)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_context_trees_keep_every_run(spark, monkeypatch):
+    """Scores are those of trees over all byte runs, however few of them the tasks hold."""
+    rnd = random.Random(8)
+    texts = [" ".join(words(rnd, rnd.randrange(40), 300)) for _ in range(60)] + [None, "", "żółw 😀"]
+    docs = table(spark, texts)
+    monkeypatch.setattr(context_trees, "MAX_GRAMS", 100)
+    monkeypatch.setattr(context_trees, "_WEIGH_AT", 50)
+    rows = context_trees.score_texts(docs, context_trees.fit_corpus(docs.where("doc_id % 3 > 0"))).collect()
+
+    coded = [b"\n" * 5 + b" ".join((t or "").encode().lower().split()) + b"\n" for t in texts]
+    counts = {}  # of both bits, by context and the bits of the byte before them
+    for i, text in enumerate(coded):
+        for at in range(5, len(text)) if i % 3 else ():
+            for depth, level in np.ndindex(6, 8):
+                node = text[at - depth:at], level, text[at] >> 8 - level
+                counts.setdefault(node, [0, 0])[text[at] >> 7 - level & 1] += 1
+    longer = {}
+    for context, *bits in counts:
+        if context:
+            longer.setdefault((context[1:], *bits), []).append((context, *bits))
+
+    def alone(node):
+        zeros, ones = counts[node]
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    @functools.cache
+    def weighted(node):
+        if len(node[0]) == 5:
+            return alone(node)
+        return np.logaddexp(alone(node), sum(map(weighted, longer[node]))) - math.log(2)
+
+    for row in rows:
+        text, score = coded[row.doc_id], 0
+        for at in range(5, len(text)):
+            for level in range(8):
+                one, settled, left = 0.5, 0, 1
+                for depth in range(6):
+                    node = text[at - depth:at], level, text[at] >> 8 - level
+                    if node not in counts:
+                        break
+                    estimate = (counts[node][1] + 0.5) / (sum(counts[node]) + 1)
+                    one = settled + left * estimate
+                    own = math.exp(alone(node) - math.log(2) - weighted(node))
+                    settled, left = settled + left * own * estimate, left * (1 - own)
+                score += math.log10(one if text[at] >> 7 - level & 1 else 1 - one)
+        assert row.score == pytest.approx(score, rel=1e-5)
 
 
 def test_toxicity_knows_stems_in_new_words(spark):

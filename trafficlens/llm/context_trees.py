@@ -6,10 +6,12 @@ the bytes before it, from none to ``DEPTH``. A context estimates the next bit fr
 (Krichevsky-Trofimov) and the weighting mixes the estimates of all depths by how well each
 of them, or the contexts below it, codes the training texts.
 
-All counts are taken over all training texts with Spark. What tasks need for scoring is
-bounded: the ``MAX_GRAMS`` most frequent byte runs and the ``MAX_WORDS`` most frequent words.
-A context that is not among them takes the estimate of the next shorter one; rarer words
-are looked up by a join, so the baseline is exact.
+All counts are taken over all training texts with Spark, and every byte run keeps its own. The
+trees are weighted where the runs are: a task holds all runs that share the ``SHARED`` bytes
+before the coded one. Only the decisions of shorter contexts, whose number has a fixed bound,
+are weighted in one place. Tasks that score hold the probabilities of the ``MAX_GRAMS`` most
+frequent runs and the counts of the ``MAX_WORDS`` most frequent words. All others are looked up
+by a join, so both limits change the speed and not the scores.
 """
 
 from __future__ import annotations
@@ -25,11 +27,14 @@ from pyspark.sql import functions as F
 from trafficlens.llm.words import as_long, bounded_batches, hash_words, map_texts, row_slices
 from trafficlens.session import stage
 
-DEPTH = 5
+#: Longest context, and the shortest that is weighted in tasks, in bytes.
+DEPTH, SHARED = 5, 3
 MAX_GRAMS, MAX_WORDS = 1 << 21, 1 << 20
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(1)
 _MERGE_AT = 1 << 21
+#: Runs that are weighted at once, if the contexts they share are not larger.
+_WEIGH_AT = 1 << 17
 
 
 def read_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -143,105 +148,160 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return value
 
 
-@dataclass
-class ContextTrees:
-    """Per depth the decisions seen there and the weighted probability that their bit is 1."""
-
-    nodes: list[np.ndarray]
-    ones: list[np.ndarray]
-    grams: Lookup  # log10 probability of the byte that ends a known run
-
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """log10 probability of each byte given those before it."""
-        found = self.grams(grams)
-        unknown = np.flatnonzero(np.isnan(found))
-        if len(unknown):
-            keys, place = np.unique(grams[unknown], return_inverse=True)
-            total = np.zeros(len(keys))
-            for level in range(8):
-                one = np.full(len(keys), 0.5)
-                for depth, (nodes, ones) in enumerate(zip(self.nodes, self.ones)):  # the deepest known context decides
-                    if len(nodes):
-                        node, _ = _decision(keys & _mask(depth), level)
-                        at = np.minimum(np.searchsorted(nodes, node), len(nodes) - 1)
-                        one = np.where(nodes[at] == node, ones[at], one)
-                bit = (keys >> np.uint64(7 - level)) & np.uint64(1)
-                total += np.log10(np.where(bit == 1, one, 1 - one))
-            found[unknown] = total[place]
-        return found
-
-
 def _mask(depth: int) -> np.uint64:
     return np.uint64((1 << 8 * (depth + 1)) - 1)
 
 
-def _decision(grams: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """The decision for bit ``level`` of the last byte in its context, and the bit."""
-    byte = grams & np.uint64(255)
-    prefix = np.uint64(1 << level) | (byte >> np.uint64(8 - level))
-    return (grams & ~np.uint64(255)) | prefix, (byte >> np.uint64(7 - level)) & np.uint64(1)
+def _decisions(grams: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The decisions on all bits of the last bytes of ``grams``, each in its whole context.
+
+    Returns the distinct decisions, how often their bit was 0 and 1, and for every bit of
+    every run (eight rows) the place of its decision and the bit.
+    """
+    byte, level = grams & np.uint64(255), np.arange(8, dtype=np.uint64)[:, None]
+    prefix = (byte | np.uint64(256)) >> (np.uint64(8) - level)
+    bits = (byte >> (np.uint64(7) - level)) & np.uint64(1)
+    nodes, place = np.unique(((grams & ~np.uint64(255)) | prefix).ravel(), return_inverse=True)
+    counts = np.bincount(2 * place + bits.ravel().astype(np.int64), np.tile(often, 8), 2 * len(nodes))
+    return nodes, counts.reshape(-1, 2), place.reshape(8, -1), bits
 
 
-def _weigh(levels: list[tuple[np.ndarray, np.ndarray]], level: int) -> tuple[list, list, np.ndarray]:
-    """Weight the trees of the decisions on one bit.
+@dataclass
+class Level:
+    """Decisions in contexts of one length."""
 
-    Returns the decisions of each depth, their weighted probabilities of a 1, and the
-    log10 probability of this bit in each of the longest runs.
+    nodes: np.ndarray
+    counts: np.ndarray
+    own: np.ndarray  # how much the context counts itself, against the longer ones
+    parents: np.ndarray  # places of the same decisions in the context without its oldest byte
+
+
+def _rise(nodes: np.ndarray, counts: np.ndarray, below: np.ndarray | None, deepest: int,
+          shortest: int) -> tuple[list[Level], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Weight decisions from the longest contexts to the shortest.
+
+    ``below`` is how well the longer contexts code what the ``deepest`` ones have seen (a
+    natural logarithm), None if there are none. Returns the levels, shortest first, and the
+    decisions above them with their counts and what is below.
     """
-    nodes, counts, place, bits = [], [], None, None
-    for grams, often in levels:
-        decisions, bits = _decision(grams, level)
-        keys, place = np.unique(decisions, return_inverse=True)
-        nodes.append(keys)
-        counts.append(np.bincount(2 * place + bits.astype(np.int64), often, 2 * len(keys)).reshape(-1, 2))
-    estimates = [(c[:, 1] + 0.5) / (c.sum(axis=1) + 1) for c in counts]
-    alone = [_log_gamma(c[:, 0] + 0.5) + _log_gamma(c[:, 1] + 0.5) - _log_gamma(c.sum(axis=1) + 1) - np.log(np.pi)
-             for c in counts]
-    # The context without its oldest byte is the parent; how much it counts itself comes from the leaves up.
-    parents = [np.searchsorted(nodes[d - 1], nodes[d] & _mask(d - 1)) for d in range(1, len(nodes))]
-    own, weighted = [np.ones(len(k)) for k in nodes], alone[-1]
-    for d in range(len(nodes) - 2, -1, -1):
-        size = len(nodes[d])
-        below = np.bincount(parents[d], weighted, size)
-        rest = counts[d] - np.stack([np.bincount(parents[d], counts[d + 1][:, b], size) for b in (0, 1)], axis=1)
-        below += rest[:, 1] * np.log(estimates[d]) + rest[:, 0] * np.log(1 - estimates[d])
-        weighted = np.logaddexp(alone[d], below) - np.log(2)
-        own[d] = np.exp(alone[d] - np.log(2) - weighted)
-    # From the root down: what the shorter contexts have settled, and the weight left for longer ones.
-    settled, left, ones = np.zeros(len(nodes[0])), np.ones(len(nodes[0])), []
-    for d in range(len(nodes)):
-        if d:
-            settled, left = settled[parents[d - 1]], left[parents[d - 1]]
-        ones.append(settled + left * estimates[d])
-        settled, left = settled + left * own[d] * estimates[d], left * (1 - own[d])
-    one = ones[-1][place]
-    return nodes, [o.astype(np.float32) for o in ones], np.log10(np.where(bits == 1, one, 1 - one))
-
-
-def build_trees(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTrees:
-    """Weight all trees; ``levels`` holds the byte runs of each depth and their counts.
-
-    The eight bits of a byte have trees of their own, built one after the other to save memory.
+    levels = []
+    for depth in range(deepest, shortest - 1, -1):
+        alone = (_log_gamma(counts[:, 0] + 0.5) + _log_gamma(counts[:, 1] + 0.5)
+                 - _log_gamma(counts.sum(axis=1) + 1) - np.log(np.pi))
+        weighted = alone if below is None else np.logaddexp(alone, below) - np.log(2)
+        own = np.ones(len(nodes)) if below is None else np.exp(alone - np.log(2) - weighted)
+        above, parents = np.unique(nodes & _mask(depth - 1), return_inverse=True)
+        levels.insert(0, Level(nodes, counts, own, parents))
+        nodes, below = above, np.bincount(parents, weighted, len(above))
+        counts = np.stack([np.bincount(parents, counts[:, bit], len(above)) for bit in (0, 1)], axis=1)
+    return levels, (nodes, counts, below)
+
+
+def _descend(levels: list[Level], settled: np.ndarray, left: np.ndarray, ones: np.ndarray) -> Iterator[tuple]:
+    """For each level what its contexts have settled, the weight left for longer ones and the
+    probability of a 1. The arguments are those of the decisions above the first level.
+
+    A decision that was never seen takes the probability of the next shorter context.
     """
-    grams, often = levels[-1]
-    logs, nodes, ones = np.zeros(len(grams)), [[] for _ in levels], [[] for _ in levels]
-    for level in range(8):
-        keys, values, bit = _weigh(levels, level)
-        logs += bit
-        for d in range(len(levels)):
-            nodes[d].append(keys[d])
-            ones[d].append(values[d])
-    for d in range(len(levels)):
-        keys = np.concatenate(nodes[d])
-        order = np.argsort(keys)
-        nodes[d], ones[d] = keys[order], np.concatenate(ones[d])[order]
-    order = np.argsort(often, kind="stable")
-    return ContextTrees(nodes, ones, Lookup(grams[order], logs[order]))
+    for level in levels:
+        settled, left, ones = settled[level.parents], left[level.parents], ones[level.parents]
+        total = level.counts.sum(axis=1)
+        estimate = (level.counts[:, 1] + 0.5) / (total + 1)
+        ones = np.where(total > 0, settled + left * estimate, ones)
+        settled, left = settled + left * level.own * estimate, left * (1 - level.own)
+        yield settled, left, ones
+
+
+class Roots:
+    """The weighted decisions of all contexts shorter than ``SHARED``."""
+
+    def __init__(self, nodes: np.ndarray, counts: np.ndarray, below: np.ndarray):
+        levels, _ = _rise(nodes, counts, below, SHARED - 1, 0)
+        self.levels = [(level.nodes, *found) for level, found in
+                       zip(levels, _descend(levels, np.zeros(1), np.ones(1), np.full(1, 0.5)))]
+
+    def __call__(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What is settled, left and the probability of a 1 for decisions of the longest contexts here."""
+        result = np.zeros(len(nodes)), np.ones(len(nodes)), np.full(len(nodes), 0.5)
+        for depth, (known, *values) in enumerate(self.levels):  # the longest known context decides
+            if len(known):
+                own = nodes & _mask(depth)
+                at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+                hit = known[at] == own
+                for old, new in zip(result, values):
+                    old[hit] = new[at[hit]]
+        return result
+
+
+def _by_context(runs: DataFrame) -> DataFrame:
+    """Runs with the same ``SHARED`` bytes before the last stand together in one task."""
+    context = F.shiftright("key", 8).bitwiseAND(F.lit(int(_mask(SHARED - 1))))
+    return runs.withColumn("context", context).repartition("context").sortWithinPartitions("context")
+
+
+def _whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join batches sorted by context, and cut them only between contexts."""
+    held, size, enough = [], 0, _WEIGH_AT
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= enough:
+            rows = pa.Table.from_batches(held)
+            context = rows.column("context").to_numpy()
+            end = int(np.searchsorted(context, context[-1]))  # the last one may go on
+            if end:
+                yield rows.slice(0, end)
+            held, size = rows.slice(end).to_batches(), size - end
+            enough = max(_WEIGH_AT, 2 * size)
+    if size:
+        yield pa.Table.from_batches(held)
+
+
+def fit_roots(runs: DataFrame) -> Roots:
+    """Weight the contexts of all ``runs`` (key, n) from the longest to the shortest."""
+    def rise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_contexts(batches):
+            nodes, counts, _, _ = _decisions(rows.column("key").to_numpy().view(np.uint64), rows.column("n").to_numpy())
+            _, (nodes, counts, below) = _rise(nodes, counts, None, DEPTH, SHARED)
+            yield pa.RecordBatch.from_arrays([as_long(nodes), *map(pa.array, (counts[:, 0], counts[:, 1], below))],
+                                             ["node", "zeros", "ones", "below"])
+
+    found = (_by_context(runs.select("key", "n")).mapInArrow(rise, "node long, zeros double, ones double, below double")
+             .groupBy("node").agg(F.sum("zeros"), F.sum("ones"), F.sum("below")).toArrow())
+    nodes, zeros, ones, below = (c.to_numpy() for c in found.columns)
+    order = np.argsort(nodes)
+    return Roots(nodes[order].view(np.uint64), np.stack([zeros, ones], axis=1)[order], below[order])
+
+
+def run_probabilities(runs: DataFrame, roots: Roots) -> DataFrame:
+    """key, log (log10 probability of the last byte given those before it) and n, where ``asked``.
+
+    ``runs`` (key, n, asked) holds all runs of the training texts; others may be asked for
+    with n = 0.
+    """
+    shared = runs.sparkSession.sparkContext.broadcast(roots)
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_contexts(batches):
+            asked = rows.column("asked").to_numpy()
+            if not asked.any():
+                continue
+            keys, often = (rows.column(c).to_numpy() for c in ("key", "n"))
+            nodes, counts, place, bits = _decisions(keys.view(np.uint64), often)
+            levels, (above, _, _) = _rise(nodes, counts, None, DEPTH, SHARED)
+            *_, (_, _, ones) = _descend(levels, *shared.value(above))
+            one = ones[place[:, asked]]
+            logs = np.log10(np.where(bits[:, asked] == 1, one, 1 - one)).sum(axis=0)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (keys[asked], logs, often[asked]))], ["key", "log", "n"])
+
+    return _by_context(runs.select("key", "n", "asked")).mapInArrow(descend, "key long, log double, n long")
 
 
 @dataclass
 class CorpusModel:
-    trees: ContextTrees
+    roots: Roots
+    runs: DataFrame  # key, n of all byte runs
+    frequent: Lookup  # log10 probability of the byte that ends one of the most frequent runs
     words: Lookup  # log10(count + 1) of the most frequent words
     rare_words: DataFrame  # word, n of all others
     tokens: int
@@ -259,19 +319,19 @@ def fit_corpus(texts: DataFrame) -> CorpusModel:
     counts = stage(count_corpus(texts), texts.sparkSession, "corpus-counts")
     grams, words = (counts.where(F.col("kind") == kind).select("key", "n") for kind in ("gram", "word"))
 
-    def fetch(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    def fetch(rows: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and values, the most frequent last."""
         found = rows.toArrow()
-        return found.column("key").to_numpy().view(np.uint64), found.column("n").to_numpy()
+        order = np.argsort(found.column("n").to_numpy(), kind="stable")
+        return found.column("key").to_numpy().view(np.uint64)[order], found.column(value).to_numpy()[order]
 
-    fewest = _fewest(grams, MAX_GRAMS)
-    levels = [fetch(grams.groupBy(F.col("key").bitwiseAND(F.lit(int(_mask(d)))).alias("key"))
-                    .agg(F.sum("n").alias("n")).where(F.col("n") >= fewest)) for d in range(DEPTH)]
-    levels.append(fetch(grams.where(F.col("n") >= fewest)))
+    roots = fit_roots(grams)
+    frequent = grams.withColumn("asked", F.col("n") >= _fewest(grams, MAX_GRAMS))
+    frequent = Lookup(*fetch(run_probabilities(frequent, roots), "log"))
     fewest = _fewest(words, MAX_WORDS)
-    keys, often = fetch(words.where(F.col("n") >= fewest))
-    order = np.argsort(often, kind="stable")
+    keys, often = fetch(words.where(F.col("n") >= fewest), "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    return CorpusModel(build_trees(levels), Lookup(keys[order], np.log10(often[order] + 1.0)),
+    return CorpusModel(roots, grams, frequent, Lookup(keys, np.log10(often + 1.0)),
                        words.where(F.col("n") < fewest), total, distinct)
 
 
@@ -284,36 +344,44 @@ def score_texts(docs: DataFrame, model: CorpusModel) -> DataFrame:
     dropped, all other columns are kept.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((model.trees, model.words))
+    shared = spark.sparkContext.broadcast((model.frequent, model.words))
 
     def score(texts: list[bytes]) -> list[pa.Array]:
-        trees, words = shared.value
+        frequent, words = shared.value
         texts = normalise(texts)
         grams, begins = read_grams(texts)
         hashes, offsets = hash_words(texts)
         end = float(words(np.array([END]))[0])
         logs = words(hashes)
         rare = np.isnan(logs)
+        coded = frequent(grams)
+        other = np.isnan(coded)
         sums = lambda values, at: np.diff(np.concatenate(([0], np.cumsum(values, dtype=float)))[at])
-        at = np.concatenate(([0], np.cumsum(rare)))[offsets]
+        lists = lambda keys, chosen, at: pa.ListArray.from_arrays(
+            pa.array(np.concatenate(([0], np.cumsum(chosen)))[at], pa.int32()), as_long(keys[chosen]))
         return [pa.array(np.diff(offsets) + 1),
                 pa.array(sums(~rare, offsets).astype(np.int64) + (not np.isnan(end))),
                 pa.array(sums(np.where(rare, 0, logs), offsets) + (0.0 if np.isnan(end) else end)),
-                pa.array(sums(trees.log10(grams), begins)),
-                pa.ListArray.from_arrays(pa.array(at, pa.int32()), as_long(hashes[rare]))]
+                pa.array(sums(np.where(other, 0, coded), begins)),
+                lists(hashes, rare, offsets), lists(grams, other, begins)]
 
-    names = "n_tokens long, n_known long, base_score double, score double, rare array<long>"
+    names = "n_tokens long, n_known long, base_score double, score double, rare array<long>, runs array<long>"
     scored = stage(map_texts(docs, names, score, keep_text=False).withColumn("_row", F.monotonically_increasing_id()),
                    spark, "scored-texts")
-    rare = (scored.select(F.col("_row").alias("_of"), F.explode("rare").alias("word"))
-            .groupBy("_of", "word").agg(F.count("*").alias("times"))
+    each_of = lambda column, name: (scored.select(F.col("_row").alias("_of"), F.explode(column).alias(name))
+                                    .groupBy("_of", name).agg(F.count("*").alias("times")))
+    rare = (each_of("rare", "word")
             .join(model.rare_words, F.col("word") == F.col("key"))
             .groupBy("_of").agg(F.sum("times").alias("known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("logs")))
+    asked = scored.select(F.explode("runs").alias("key")).distinct().select("key", F.lit(0).cast("long").alias("n"))
+    runs = model.runs.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)))
+    runs = (each_of("runs", "run").join(run_probabilities(runs, model.roots), F.col("run") == F.col("key"))
+            .groupBy(F.col("_of").alias("_in")).agg(F.sum(F.col("times") * F.col("log")).alias("coded")))
     kept = [F.col(f"`{c}`") for c in scored.columns if c not in
-            ("_row", "rare", "n_known", "base_score", "score", "n_tokens")]
+            ("_row", "rare", "runs", "n_known", "base_score", "score", "n_tokens")]
     each = float(np.log10(model.tokens + model.distinct + 1))
-    return (scored.join(rare, F.col("_row") == F.col("_of"), "left")
+    return (scored.join(rare, F.col("_row") == F.col("_of"), "left").join(runs, F.col("_row") == F.col("_in"), "left")
             .select(*kept, "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
                     F.lit(model.tokens).cast("long").alias("train_tokens"),
                     (F.col("base_score") + F.coalesce("logs", F.lit(0.0)) - F.col("n_tokens") * each).alias("base_score"),
-                    "score"))
+                    (F.col("score") + F.coalesce("coded", F.lit(0.0))).alias("score")))
