@@ -63,6 +63,16 @@ def test_nearest_neighbours_recall_and_ties(spark):
     assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == 100] == [101, 102, 103, 104, 105]
 
 
+def test_nearest_neighbours_in_the_own_leaf_are_all_kept(spark):
+    points = np.random.default_rng(3).normal(size=(400, 24)).astype(np.float32)
+    table = vectors(spark, [(i, p.tolist(), "x", 1) for i, p in enumerate(points)])
+    unit = points / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
+    scores = unit @ unit.T
+    np.fill_diagonal(scores, -2)
+    expected = {(q, v) for q, row in enumerate(scores) for v in np.argsort(-row)[:5].tolist()}
+    assert {(r.query_id, r.vec_id) for r in nearest.nearest_neighbours(table, table, k=5).collect()} == expected
+
+
 def test_nearest_neighbours_of_small_tables(spark):
     table = vectors(spark, [(0, [1.0, 0.0], "x", 1), (1, [1.0, 1.0], "x", 1), (2, [0.0, 2.0], "x", 1)])
     got = nearest.nearest_neighbours(table, table.where("vec_id = 0")).orderBy("rank").collect()

@@ -8,9 +8,9 @@ distance times a chi-square quantile can be left out, each with a small known pr
 being a neighbour after all.
 
 The kd-tree over the projections is fitted on a bounded sample; every vector is put into one
-of its leaves. A query first searches its own leaf, which bounds its k-th distance, and then all
-leaves that this bound and the quantile leave open, nearest first in each task. Vectors travel in
-blocks, so comparing is matrix multiplication.
+of its leaves. A query first searches its own leaf in full, which bounds its k-th distance, and then
+all other leaves that this bound and the quantile leave open. Vectors travel in blocks, so comparing
+is matrix multiplication.
 """
 
 from __future__ import annotations
@@ -195,9 +195,10 @@ def _search(vectors: DataFrame, queries: DataFrame, length: int, k: int, kept: f
                 .mapInArrow(compare, "query_id long, vec_id long, score double"))
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    asked = queries.mapInArrow(place, "vec_id long, embedding array<double>, leaf int")
-    nearby = (search(asked.withColumn("reach", F.lit(float("inf")))).withColumn("rank", F.row_number().over(best))
-              .where(F.col("rank") == k).select(F.col("query_id"), F.col("score").alias("bound")))
+    asked = stage(queries.mapInArrow(place, "vec_id long, embedding array<double>, leaf int"), spark, "placed-queries")
+    nearby = stage(search(asked.withColumn("reach", F.lit(float("inf")))).withColumn("rank", F.row_number().over(best))
+                   .where(F.col("rank") <= k), spark, "own-leaf")
+    bounds = nearby.where(F.col("rank") == k).select("query_id", F.col("score").alias("bound"))
 
     # Boxes of the leaves: at most SAMPLE / SAMPLE_PER_LEAF of them.
     boxes = {}
@@ -214,14 +215,16 @@ def _search(vectors: DataFrame, queries: DataFrame, length: int, k: int, kept: f
             bound = batch.column("bound").to_numpy(zero_copy_only=False)
             reach = np.where(np.isnan(bound), np.inf, quantile * np.maximum(2 - 2 * bound, 0) + 1e-9)
             apart = np.stack([(np.maximum(np.maximum(low - p, p - high), 0) ** 2).sum(axis=1) for p in projected])
-            query, leaf = np.nonzero(apart <= reach[:, None])
+            own = batch.column("leaf").to_numpy()
+            query, leaf = np.nonzero((apart <= reach[:, None]) & (numbers != own[:, None]))
             rows = batch.select(["vec_id", "embedding"]).take(pa.array(query))
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(numbers[leaf]), pa.array(reach[query])],
                                              ["vec_id", "embedding", "leaf", "reach"])
 
-    again = (queries.join(nearby, F.col("vec_id") == F.col("query_id"), "left").select("vec_id", "embedding", "bound")
+    again = (asked.join(bounds, F.col("vec_id") == F.col("query_id"), "left").select("vec_id", "embedding", "leaf", "bound")
              .mapInArrow(spread, "vec_id long, embedding array<double>, leaf int, reach double"))
-    return (search(again).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return (nearby.drop("rank").unionByName(search(again))
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
