@@ -81,6 +81,20 @@ def test_nearest_neighbours_of_small_tables(spark):
     assert nearest.nearest_neighbours(table.limit(1), table.limit(1)).count() == 0
 
 
+def test_one_row_of_near_duplicates_stays_whatever_its_id(spark):
+    import corpus_pipeline
+
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    rows = [(5, a), (5, a), (None, a), (6, a + " more"), (None, b), (None, b), (None, b + " more"),
+            (7, c), (7, d), (9, c), (10, None), (10, None), (11, None)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t or "")) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars int")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    got = sorted((r.doc_id or 0, (r.text or "")[:1]) for r in kept.collect())
+    assert got == [(0, "b"), (5, "a"), (7, "c"), (7, "d"), (10, ""), (11, "")]
+
+
 def test_pipeline_stages_keep_columns_and_decide(spark, sf0001):
     import corpus_pipeline
 
