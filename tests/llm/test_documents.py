@@ -286,6 +286,14 @@ def test_toxicity_knows_stems_in_new_words(spark):
     assert toxicity.score_toxicity(table(spark, []), model).count() == 0
 
 
+def test_toxicity_trains_on_different_texts(spark, monkeypatch):
+    rows = [(f"word{i} text", i % 2, "en") for i in range(200)] * 20
+    seen, train = [], toxicity.train_network
+    monkeypatch.setattr(toxicity, "train_network", lambda texts, toxic, **more: seen.extend(texts) or train(texts, toxic, **more))
+    toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int, lang string"), sample_per_class=60)
+    assert len(seen) == len(set(seen)) > 60
+
+
 def test_language_sets(spark):
     rnd = random.Random(4)
     syllables = {"xx": ["ka", "to", "mi"], "yy": ["sch", "ung", "erb"], "zz": ["ção", "lhe", "nho"]}

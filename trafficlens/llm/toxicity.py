@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.llm.words import hash_spans, join_texts, map_texts, text_offsets, word_bounds
+from trafficlens.session import stage
 
 BUCKETS = 1 << 16
 PREFIXES = (4, 5, 6)
@@ -176,7 +177,7 @@ def best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
 def fit_toxicity(labelled: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS, seed: int = 7) -> ToxicityModel:
     """Train on ``labelled`` (text, toxic 0 or 1, and optionally lang).
 
-    Uses at most ``sample_per_class`` texts of each class, in the order of their hashes. A
+    Uses at most ``sample_per_class`` different texts of each class, in the order of their hashes. A
     quarter of them is kept out of training and calibrates one threshold for each language
     that has at least 20 toxic and 20 other texts there. Rows with a null text or label are
     left out. Without texts of both classes every score is the bias's, below the threshold.
@@ -184,8 +185,13 @@ def fit_toxicity(labelled: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS,
     lang = F.col("lang") if "lang" in labelled.columns else F.lit(None).cast("string")
     usable = (labelled.where("text IS NOT NULL AND toxic IN (0, 1)")
               .select("text", F.col("toxic").cast("int"), lang.alias("lang"), F.xxhash64("text").alias("order")))
-    rows = [r for label in (0, 1)
-            for r in usable.where(F.col("toxic") == label).orderBy("order", "text").limit(sample_per_class).collect()]
+    # Copies count once. Hashes tell how far the sample goes, so that only its texts are compared.
+    hashes = stage(usable.select("toxic", "order", "lang").distinct(), labelled.sparkSession, "labelled-hashes")
+    last = [hashes.where(F.col("toxic") == label).orderBy("order").limit(sample_per_class).agg(F.max("order")).first()[0]
+            for label in (0, 1)]
+    found = usable.where(F.col("order") <= F.when(F.col("toxic") == 0, F.lit(last[0])).otherwise(F.lit(last[1])))
+    found = sorted(found.distinct().collect(), key=lambda r: (r.order, r.text, r.lang or ""))
+    rows = [r for label in (0, 1) for r in [r for r in found if r.toxic == label][:sample_per_class]]
     texts = [r.text.encode() for r in rows]
     toxic = np.array([r.toxic for r in rows], np.float32)
     held = np.array([r.order % 4 == 0 for r in rows], bool)
