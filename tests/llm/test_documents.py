@@ -94,6 +94,15 @@ def test_repeated_spans_of_odd_tables(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [(0, 0), (7, 0), (7, 0), (9, 60)]
 
 
+def test_repeated_rows_lose_only_what_an_earlier_document_has(spark):
+    rnd = random.Random(6)
+    shared = [words(rnd, 55) for _ in range(5)]
+    rows = [(10 * i + n, " ".join(s + words(rnd, 60))) for i, s in enumerate(shared) for n in (1, 2)]
+    rows += [r for r in rows if r[0] % 10 == 2]
+    found = repeated_spans.remove_repeated_spans(table(spark, [t for _, t in rows], ids=[i for i, _ in rows])).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in found) == sorted((i, 55 if i % 10 == 2 else 0) for i, _ in rows)
+
+
 def test_token_ids_do_not_depend_on_the_word_cache(monkeypatch):
     from tokenizers import Tokenizer
 

@@ -121,7 +121,8 @@ def first_documents(texts: DataFrame, branching: DataFrame, window: int) -> Data
               .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")))
     return (edges.join(firsts, (F.col("anchor") == F.col("_anchor")) & (F.col("edge") == F.col("_edge")))
             .groupBy("anchor", "piece")
-            .agg(F.transform(F.array_sort(F.collect_list(F.struct("number", "first_doc"))),
+            # a set, as a repeated row gives its edges more than once
+            .agg(F.transform(F.array_sort(F.collect_set(F.struct("number", "first_doc"))),
                              lambda x: x.first_doc).alias("firsts")))
 
 
