@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm import context_trees, decontamination, language, main_text, mixing, near_duplicates as duplicates
-from trafficlens.llm import nearest, repeated_spans, token_files, toxicity
+from trafficlens.llm import nearest, quality, repeated_spans, token_files, toxicity, vector_codes
+from trafficlens.session import stage
 
 WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
 
@@ -90,3 +92,22 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix all documents to the sources' target weights: words taken of every document."""
     _, documents = mixing.mix_sources(table(spark, tables_dir, "documents"))
     return documents.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; one fold of three is held out of training."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = quality.fit_quality(docs, table(spark, tables_dir, "labels").where(fold(3) != 1))
+    return (quality.score_quality(docs, model)
+            .select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def vector_code_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of all vectors in hexadecimal, with the errors summed by label and a digest of the codebooks."""
+    coded, codebooks = vector_codes.encode_vectors(table(spark, tables_dir, "embeddings"))
+    coded = stage(coded, spark, "vector-codes")
+    errors = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return (coded.join(errors, F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error",
+                    F.lit(digest).alias("codebooks_sha256")))
