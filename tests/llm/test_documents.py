@@ -287,8 +287,9 @@ def test_toxicity_knows_stems_in_new_words(spark):
             own[rnd.randrange(60)] = rnd.choice(["grobnar", "zulpik"]) + rnd.choice(["", "en", "isch", "er", "ous"])
         texts.append(" ".join(own))
         labels.append(int(toxic))
-    rows = spark.createDataFrame([(t, y, "en") for t, y in zip(texts, labels)], "text string, toxic int, lang string")
-    model = toxicity.fit_toxicity(rows.where("text IS NOT NULL"))
+    docs = table(spark, texts + [None])
+    labelled = spark.createDataFrame([*enumerate(labels), (600, 1), (None, 1), (7, None)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labelled)
     tests = ["w1 w2 Grobnarette! w3", "w1 w2 w3 w4", None, "", "w5 " * 30_000 + "zulpiks"]
     scores = [r.score for r in toxicity.score_toxicity(table(spark, tests), model).orderBy("doc_id").collect()]
     assert min(scores[0], scores[4]) > 0.7 > max(scores[1:4])
@@ -296,13 +297,20 @@ def test_toxicity_knows_stems_in_new_words(spark):
 
 
 def test_toxicity_trains_on_different_texts(spark, monkeypatch):
-    rows = [(f"word{i} text", i % 2, "en") for i in range(200)] * 20
+    docs = table(spark, [f"word{i} text" for i in range(200)] * 20)
     seen, train = [], toxicity.train_network
     monkeypatch.setattr(toxicity, "train_network", lambda texts, toxic, **more: seen.extend(texts) or train(texts, toxic, **more))
-    toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int, lang string"), sample_per_class=60)
+    toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS toxic"), sample_per_class=60)
     assert len(seen) == len(set(seen)) > 60
 
 
+@pytest.mark.parametrize("labels", [[], [0, 0, 0], [1, 1]])
+def test_toxicity_without_both_classes_rejects_nothing(spark, labels):
+    docs = table(spark, ["some text", "more text", "", None])
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame([*enumerate(labels)], "doc_id long, toxic int"))
+    assert {r.score for r in toxicity.score_toxicity(docs, model).collect()} == {0.5}
+
+
 def test_language_sets(spark):
     rnd = random.Random(4)
     syllables = {"xx": ["ka", "to", "mi"], "yy": ["sch", "ung", "erb"], "zz": ["ção", "lhe", "nho"]}

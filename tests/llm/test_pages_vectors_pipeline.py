@@ -95,6 +95,37 @@ def test_one_row_of_near_duplicates_stays_whatever_its_id(spark):
     assert got == [(0, "b"), (5, "a"), (7, "c"), (7, "d"), (10, ""), (11, "")]
 
 
+def corpus(spark, folder, rows, labels=(), items=()):
+    """Documents with a column of their own named like a score, and a folder with the other tables."""
+    spark.createDataFrame(list(labels), "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(list(items), "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return spark.createDataFrame([(*row, "en", "own") for row in rows], "doc_id long, text string, source string, lang string, score string")
+
+
+def test_toxicity_stage_keeps_odd_rows(spark, tmp_path):
+    """The insult is invented for the test."""
+    import corpus_pipeline
+
+    clean, toxic = ([f"w{i} x{i} y{i} {end}" for i in range(200)] for end in ("fine", "zulpik"))
+    rows = [(i, t, "a") for i, t in enumerate(clean + toxic)] + [(None, "w1 x2 y3 fine", "a"), (None, "w1 x2 zulpik", None), (9, None, None)]
+    docs = corpus(spark, tmp_path, rows, [(i, i // 200) for i in range(400)])
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    found = kept.collect()
+    assert {r.score for r in found} == {"own"}
+    assert sorted(r.text or "" for r in found) == sorted(["", "w1 x2 y3 fine", *clean])
+
+
+def test_leak_stage_judges_rows_not_ids(spark, tmp_path):
+    import corpus_pipeline
+
+    item = " ".join(f"item{i}" for i in range(40))
+    rows = [(1, f"before {item} after", "a"), (1, "a clean text", "a"), (None, item, "a"), (None, None, "a"), (2, "", None)]
+    docs = corpus(spark, tmp_path, rows, items=[(1, item), (1, item), (2, None)])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.fillna("", ["text"]).collect()) == [(0, ""), (1, "a clean text"), (2, "")]
+
+
 def test_pipeline_stages_keep_columns_and_decide(spark, sf0001):
     import corpus_pipeline
 

@@ -68,8 +68,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; one fold of three is held out of training."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    labelled = docs.where(fold(3) != 1).join(table(spark, tables_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    model = toxicity.fit_toxicity(labelled)
+    model = toxicity.fit_toxicity(docs, table(spark, tables_dir, "labels").where(fold(3) != 1))
     return (toxicity.score_toxicity(docs.select("doc_id", "text"), model)
             .select("doc_id", (fold(3) == 1).alias("held_out"), "score",
                     (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted")))

@@ -74,11 +74,33 @@ class WordTokenizer:
 
     #: The pieces into which the word tokenizer cuts a word; each ends in a closing id.
     PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+    MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 
     def _learn(self, words: list[bytes]) -> None:
+        """Encode new words. Most are letters with marks behind them, whose parts are known or learned apart."""
+        parts, rest, new = [], [], {}
+        for word in words:
+            low = word.lower()
+            letters = low.rstrip(self.MARKS)
+            if letters and not letters.decode("utf-8", "replace").isalpha():
+                rest.append(word)
+                continue
+            marks = low[len(letters):]
+            parts.append((word, letters, marks))
+            new.update((part, 1) for part in (letters, marks) if part and part not in self.known)
+        for run in itertools.batched(new, 2000):
+            self._encode(list(run), np.ones(len(run), int))
+        known = self.known
+        known.update([(word, known.get(letters, b"") + known.get(marks, b"")) for word, letters, marks in parts])
+        for run in itertools.batched(rest, 2000):
+            self._encode(list(run))
+
+    def _encode(self, words: list[bytes], pieces: np.ndarray | None = None) -> None:
+        """Encode words together and tell their ids apart by the number of ``pieces`` each has."""
         texts = [w.decode("utf-8", "replace") for w in words]
-        ids = np.array(self.tokenizer.encode(" ".join(texts), add_special_tokens=False).ids, self.dtype)
-        pieces = np.array([len(self.PIECES.findall(t.lower())) for t in texts])
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(texts)], add_special_tokens=False)[0].ids, self.dtype)
+        if pieces is None:
+            pieces = np.array([len(self.PIECES.findall(t.lower())) for t in texts])
         closing = np.flatnonzero(self.closes_word[ids]) + 1
         if len(closing) == pieces.sum() and pieces.all() and closing[-1:] == len(ids):
             ends = closing[np.cumsum(pieces) - 1]
@@ -86,9 +108,9 @@ class WordTokenizer:
             for word, end in zip(words, (ends * size).tolist()):
                 self.known[word] = raw[start:end]
                 start = end
-        elif len(words) > 1:  # special tokens or unusual white space among them: find the words that hold it
-            self._learn(words[:len(words) // 2])
-            self._learn(words[len(words) // 2:])
+        elif len(words) > 1:  # special tokens or unusual letters among them: find the words that hold them
+            self._encode(words[:len(words) // 2])
+            self._encode(words[len(words) // 2:])
         else:
             self.known[words[0]] = ids.tobytes()
 
@@ -101,9 +123,7 @@ class WordTokenizer:
             new = set(itertools.chain.from_iterable(split))
         again = new & self.older.keys()
         self.known.update((word, self.older[word]) for word in again)
-        new = sorted(new - again)
-        for i in range(0, len(new), 2000):
-            self._learn(new[i:i + 2000])
+        self._learn(sorted(new - again))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
@@ -125,11 +145,15 @@ def id_width(tokenizer_path: str) -> int:
 
 
 def train_dictionary(docs: DataFrame, tokenizer_path: str, width: int) -> bytes:
-    """A zstandard dictionary from the id arrays of a bounded sample of documents."""
-    sample = (docs.where("length(text) > 0")
-              .select(F.xxhash64("text").alias("order"), F.substring("text", 1, 4 * SAMPLE_IDS).alias("text"))
-              .orderBy("order", "text").limit(SAMPLE_DOCUMENTS).collect())
-    arrays = _tokenizer(tokenizer_path, width).encode([r.text.encode() for r in sample])
+    """A zstandard dictionary from the id arrays of a bounded sample of documents.
+
+    A document's hash decides whether it is in the sample, so that only about
+    ``SAMPLE_DOCUMENTS`` beginnings of texts leave their tasks, however many tasks there are.
+    """
+    share = SAMPLE_DOCUMENTS / max(docs.count(), 1)
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / float(1 << 40)
+    sample = docs.where(place < share).select(F.substring("text", 1, 4 * SAMPLE_IDS).alias("text")).distinct().collect()
+    arrays = _tokenizer(tokenizer_path, width).encode(sorted(r.text.encode() for r in sample if r.text))
     arrays = [a[:SAMPLE_IDS * width] for a in arrays if a]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes()

@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trafficlens.llm.labelled_texts import labelled_sample
 from trafficlens.llm.words import hash_spans, join_texts, map_texts, text_offsets, word_bounds
-from trafficlens.session import stage
 
 BUCKETS = 1 << 16
 PREFIXES = (4, 5, 6)
 DIMENSIONS, FILTERS, WIDTHS = 8, 8, (1, 2, 3)
 PADDING = max(WIDTHS) - 1
-#: Labelled texts of each class that the network is trained on, at most.
+#: Labelled texts of each class that the network is trained on, about.
 SAMPLE_PER_CLASS = 3000
 DEFAULT_THRESHOLD = 0.7
 
@@ -84,6 +84,12 @@ class Network:
         return _sigmoid(np.maximum(pooled, 0) @ self.output + self.bias)
 
 
+def blank_network() -> Network:
+    """A network that scores every text 0.5."""
+    return Network(np.zeros((BUCKETS + 1, DIMENSIONS), np.float32), [np.zeros((w, DIMENSIONS, FILTERS), np.float32) for w in WIDTHS],
+                   [np.zeros(FILTERS, np.float32) for _ in WIDTHS], np.zeros(FILTERS * len(WIDTHS), np.float32), 0.0)
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -174,26 +180,21 @@ def best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
     return float((scores[order[cut]] + below) / 2)
 
 
-def fit_toxicity(labelled: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS, seed: int = 7) -> ToxicityModel:
-    """Train on ``labelled`` (text, toxic 0 or 1, and optionally lang).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS, seed: int = 7) -> ToxicityModel:
+    """Train on documents (doc_id, text, and optionally lang) that ``labels`` (doc_id, toxic 0 or 1) covers.
 
-    Uses at most ``sample_per_class`` different texts of each class, in the order of their hashes. A
+    Uses about ``sample_per_class`` documents of each class; copies among them count once. A
     quarter of them is kept out of training and calibrates one threshold for each language
     that has at least 20 toxic and 20 other texts there. Rows with a null text or label are
-    left out. Without texts of both classes every score is the bias's, below the threshold.
+    left out. Without texts of both classes nothing can be told apart: every text scores 0.5,
+    which is below the threshold.
     """
-    lang = F.col("lang") if "lang" in labelled.columns else F.lit(None).cast("string")
-    usable = (labelled.where("text IS NOT NULL AND toxic IN (0, 1)")
-              .select("text", F.col("toxic").cast("int"), lang.alias("lang"), F.xxhash64("text").alias("order")))
-    # Copies count once. Hashes tell how far the sample goes, so that only its texts are compared.
-    hashes = stage(usable.select("toxic", "order", "lang").distinct(), labelled.sparkSession, "labelled-hashes")
-    last = [hashes.where(F.col("toxic") == label).orderBy("order").limit(sample_per_class).agg(F.max("order")).first()[0]
-            for label in (0, 1)]
-    found = usable.where(F.col("order") <= F.when(F.col("toxic") == 0, F.lit(last[0])).otherwise(F.lit(last[1])))
-    found = sorted(found.distinct().collect(), key=lambda r: (r.order, r.text, r.lang or ""))
-    rows = [r for label in (0, 1) for r in [r for r in found if r.toxic == label][:sample_per_class]]
-    texts = [r.text.encode() for r in rows]
+    sample = labelled_sample(docs, labels, "toxic", sample_per_class).select("text", "toxic", "lang").distinct()
+    rows = sorted(sample.withColumn("order", F.xxhash64("text")).collect(), key=lambda r: (r.toxic, r.order, r.text, r.lang or ""))
     toxic = np.array([r.toxic for r in rows], np.float32)
+    if len(set(toxic.tolist())) < 2:
+        return ToxicityModel(blank_network(), {None: DEFAULT_THRESHOLD})
+    texts = [r.text.encode() for r in rows]
     held = np.array([r.order % 4 == 0 for r in rows], bool)
     chosen = np.flatnonzero(~held) if len(set(toxic[~held])) == 2 else np.arange(len(rows))
     network = train_network([texts[i] for i in chosen], toxic[chosen], seed=seed)
@@ -202,9 +203,9 @@ def fit_toxicity(labelled: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS,
         scores = network.scores([t for t, h in zip(texts, held) if h])
         langs = np.array([r.lang or "" for r, h in zip(rows, held) if h])
         for name in sorted(set(langs) - {""}):
-            own, labels = scores[langs == name], toxic[held][langs == name]
-            if min(labels.sum(), (1 - labels).sum()) >= 20:
-                thresholds[name] = best_threshold(own, labels)
+            own, labels_there = scores[langs == name], toxic[held][langs == name]
+            if min(labels_there.sum(), (1 - labels_there).sum()) >= 20:
+                thresholds[name] = best_threshold(own, labels_there)
     return ToxicityModel(network, thresholds)
 
 
