@@ -296,11 +296,9 @@ def test_toxicity_knows_stems_in_new_words(spark):
     assert toxicity.score_toxicity(table(spark, []), model).count() == 0
 
 
-def test_toxicity_trains_on_different_texts(spark, monkeypatch):
+def test_toxicity_trains_on_different_texts(spark):
     docs = table(spark, [f"word{i} text" for i in range(200)] * 20)
-    seen, train = [], toxicity.train_network
-    monkeypatch.setattr(toxicity, "train_network", lambda texts, toxic, **more: seen.extend(texts) or train(texts, toxic, **more))
-    toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS toxic"), sample_per_class=60)
+    seen = [r.text for r in toxicity.training_texts(docs, docs.selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS toxic"), 60).collect()]
     assert len(seen) == len(set(seen)) > 60
 
 

@@ -152,9 +152,15 @@ def train_dictionary(docs: DataFrame, tokenizer_path: str, width: int) -> bytes:
     """
     share = SAMPLE_DOCUMENTS / max(docs.count(), 1)
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / float(1 << 40)
-    sample = docs.where(place < share).select(F.substring("text", 1, 4 * SAMPLE_IDS).alias("text")).distinct().collect()
-    arrays = _tokenizer(tokenizer_path, width).encode(sorted(r.text.encode() for r in sample if r.text))
-    arrays = [a[:SAMPLE_IDS * width] for a in arrays if a]
+    sample = docs.where(place < share).select(F.substring("text", 1, 4 * SAMPLE_IDS).alias("text")).distinct()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in row_slices(batch):
+                ids = _tokenizer(tokenizer_path, width).encode(texts)
+                yield pa.RecordBatch.from_arrays([pa.array([i[:SAMPLE_IDS * width] for i in ids], pa.binary())], ["ids"])
+
+    arrays = sorted(bytes(r.ids) for r in sample.mapInArrow(encode, "ids binary").collect() if r.ids)
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes()
     except zstandard.ZstdError:  # too few or too uniform arrays: their content serves as it is

@@ -9,6 +9,9 @@ sample of labelled texts; scoring runs on whole texts in Arrow batches.
 
 from __future__ import annotations
 
+import pickle
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -180,35 +183,52 @@ def best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
     return float((scores[order[cut]] + below) / 2)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS, seed: int = 7) -> ToxicityModel:
-    """Train on documents (doc_id, text, and optionally lang) that ``labels`` (doc_id, toxic 0 or 1) covers.
-
-    Uses about ``sample_per_class`` documents of each class; copies among them count once. A
-    quarter of them is kept out of training and calibrates one threshold for each language
-    that has at least 20 toxic and 20 other texts there. Rows with a null text or label are
-    left out. Without texts of both classes nothing can be told apart: every text scores 0.5,
-    which is below the threshold.
-    """
-    sample = labelled_sample(docs, labels, "toxic", sample_per_class).select("text", "toxic", "lang").distinct()
-    rows = sorted(sample.withColumn("order", F.xxhash64("text")).collect(), key=lambda r: (r.toxic, r.order, r.text, r.lang or ""))
-    toxic = np.array([r.toxic for r in rows], np.float32)
+def train_model(rows: list[tuple[str, int, str | None]], seed: int = 7) -> ToxicityModel:
+    """A model from different (text, toxic, lang), the same whatever their order."""
+    rows = sorted(rows, key=lambda r: (r[1], zlib.crc32(r[0].encode()), r[0], r[2] or ""))
+    texts = [text.encode() for text, _, _ in rows]
+    toxic = np.array([label for _, label, _ in rows], np.float32)
     if len(set(toxic.tolist())) < 2:
         return ToxicityModel(blank_network(), {None: DEFAULT_THRESHOLD})
-    texts = [r.text.encode() for r in rows]
-    held = np.array([r.order % 4 == 0 for r in rows], bool)
+    held = np.array([zlib.crc32(text) % 4 == 0 for text in texts], bool)
     chosen = np.flatnonzero(~held) if len(set(toxic[~held])) == 2 else np.arange(len(rows))
     network = train_network([texts[i] for i in chosen], toxic[chosen], seed=seed)
     thresholds: dict[str | None, float] = {None: DEFAULT_THRESHOLD}
     if held.any():
         scores = network.scores([t for t, h in zip(texts, held) if h])
-        langs = np.array([r.lang or "" for r, h in zip(rows, held) if h])
+        langs = np.array([lang or "" for (_, _, lang), h in zip(rows, held) if h])
         for name in sorted(set(langs) - {""}):
-            own, labels_there = scores[langs == name], toxic[held][langs == name]
-            if min(labels_there.sum(), (1 - labels_there).sum()) >= 20:
-                thresholds[name] = best_threshold(own, labels_there)
+            own, labels = scores[langs == name], toxic[held][langs == name]
+            if min(labels.sum(), (1 - labels).sum()) >= 20:
+                thresholds[name] = best_threshold(own, labels)
     return ToxicityModel(network, thresholds)
 
 
+def training_texts(docs: DataFrame, labels: DataFrame, sample_per_class: int) -> DataFrame:
+    """The different texts that a model is trained on, with toxic and lang."""
+    return labelled_sample(docs, labels, "toxic", sample_per_class).select("text", "toxic", "lang").distinct()
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS, seed: int = 7) -> ToxicityModel:
+    """Train on documents (doc_id, text, and optionally lang) that ``labels`` (doc_id, toxic 0 or 1) covers.
+
+    Uses about ``sample_per_class`` documents of each class; copies among them count once. A
+    quarter of them is kept out of training and calibrates one threshold for each language
+    that has at least 20 toxic and 20 other texts there. Rows with a null text or label are
+    left out. Without texts of both classes nothing can be told apart: every text scores 0.5,
+    which is below the threshold.
+
+    The sample is bounded, so one task trains the model and only the model comes back.
+    """
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [tuple(r.values()) for batch in batches for r in batch.to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(train_model(rows, seed))], pa.binary())], ["model"])
+
+    trained = training_texts(docs, labels, sample_per_class).coalesce(1).mapInArrow(train, "model binary").first()
+    return pickle.loads(trained.model) if trained else train_model([])
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` to every row, from its whole text alone; null counts as empty."""
     return map_texts(docs, "score double", lambda texts: [pa.array(model.network.scores(texts).astype(float))])
