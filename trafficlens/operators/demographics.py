@@ -62,14 +62,18 @@ def with_profiles(views: DataFrame, profiles: DataFrame) -> DataFrame:
     return join_current_profiles(views, current_profiles(profiles))
 
 
-def _visitor_totals(views: DataFrame, profiles: DataFrame, by: Sequence[str] = (),
+def _visitor_totals(views: DataFrame, profiles: DataFrame | None, by: Sequence[str] = (),
                     sums: Sequence[str] = ()) -> DataFrame:
     """Per (guid, *by): view count and sums/counts of ``sums``, with the
-    visitor's current profile attached."""
+    visitor's current profile attached. Without ``profiles`` the views carry
+    ``age`` and ``gender`` themselves, as the enriched log does."""
     aggs = [F.count(F.lit(1)).alias("_views")]
     for c in sums:
         aggs += [F.sum(c).alias(f"_sum_{c}"), F.count(c).alias(f"_cnt_{c}")]
-    per_visitor = views.filter(F.col("guid").isNotNull()).groupBy("guid", *by).agg(*aggs)
+    known = views.filter(F.col("guid").isNotNull())
+    if profiles is None:
+        return known.groupBy("guid", "age", "gender", *by).agg(*aggs)
+    per_visitor = known.groupBy("guid", *by).agg(*aggs)
     current = current_profiles(profiles).select("guid", "age", "gender")
     return per_visitor.join(current, "guid", "inner")
 
@@ -81,7 +85,7 @@ def _with_shares(df: DataFrame) -> DataFrame:
               .withColumn("users_percentage", F.col("users") / F.sum("users").over(everything) * 100))
 
 
-def audience_share(views: DataFrame, profiles: DataFrame, by: str = "age_range") -> DataFrame:
+def audience_share(views: DataFrame, profiles: DataFrame | None, by: str = "age_range") -> DataFrame:
     """Views and visitors per age band (``by='age_range'``) or stored gender
     (``by='gender'``), each with its percentage of the total. The user share
     divides by the sum of per-group visitors, so shares add up to 100."""
@@ -103,7 +107,7 @@ def band_dwell_averages(views_with_dwell: DataFrame, profiles: DataFrame) -> Dat
     return grouped
 
 
-def category_engagement(views_with_dwell: DataFrame, profiles: DataFrame) -> DataFrame:
+def category_engagement(views_with_dwell: DataFrame, profiles: DataFrame | None) -> DataFrame:
     """Per category of profiled views: views, visitors and summed dwell times."""
     totals = _visitor_totals(views_with_dwell, profiles, by=["category"], sums=DWELL_COLUMNS)
     return totals.groupBy("category").agg(
@@ -111,7 +115,7 @@ def category_engagement(views_with_dwell: DataFrame, profiles: DataFrame) -> Dat
         F.sum("_sum_tos").alias("tos"), F.sum("_sum_tor").alias("tor"), F.sum("_sum_top").alias("top"))
 
 
-def segment_mix(views: DataFrame, profiles: DataFrame) -> DataFrame:
+def segment_mix(views: DataFrame, profiles: DataFrame | None) -> DataFrame:
     """Share of each category's profiled views per '<gender>_<band>' segment
     (NULL when gender is NULL); NULL categories are left out."""
     totals = _visitor_totals(views.filter(F.col("category").isNotNull()), profiles, by=["category"])

@@ -96,12 +96,15 @@ def longest_chains(views: DataFrame) -> DataFrame:
     return longest_runs(views, ["domain", "guid"])
 
 
-def sessions(views: DataFrame, gap_seconds: int = 30 * 60, bucket_seconds: int = 3600) -> DataFrame:
+def sessions(views: DataFrame, gap_seconds: int = 30 * 60, bucket_seconds: int = 3600,
+             edges_of: str | None = None) -> DataFrame:
     """Cut each (guid, domain) sequence of timed views into sessions.
 
     A view more than ``gap_seconds`` after the previous one starts a new
     session (exactly the gap stays). Views without a visitor or time are
-    ignored. One row per session: start, end and number of views.
+    ignored. One row per session: start, end and number of views. ``edges_of``
+    names a column whose values at the first and last view are added as
+    ``first_<column>`` and ``last_<column>`` (views at the same time are ordered by it).
 
     Sessions are cut inside each (visitor, site, hour) bucket first and
     reduced to pieces (start, end, views). A piece ends only at a pause longer
@@ -119,16 +122,20 @@ def sessions(views: DataFrame, gap_seconds: int = 30 * 60, bucket_seconds: int =
     starts = prev.isNull() | (F.timestamp_diff("SECOND", prev, F.col("ts")) > F.lit(gap_seconds))
     df = df.withColumn("_start", starts.cast("long"))
     df = df.withColumn("_piece", F.sum("_start").over(local.rowsBetween(Window.unboundedPreceding, 0)))
+    place = F.struct("ts", *([edges_of] if edges_of else []))
+    edges = [("first", F.min), ("last", F.max)] if edges_of else []
     pieces = df.groupBy(*parts, "_piece").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("views"))
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("views"),
+        *(pick(place).alias(f"_{edge}") for edge, pick in edges))
     in_order = Window.partitionBy(*kparts).orderBy(BUCKET, "_piece")
     pause = F.timestamp_diff("SECOND", F.lag("session_end").over(in_order), F.col("session_start"))
     pieces = pieces.withColumn("_new", F.coalesce(pause > F.lit(gap_seconds), F.lit(True)).cast("long"))
     pieces = pieces.withColumn("_session", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     merged = pieces.groupBy(*kparts, "_session").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-        F.sum("views").alias("views"))
-    return merged.select(*restore_keys(keys), "session_start", "session_end", "views")
+        F.sum("views").alias("views"), *(pick(f"_{edge}").alias(f"_{edge}") for edge, pick in edges))
+    return merged.select(*restore_keys(keys), "session_start", "session_end", "views",
+                         *(F.col(f"_{edge}.{edges_of}").alias(f"{edge}_{edges_of}") for edge, _ in edges))
 
 
 def session_stats(sessions_df: DataFrame) -> DataFrame:

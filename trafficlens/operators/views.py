@@ -18,17 +18,16 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.time import strict_timestamp
 
-VIEW_COLUMNS = ("dt", "domain", "path", "referer", "guid", "category", "loc_id")
+VIEW_COLUMNS = ("dt", "domain", "path", "guid", "referer", "category", "loc_id")
 
 
 def distinct_views(raw: DataFrame, columns: Iterable[str] = VIEW_COLUMNS,
-                   keep_received_at: bool = False, count_copies: bool = False) -> DataFrame:
+                   keep_received_at: bool = False) -> DataFrame:
     """One row per ``view_id`` with the given columns of its earliest copy.
 
     Adds ``ts``, the strictly parsed view time (NULL when ``dt`` is unreadable),
     when ``dt`` is among the columns. Only the named columns are read, so the
-    scan and the shuffle stay narrow. ``count_copies`` adds ``copies``, the
-    number of delivered rows of the view.
+    scan and the shuffle stay narrow.
 
     The copies of a view meet in one window partition (a shuffle on
     ``view_id``) and are ranked there; with few re-deliveries a map-side
@@ -37,20 +36,17 @@ def distinct_views(raw: DataFrame, columns: Iterable[str] = VIEW_COLUMNS,
     """
     cols = [c for c in columns if c not in ("view_id", "received_at")]
     # Copies received at the same instant are ordered by (dt, domain) and then
-    # the other read columns in the fixed order of VIEW_COLUMNS, NULLs first.
+    # the other read columns in the fixed order of VIEW_COLUMNS, NULLs last.
     order = ["dt", "domain"] + [c for c in VIEW_COLUMNS if c in cols and c not in ("dt", "domain")]
     order += [c for c in cols if c not in order]
     copies = Window.partitionBy("view_id").orderBy(
-        F.col("received_at").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order])
+        F.col("received_at").asc_nulls_first(), *[F.col(c).asc_nulls_last() for c in order])
     # The first copy is the one with no copy before it. (Stated with lag, the
     # filter is not rewritten into a map-side group limit, which would sort
     # every map partition to drop the ~1.5% re-deliveries.)
     ranked = raw.select("view_id", "received_at", *order).withColumn(
         "_first", F.lag(F.lit(1)).over(copies).isNull())
-    if count_copies:
-        ranked = ranked.withColumn(
-            "copies", F.count(F.lit(1)).over(copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    keep = ["view_id"] + (["received_at"] if keep_received_at else []) + cols + (["copies"] if count_copies else [])
+    keep = ["view_id"] + (["received_at"] if keep_received_at else []) + cols
     out = ranked.filter(F.col("_first")).select(*keep)
     if "dt" in cols:
         out = out.withColumn("ts", strict_timestamp("dt"))

@@ -22,8 +22,8 @@ WITH views AS (
   SELECT view_id, dt, domain, guid, {extra}
   FROM page_views
   QUALIFY row_number() OVER (PARTITION BY view_id
-                             ORDER BY received_at, dt NULLS FIRST, domain NULLS FIRST, guid NULLS FIRST,
-                                      {", ".join(c.strip() + " NULLS FIRST" for c in extra.split(","))}) = 1
+                             ORDER BY received_at, dt NULLS LAST, domain NULLS LAST, guid NULLS LAST,
+                                      {", ".join(c.strip() + " NULLS LAST" for c in extra.split(","))}) = 1
 )
 """
 

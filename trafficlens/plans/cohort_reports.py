@@ -64,18 +64,23 @@ SELECT view_id, dt, coalesce(strftime(ts, '%A'), 'Invalid Date Format') AS weekd
 
 
 def data_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    views = load_views(spark, base_dir, ("dt", "guid", "loc_id"), keep_received_at=True, count_copies=True)
-    return Q.quality_summary(views, read_locations(spark, base_dir))
-
-
-DATA_QUALITY_SUMMARY_SQL = VIEWS_SQL + """
-SELECT 'rows' AS "check", (SELECT count(*) FROM page_views) AS value
-UNION ALL SELECT 'redelivered_rows', (SELECT count(*) - count(DISTINCT view_id) FROM page_views)
-UNION ALL SELECT 'invalid_dt', (SELECT count(*) FROM views WHERE ts IS NULL)
-UNION ALL SELECT 'null_guid', (SELECT count(*) FROM views WHERE guid IS NULL)
-UNION ALL SELECT 'unmapped_loc', (SELECT count(*) FROM views v
-                                  WHERE NOT EXISTS (SELECT 1 FROM locations l WHERE l.loc_id = v.loc_id))
-UNION ALL SELECT 'late_rows', (SELECT count(*) FROM views WHERE received_at > ts + INTERVAL 1 HOUR)
+    return Q.quality_summary(read_page_views(spark, base_dir), read_locations(spark, base_dir))
+
+
+DATA_QUALITY_SUMMARY_SQL = """
+WITH copies AS (
+  SELECT view_id, guid, loc_id, received_at,
+         CASE WHEN regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(dt, '%Y-%m-%d %H:%M:%S') END AS ts
+  FROM page_views)
+SELECT 'rows' AS "check", (SELECT count(*) FROM copies) AS value
+UNION ALL SELECT 'redelivered_rows', (SELECT count(*) - count(DISTINCT view_id) FROM copies)
+UNION ALL SELECT 'invalid_dt', (SELECT count(DISTINCT view_id) FROM copies WHERE ts IS NULL)
+UNION ALL SELECT 'null_guid', (SELECT count(DISTINCT view_id) FROM copies WHERE guid IS NULL)
+UNION ALL SELECT 'unmapped_loc', (SELECT count(DISTINCT view_id) FROM copies c
+                                  WHERE NOT EXISTS (SELECT 1 FROM locations l WHERE l.loc_id = c.loc_id))
+UNION ALL SELECT 'late_rows', (SELECT count(*) FROM (SELECT view_id FROM copies GROUP BY view_id
+                               HAVING min(received_at) > min(ts) + INTERVAL 1 HOUR))
 """
 
 

@@ -16,9 +16,9 @@ DEFAULT_SITE_PAIR = ("tinsang.example", "vnbeat.example")
 
 
 def load_views(spark: SparkSession, base_dir: str, columns: Iterable[str] = VIEW_COLUMNS,
-               keep_received_at: bool = False, count_copies: bool = False) -> DataFrame:
+               keep_received_at: bool = False) -> DataFrame:
     """Distinct views of the stored raw log, with the named columns and ``ts``."""
-    return distinct_views(read_page_views(spark, base_dir), columns, keep_received_at, count_copies)
+    return distinct_views(read_page_views(spark, base_dir), columns, keep_received_at)
 
 
 def load_clean_views(spark: SparkSession, clean_path: str) -> DataFrame:
@@ -37,14 +37,14 @@ def load_clean_views(spark: SparkSession, clean_path: str) -> DataFrame:
 # DuckDB: distinct views (earliest copy per view_id) with the strictly parsed time.
 VIEWS_SQL = """
 WITH views AS (
-  SELECT view_id, dt, domain, path, referer, guid, category, loc_id, received_at,
+  SELECT *,
          CASE WHEN length(dt) = 19
                AND regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
               THEN try_strptime(dt, '%Y-%m-%d %H:%M:%S') END AS ts
   FROM page_views
   QUALIFY row_number() OVER (PARTITION BY view_id
-                             ORDER BY received_at, dt NULLS FIRST, domain NULLS FIRST,
-                                      path NULLS FIRST, referer NULLS FIRST, guid NULLS FIRST,
-                                      category NULLS FIRST, loc_id NULLS FIRST) = 1
+                             ORDER BY received_at, dt NULLS LAST, domain NULLS LAST,
+                                      path NULLS LAST, guid NULLS LAST, referer NULLS LAST,
+                                      category NULLS LAST, loc_id NULLS LAST) = 1
 )
 """
