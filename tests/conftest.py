@@ -25,6 +25,11 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")

@@ -6,6 +6,7 @@ from trafficlens.plans import demographic_reports as DR
 from trafficlens.plans import jobs as J
 from trafficlens.plans import navigation_reports as NR
 from trafficlens.plans import traffic_reports as TR
+from tests.oracle import assert_same, normalise
 
 
 def _report(df, name):
@@ -49,3 +50,14 @@ def test_other_jobs_run(spark, sf001):
     demo = J.site_engagement_demographics_job(spark, sf001)
     engagement = DR.site_category_engagement(spark, sf001)
     assert demo.filter("report = 'site_category_engagement'").count() == 5 * engagement.count()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_reports_from_the_stored_enriched_log(spark, request, folder, tmp_path):
+    base = request.getfixturevalue(folder)
+    assert_same(J.enriched_log_reports_job(spark, base, out_dir=str(tmp_path)), base, J.ENRICHED_LOG_REPORTS_SQL)
+    for name, report in (("category_engagement", DR.site_category_engagement), ("segment_mix", DR.site_category_segment_mix),
+                         ("segment_pivot", DR.site_category_segment_pivot)):
+        written, expected = spark.read.parquet(str(tmp_path / name)), report(spark, base)
+        rows = lambda df: sorted(tuple(normalise(v) for v in r) for r in df.fillna("NULL").collect())
+        assert written.columns == expected.columns and rows(written) == rows(expected)

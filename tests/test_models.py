@@ -1,12 +1,16 @@
+import os
+from datetime import date
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from trafficlens.operators import inference as I
 from trafficlens.operators import ranking as K
+from trafficlens.operators import returns as V
 from trafficlens.plans import model_reports as M
 from trafficlens.plans.common import load_views
-from trafficlens.sources.tables import read_profiles
+from trafficlens.sources.tables import read_finished_reads, read_profiles
 
 
 def _brute_force_rank(views_rows, damping=0.85):
@@ -63,15 +67,40 @@ def test_rank_on_stored_log_matches_power_iteration(spark, sf0001):
     assert all(v > 0 for v in got.values())
 
 
-@pytest.mark.parametrize("labels,multinomial", [(I.gender_labels, False), (I.age_band_labels, True)])
-def test_inference_beats_majority_on_held_out_fifth(spark, labels, multinomial):
-    import os
-    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    views = load_views(spark, base, ("dt", "domain", "category", "guid"))
-    acc, share = I.holdout_accuracy(views, labels(read_profiles(spark, base)), multinomial)
+def test_age_inference_beats_majority_on_held_out_fifth(spark, sf01):
+    views = load_views(spark, sf01, ("dt", "domain", "category", "guid"))
+    acc, share = I.holdout_accuracy(views, I.age_band_labels(read_profiles(spark, sf01)), True)
     assert acc >= share - 0.02
 
 
+def test_gender_shows_in_finished_reads(spark, sf01):
+    views = load_views(spark, sf01, ("dt", "domain", "category", "guid"))
+    reads = read_finished_reads(spark, sf01)
+    acc, share = I.holdout_accuracy(views, I.gender_labels(read_profiles(spark, sf01)), False, reads=reads)
+    assert acc >= share + 0.15
+
+
+def test_return_chances_rank_those_who_came_back_first(spark, sf001, tmp_path):
+    chances = {r.guid: r.return_probability for r in M.return_visit_prediction(spark, sf001).collect()}
+    log = spark.read.parquet(os.path.join(sf001, "page_views.parquet"))
+    back = {r.guid for r in log.filter("dt LIKE '2023-12-__ __:__:__'").select("guid").distinct().collect()}
+    yes, no = ([p for g, p in chances.items() if (g in back) == came] for came in (True, False))
+    assert sum((a > b) + (a == b) / 2 for a in yes for b in no) / (len(yes) * len(no)) >= 0.75
+    assert abs(sum(chances.values()) / len(chances) - len(yes) / len(chances)) <= 0.15
+    # Rows received later have no influence.
+    log.filter("received_at < TIMESTAMP_NTZ'2023-12-01'").write.parquet(str(tmp_path / "page_views.parquet"))
+    again = {r.guid: r.return_probability for r in M.return_visit_prediction(spark, str(tmp_path)).collect()}
+    assert again == pytest.approx(chances, abs=1e-6)
+
+
+def test_returns_without_an_earlier_month(spark):
+    """Made-up views of two visitors within one month."""
+    views = spark.createDataFrame([("a", "x"), ("b", "x"), (None, "x")], "guid string, domain string").selectExpr(
+        "*", "TIMESTAMP_NTZ'2023-11-05 10:00:00' AS ts")
+    assert sorted(map(tuple, V.predict_returns(views, date(2023, 12, 1)).collect())) == [("a", 0.5), ("b", 0.5)]
+    assert V.predict_returns(views.limit(0), date(2023, 12, 1)).count() == 0
+
+
 def test_inference_outputs_cover_unlabelled_visitors(spark, sf001):
     g = M.gender_inference(spark, sf001)
     assert g.filter((F.col("predicted_gender") == "Male") != (F.col("probability_male") >= 0.5)).count() == 0

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trafficlens.operators import navigation as N
-from trafficlens.operators.sequences import with_sequence
+from trafficlens.operators.sequences import time_bucket, with_sequence
 from trafficlens.plans import navigation_reports as R
 from tests.oracle import assert_same
 
@@ -142,6 +142,17 @@ def test_hot_visitor_is_spread_over_partitions(spark):
     assert max(sizes) < 6000 / 5
 
 
+def test_views_without_a_time_are_spread_by_path(spark):
+    """Made-up views of one visitor, none with a readable time."""
+    rows = [(i, None, f"/{'abcdefgh'[i * 5 % 8]}{i % 97}" if i % 50 else None, f"/{'abcdefgh'[i % 8]}{i % 89}", "v") for i in range(4000)]
+    views = spark.createDataFrame(rows, "view_id long, ts timestamp_ntz, path string, referer string, guid string")
+    buckets = views.groupBy(time_bucket(F.col("ts"), untimed=F.col("path"))).count().collect()
+    assert len(buckets) > 500 and max(r["count"] for r in buckets) < 100
+    order = sorted(rows, key=lambda r: (r[2] is not None, r[2] or "", r[3], r[0]))
+    expected = {r[0]: (n + 1, order[n + 1][3] if n + 1 < len(order) else None) for n, r in enumerate(order)}
+    assert {r.view_id: (r.row_num, r.next_referer) for r in N.sequence_views(views).collect()} == expected
+
+
 @pytest.mark.parametrize("seconds", [60, 900, 86400])
 def test_bucket_length_does_not_change_results(spark, odd, seconds):
     from trafficlens.plans.common import load_views

@@ -1,7 +1,8 @@
 """Predicting missing demographics from reading behaviour (Spark ML).
 
 A visitor's features are the shares of their views per site, per category,
-per hour of day and per weekday, plus the log of their view count. Views are
+per hour of day and per weekday, the log of their view count, and how many
+articles of each section they finished where such reads are given. Views are
 first counted per (visitor, feature), so even a crawler is a handful of rows;
 each visitor then becomes one dense vector over the feature vocabulary
 (bounded by the number of sites, categories, hours and weekdays, not by the
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.functions.bands import SHARE_BANDS, share_band
@@ -24,8 +25,20 @@ from trafficlens.operators.demographics import current_profiles
 from trafficlens.session import stage
 
 
-def visitor_features(views: DataFrame) -> DataFrame:
-    """``guid, features`` (a vector) for every non-NULL visitor."""
+def _vectors_of_counts(counts: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """One row per visitor with the counts of its tokens by number, and how many different tokens there are."""
+    vocab = counts.select("token").distinct().withColumn("idx", F.dense_rank().over(Window.orderBy("token")) - 1)
+    rows = counts.join(vocab, "token").groupBy("guid").agg(
+        F.map_from_entries(F.collect_list(F.struct("idx", "count"))).alias(name), F.sum("count").alias(f"{name}_n"))
+    return rows, vocab.count()
+
+
+def visitor_features(views: DataFrame, reads: DataFrame | None = None) -> DataFrame:
+    """``guid, features`` (a vector) for every non-NULL visitor with views.
+
+    ``reads`` are articles read to the end; how often a visitor finished each
+    section joins the features (a ``read_id`` counts once).
+    """
     known = views.filter(F.col("guid").isNotNull())
     tokens = F.array(
         F.concat(F.lit("site="), F.coalesce("domain", F.lit("?"))),
@@ -33,16 +46,22 @@ def visitor_features(views: DataFrame) -> DataFrame:
         F.concat(F.lit("hour="), F.coalesce(F.hour("ts").cast("string"), F.lit("?"))),
         F.concat(F.lit("weekday="), F.coalesce(short_weekday(F.col("ts")), F.lit("?"))))
     counts = known.select("guid", F.explode(tokens).alias("token")).groupBy("guid", "token").count()
-    vocab = counts.select("token").distinct().withColumn("idx", F.dense_rank().over(Window.orderBy("token")) - 1)
-    size = vocab.count()
-    indexed = counts.join(vocab, "token")
-    per_visitor = indexed.groupBy("guid").agg(
-        F.map_from_entries(F.collect_list(F.struct("idx", "count"))).alias("_m"),
-        F.sum("count").alias("_n"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
-                        lambda i: F.coalesce(F.col("_m")[i], F.lit(0)).cast("double") * 4.0 / F.col("_n"))
-    with_total = F.concat(dense, F.array(F.log1p(F.col("_n").cast("double"))))
-    return per_visitor.select("guid", array_to_vector(with_total).alias("features"))
+    visitors, size = _vectors_of_counts(counts, "_m")
+
+    def numbers(name: str, length: int, scale: Column) -> Column:
+        if not length:
+            return F.array().cast("array<double>")
+        return F.transform(F.sequence(F.lit(0), F.lit(length - 1)),
+                           lambda i: F.coalesce(F.col(name)[i], F.lit(0)).cast("double") * scale)
+
+    parts = [numbers("_m", size, 4.0 / F.col("_m_n")), F.array(F.log1p(F.col("_m_n").cast("double")))]
+    if reads is not None:
+        finished = (reads.dropDuplicates(["read_id"]).filter(F.col("guid").isNotNull())
+                    .groupBy("guid", F.concat_ws(" ", "domain", F.coalesce("category", F.lit("?"))).alias("token")).count())
+        readers, sections = _vectors_of_counts(finished, "_r")
+        visitors = visitors.join(readers, "guid", "left")
+        parts.append(numbers("_r", sections, F.lit(1.0)))
+    return visitors.select("guid", array_to_vector(F.concat(*parts)).alias("features"))
 
 
 def _split(features: DataFrame, labels: DataFrame):
@@ -95,10 +114,10 @@ def age_band_labels(profiles: DataFrame) -> DataFrame:
     return current.select("guid", (F.array_position(bands, share_band(F.col("age"))) - 1).cast("double").alias("label"))
 
 
-def infer_gender(views: DataFrame, profiles: DataFrame) -> DataFrame:
+def infer_gender(views: DataFrame, profiles: DataFrame, reads: DataFrame | None = None) -> DataFrame:
     """``guid, predicted_gender, probability_male`` for visitors without a
     'Male' or 'Female' current profile."""
-    labelled, unlabelled = _split(visitor_features(views), gender_labels(profiles))
+    labelled, unlabelled = _split(visitor_features(views, reads), gender_labels(profiles))
     model = _model(labelled, multinomial=False)
     scored = model.transform(unlabelled).withColumn("probability_male", vector_to_array("probability")[1])
     return scored.select("guid", F.when(F.col("probability_male") >= 0.5, "Male").otherwise("Female")
@@ -114,9 +133,10 @@ def infer_age_band(views: DataFrame, profiles: DataFrame) -> DataFrame:
         "guid", F.element_at(bands, F.col("prediction").cast("int") + 1).alias("predicted_band"))
 
 
-def holdout_accuracy(views: DataFrame, labels: DataFrame, multinomial: bool, seed: int = 17) -> tuple[float, float]:
+def holdout_accuracy(views: DataFrame, labels: DataFrame, multinomial: bool, seed: int = 17,
+                     reads: DataFrame | None = None) -> tuple[float, float]:
     """``(accuracy, majority share)`` on a held-out fifth of labelled visitors."""
-    labelled, _ = _split(visitor_features(views), labels)
+    labelled, _ = _split(visitor_features(views, reads), labels)
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
     model = _model(train, multinomial)
     scored = model.transform(test)

@@ -30,7 +30,7 @@ def reading_order() -> list[Column]:
 def sequence_views(views: DataFrame, keys: Sequence[str] = ("guid",), bucket_seconds: int = 3600) -> DataFrame:
     """Every view with ``row_num`` (1-based position in its sequence) and
     ``next_referer`` (the next view's referer, NULL for the last)."""
-    seq = with_sequence(views, keys, READING_ORDER, time_bucket(F.col("ts"), bucket_seconds),
+    seq = with_sequence(views, keys, READING_ORDER, time_bucket(F.col("ts"), bucket_seconds, F.col("path")),
                         lead=["referer"], position="row_num")
     return seq.withColumn("row_num", F.col("row_num").cast("int"))
 
@@ -48,7 +48,7 @@ def longest_runs(views: DataFrame, keys: Sequence[str] = ("guid",), bucket_secon
     all-link buckets after it, and the opening run of the next one. No row is
     joined back and no window is partitioned by the key alone over rows.
     """
-    df, parts = bucket_frames(views, keys, time_bucket(F.col("ts"), bucket_seconds))
+    df, parts = bucket_frames(views, keys, time_bucket(F.col("ts"), bucket_seconds, F.col("path")))
     kparts = parts[:-1]
     ordering = order_key(READING_ORDER)
     local = Window.partitionBy(*parts).orderBy(ordering)

@@ -34,14 +34,23 @@ NO_TIME_BUCKET = -(2 ** 62)
 BUCKET = "__sq_bucket"
 
 
-def time_bucket(ts: Column, seconds: int = 3600) -> Column:
+def text_range(text: Column) -> Column:
+    """The first seven bytes of ``text`` as a number, which ascends with the text; 0 for NULL."""
+    start = F.rpad(F.hex(F.substring(text, 1, 7).cast("binary")), 14, "0")
+    return F.coalesce(F.conv(start, 16, 10).cast("long"), F.lit(0).cast("long"))
+
+
+def time_bucket(ts: Column, seconds: int = 3600, untimed: Column | None = None) -> Column:
     """Zone-free index of the ``seconds``-long slice of time holding ``ts``
-    (hours by default); rows without a time share the first bucket. Shorter
-    slices spread a visitor with very many views per hour over more tasks at
-    the price of a larger per-bucket summary."""
+    (hours by default). Shorter slices spread a visitor with very many views per
+    hour over more tasks at the price of a larger per-bucket summary.
+
+    Rows without a time come first. They are spread by the beginning of
+    ``untimed``, a text that orders them, and share one bucket without it."""
     epoch_seconds = (F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 86400
                      + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
-    return F.coalesce(F.floor(epoch_seconds / F.lit(seconds)).cast("long"), F.lit(NO_TIME_BUCKET).cast("long"))
+    return F.coalesce(F.floor(epoch_seconds / F.lit(seconds)).cast("long"), F.lit(NO_TIME_BUCKET).cast("long")
+                      + (F.lit(0) if untimed is None else text_range(untimed)))
 
 
 def hour_bucket(ts: Column) -> Column:

@@ -10,6 +10,7 @@ copy. A job returns its reports as one long table,
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +23,10 @@ from trafficlens.operators import navigation as N
 from trafficlens.operators import traffic as T
 from trafficlens.operators.views import site_views
 from trafficlens.plans.common import DEFAULT_SITE, DEFAULT_SITE_PAIR, load_views
-from trafficlens.session import stage
+from trafficlens.plans.demographic_reports import AGE_SHARE_SQL, GENDER_SHARE_SQL
+from trafficlens.plans.tables import enrich_page_views
+from trafficlens.session import new_table_path, stage
+from trafficlens.sources.sinks import write_table
 from trafficlens.sources.tables import read_dwell_times, read_locations, read_profiles
 
 
@@ -111,6 +115,32 @@ def overlap_and_chain_job(spark: SparkSession, base_dir: str, site_a: str = DEFA
     ])
 
 
+def enriched_log_reports_job(spark: SparkSession, base_dir: str, site: str = DEFAULT_SITE,
+                             segments: Sequence[str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Store the enriched log once and run the demographic reports from it alone.
+
+    Under ``out_dir`` it writes ``enriched_log``, and for ``site`` the tables ``category_engagement``,
+    ``segment_mix`` and ``segment_pivot`` (for the given ``segments`` or all). Returns views and
+    visitors per age band and per stored gender over all sites.
+    """
+    out_dir = out_dir or new_table_path(spark, "enriched_reports")
+    log = enrich_page_views(spark, base_dir, os.path.join(out_dir, "enriched_log"))
+    of_site = site_views(log, site)
+    write_table(D.category_engagement(of_site, None), os.path.join(out_dir, "category_engagement"))
+    mix_path = os.path.join(out_dir, "segment_mix")
+    write_table(D.segment_mix(of_site, None), mix_path)
+    write_table(D.segment_pivot(spark.read.parquet(mix_path), segments), os.path.join(out_dir, "segment_pivot"))
+    return _union([D.audience_share(log, None, by).select(F.lit(name).alias("report"), F.col(by).alias("group_value"), "pageviews",
+                                                          "users", "pageviews_percentage", "users_percentage")
+                   for name, by in (("age", "age_range"), ("gender", "gender"))])
+
+
+ENRICHED_LOG_REPORTS_SQL = f"""
+SELECT 'age' AS report, age_range AS group_value, pageviews, users, pageviews_percentage, users_percentage FROM ({AGE_SHARE_SQL})
+UNION ALL SELECT 'gender', gender, pageviews, users, pageviews_percentage, users_percentage FROM ({GENDER_SHARE_SQL})
+"""
+
+
 def site_averages_job(spark: SparkSession, base_dir: str, site: str = DEFAULT_SITE) -> DataFrame:
     """Views per visitor and distinct readers per path of one site."""
     views = stage(site_views(load_views(spark, base_dir, ("domain", "path", "guid")), site), spark, "site_views")

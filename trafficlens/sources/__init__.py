@@ -5,6 +5,7 @@ from trafficlens.sources.tables import (
     check_raw_page_views,
     read_crawled_pages,
     read_dwell_times,
+    read_finished_reads,
     read_locations,
     read_page_views,
     read_profiles,

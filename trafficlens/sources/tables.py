@@ -82,6 +82,10 @@ def read_dwell_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "dwell_times").select("view_id", "tor", "tos", "top")
 
 
+def read_finished_reads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "finished_reads").select("read_id", "guid", "domain", "category", "read_at", "seconds")
+
+
 def read_locations(spark: SparkSession, base_dir: str | None = None, csv_path: str | None = None) -> DataFrame:
     """The location dimension, from the Parquet table or from a UTF-8 CSV file
     with a ``Loc_id,Location`` header (read with an explicit schema)."""

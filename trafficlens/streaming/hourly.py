@@ -1,12 +1,14 @@
 """Per-domain hourly traffic from log files as they arrive, with bounded
 lateness.
 
-A view counts when it arrives at most ``lateness`` after its time, judged on the
-copy received first. Files of several collectors can land in any order, so that
-copy is not always the first one read. Each micro-batch therefore reduces its
-rows to one narrow row per view and keeps them in a view log; the hourly table
-picks the first copy of each view over all batches and counts it. The stream
-itself holds no state, so a file that lands late neither fails nor gets lost.
+A row counts when it arrives at most ``lateness`` after its time. Copies of a
+view can differ and arrive at any distance; those within the same hour are one
+view, which the copy received first stands for. Files of several collectors can
+land in any order, so that copy is not always the first one read. Each
+micro-batch therefore drops late rows, reduces the rest to one narrow row per
+view and hour and keeps them in a view log; the hourly table picks the first copy
+over all batches and counts it. The stream itself holds no state, so a file that
+lands late neither fails nor gets lost.
 
 Every batch writes a folder of its own: a batch replayed after a failure
 rewrites the same rows, and a restarted job resumes at the first unfinished batch.
@@ -16,23 +18,33 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trafficlens.functions.time import hour_start
-from trafficlens.operators.views import distinct_views
+from trafficlens.functions.time import hour_start, strict_timestamp
 from trafficlens.sources.tables import check_raw_page_views
 
-COLUMNS = ("dt", "domain", "guid")
-LOG_SCHEMA = "view_id bigint, received_at timestamp_ntz, dt string, domain string, guid string, batch bigint"
+LOG_SCHEMA = ("view_id bigint, window_start timestamp_ntz, received_at timestamp_ntz, dt string, domain string, "
+              "guid string, batch bigint")
 
 
-def hourly_traffic(copies: DataFrame, lateness_seconds: int = 6 * 3600) -> DataFrame:
-    """Views and visitors per domain and hour of the views that arrived in time."""
-    on_time = F.timestamp_diff("SECOND", "ts", "received_at") <= F.lit(lateness_seconds)
-    return (distinct_views(copies, COLUMNS, keep_received_at=True)
-            .filter(F.col("ts").isNotNull() & F.col("domain").isNotNull() & on_time)
-            .groupBy("domain", hour_start(F.col("ts")).alias("window_start"))
+def rows_in_time(raw: DataFrame, lateness_seconds: int) -> DataFrame:
+    """Rows with a readable time that arrived within the lateness, with their hour."""
+    ts = strict_timestamp("dt")
+    return (raw.filter(F.timestamp_diff("SECOND", ts, F.col("received_at")) <= F.lit(lateness_seconds))
+            .select("view_id", hour_start(ts).alias("window_start"), "received_at", "dt", "domain", "guid"))
+
+
+def first_per_hour(rows: DataFrame) -> DataFrame:
+    """Of a view's rows in the same hour the one received first."""
+    copies = Window.partitionBy("view_id", "window_start").orderBy(
+        "received_at", *(F.col(c).asc_nulls_last() for c in ("dt", "domain", "guid")))
+    return rows.withColumn("_first", F.lag(F.lit(1)).over(copies).isNull()).filter("_first").drop("_first")
+
+
+def hourly_traffic(rows: DataFrame) -> DataFrame:
+    """Views and visitors per domain and hour."""
+    return (first_per_hour(rows).groupBy("domain", "window_start")
             .agg(F.count(F.lit(1)).alias("pageviews"), F.count_distinct("guid").alias("users")))
 
 
@@ -46,11 +58,11 @@ def run_hourly_domain_traffic(spark: SparkSession, source: str, root: str, laten
     log_path = os.path.join(root, "view_log")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        first = distinct_views(check_raw_page_views(batch), COLUMNS, keep_received_at=True).drop("ts")
+        first = first_per_hour(rows_in_time(check_raw_page_views(batch), lateness_seconds))
         first.write.mode("overwrite").parquet(os.path.join(log_path, f"batch={batch_id}"))
 
     query = (reader.parquet(source).writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", os.path.join(root, "_checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return hourly_traffic(spark.read.schema(LOG_SCHEMA).parquet(log_path), lateness_seconds)
+    return hourly_traffic(spark.read.schema(LOG_SCHEMA).parquet(log_path))
