@@ -19,6 +19,10 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><b
     ("<div><p>Short.</p></div>", "Short."),
     ("<nav>Only</nav><footer>rest</footer>", ""),
     ("<p>a < b and c > d</p>", "a < b and c > d"),
+    ('<article><p>First.</p><section class="side effects"><p>Dizzy.</p></section><div class="message"><p>To all.</p></div>'
+     '<div hidden><p>Last.</p></div></article>', "First. Dizzy. To all. Last."),
+    ('<div class="kopfzeile"><p>Morgenblatt, Ausgabe vom Dienstag</p></div><article><p>Der Weg ist offen.</p></article>'
+     '<div class="kommentare"><p>' + "Das finde ich gut. " * 30 + "</p></div>", "Der Weg ist offen."),
     ("<main>" + "<p>word</p>" * 20_000 + "</main>", " ".join(["word"] * 20_000)),
 ])
 def test_main_text(page, text):

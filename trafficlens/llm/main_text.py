@@ -27,7 +27,6 @@ COMMENT = r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
 ATTRIBUTES = r"""[^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+(?=>)|[^>]*+"""
 TOKEN = re.compile(rf"{COMMENT}|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>{ATTRIBUTES})>", re.S)
 LABELS = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?=\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 MAIN_OR_OTHER = re.compile(r'data-label="(\w+)"')
 
 #: Elements whose content is never text of the page.
@@ -42,8 +41,11 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 
 
-#: Weight below which an element's content is taken for something other than main text.
-AGAINST = -1.0
+#: Weight below which an element's content is taken for something other than main text, and
+#: weight from which an element is taken for the one that holds the main text.
+AGAINST, FOR = -1.0, 1.0
+#: Containers that are part of a text rather than around it.
+WITHIN_TEXT = {"ul", "ol", "dl", "table", "figure", "blockquote"}
 
 
 @dataclass
@@ -66,7 +68,6 @@ class Container:
     number: int
     features: frozenset[str]
     label: str
-    hidden: bool
 
 
 @lru_cache(10_000)
@@ -97,7 +98,7 @@ def read_blocks(page: str) -> Iterator[Block]:
             continue
         text = " ".join(html.unescape("".join(parts)).split())
         parts = []
-        if text and not any(c.hidden for c in stack):
+        if text:
             yield Block(text, tuple(c.features for c in stack), tuple(c.number for c in stack),
                         next((c.label for c in reversed(stack) if c.label), ""), tags)
             tags = 0
@@ -111,8 +112,7 @@ def read_blocks(page: str) -> Iterator[Block]:
         elif tag in CONTAINERS and not closing:
             opened += 1
             label = MAIN_OR_OTHER.search(attributes)
-            stack.append(Container(tag, opened, _features(tag, attributes), label[1] if label else "",
-                                   bool(HIDDEN.search(attributes))))
+            stack.append(Container(tag, opened, _features(tag, attributes), label[1] if label else ""))
         elif tag in CONTAINERS and any(c.tag == tag for c in stack):
             while stack.pop().tag != tag:
                 pass
@@ -140,6 +140,16 @@ class Weights:
         worst = min(each, default=0.0)
         return worst if worst < AGAINST else 1.0 + sum(v for v in each if v > 0)
 
+    def places(self, blocks: list[Block]) -> list[float]:
+        """``place`` of every block; where a page names its main text, other words speak against it.
+
+        So headers and comments stay out whatever they are called, if only the article is marked.
+        """
+        found = {e: self.place(e) for e in {b.elements for b in blocks}}
+        named = {e for e, value in found.items() if value > 0 and any(
+            not element & WITHIN_TEXT and sum(self.features.get(f, 0.0) for f in element) >= FOR for element in e)}
+        return [-1.0 if named and b.elements not in named else found[b.elements] for b in blocks]
+
 
 def learn_weights(pages: Iterable[str]) -> Weights:
     """Weights from pages whose main text is marked with ``data-label``.
@@ -180,8 +190,7 @@ def extract_main_text(page: str | None, weights: Weights | None = None) -> str:
     """The main text of one page: its blocks joined by one space; empty if it has none."""
     weights = weights or default_weights()
     blocks = list(read_blocks(page or ""))
-    known = {e: weights.place(e) for e in {b.elements for b in blocks}}
-    place = [known[b.elements] for b in blocks]
+    place = weights.places(blocks)
     first, last = best_region([b.words * math.tanh(p) + weights.tag * b.tags for b, p in zip(blocks, place)])
     if last < first:
         if not any(p > 0 for p in place):
