@@ -3,6 +3,7 @@ import math
 import duckdb
 import pytest
 
+from trafficlens.operators.approx import approx_top_paths
 from trafficlens.plans import cohort_reports as R
 from trafficlens.plans.common import VIEWS_SQL
 from tests.oracle import assert_same, duckdb_rows
@@ -69,3 +70,12 @@ def test_approx_top_paths_is_exact_here(spark, folder, request):
     _, exact = duckdb_rows(base, VIEWS_SQL + """SELECT path, count(*) n FROM views GROUP BY path
                                                 ORDER BY n DESC, path LIMIT 10""")
     assert got == [tuple(r) for r in exact]
+
+
+def test_a_small_sketch_finds_the_frequent_paths(spark):
+    """Made-up views: a few frequent paths among very many rare ones."""
+    views = spark.range(40_000).selectExpr(
+        "CASE WHEN id % 4 = 0 THEN concat('/often', id % 16) WHEN id % 97 = 1 THEN '/some' ELSE concat('/rare', id) END AS path")
+    got = [(r.path, r.pageviews) for r in approx_top_paths(views, k=5, tracked=1000).collect()]
+    assert got == [("/often0", 2500), ("/often12", 2500), ("/often4", 2500), ("/often8", 2500),
+                   ("/some", sum(i % 97 == 1 and i % 4 > 0 for i in range(40_000)))]

@@ -1,10 +1,10 @@
 """Approximate reports for very large logs.
 
 Sketches replace exact distinct counts and sorts: HyperLogLog++ for distinct
-visitors (one fixed-size register array per group, merged map-side) and the
-Greenwald-Khanna summary behind ``percentile_approx`` for quantiles. Neither
-needs the second shuffle on (group, visitor) that an exact distinct count
-does.
+visitors (one fixed-size register array per group, merged map-side), the
+Greenwald-Khanna summary behind ``percentile_approx`` for quantiles and a
+frequent-items summary for the most viewed paths. None of them shuffles all
+visitors or paths, as exact counts do.
 """
 
 from __future__ import annotations
@@ -34,10 +34,17 @@ def approx_dwell_quantiles(views_with_dwell: DataFrame, accuracy: int = 10_000)
                     F.col("_q")[0].cast("long").alias("top_p50"), F.col("_q")[1].cast("long").alias("top_p90")))
 
 
-def approx_top_paths(views: DataFrame, k: int = 10) -> DataFrame:
+def approx_top_paths(views: DataFrame, k: int = 10, tracked: int = 100_000) -> DataFrame:
     """Most viewed paths over all sites, a view counting for the path of its first copy.
 
-    Counts are summed map-side per path, so a path that a large share of the views
-    went to is one row per task when it is shuffled.
+    Each task keeps a frequent-items sketch of at most ``tracked`` paths, and only the
+    sketches are merged, so the many rare paths are never shuffled. Its ten times ``k``
+    best paths are then counted exactly, which leaves the sketch's error to the choice of
+    candidates: a path can be missed only if ``tracked`` or more others come close to it.
     """
-    return top_k(views.groupBy("path").agg(F.count(F.lit(1)).alias("pageviews")), "pageviews", ["path"], k)
+    best = views.agg(F.expr(f"approx_top_k(path, {10 * k}, {max(tracked, 10 * k)})").alias("found"))
+    candidates = best.select(F.explode("found").alias("f")).select("f.item")
+    # At most ten times k rows, whatever the log holds.
+    counts = (views.join(F.broadcast(candidates), F.col("path") == F.col("item"), "left_semi")
+              .groupBy("path").agg(F.count(F.lit(1)).alias("pageviews")))
+    return top_k(counts, "pageviews", ["path"], k)
