@@ -160,6 +160,8 @@ def test_mix_reaches_targets(spark):
         assert all(r.taken <= 3 * r["size"] and r.source_size == sizes[s] for r in own)
     again = mixing.mix_sources(docs.repartition(7), block_words=64)[1].collect()
     assert sorted((r.doc_id, r.taken) for r in again) == sorted((r.doc_id, r.taken) for r in rows)
+    first = {(r.doc_id, r.doc_key): r.slot for r in pieces.groupBy("doc_id", "doc_key").agg(F.min("slot").alias("slot")).collect()}
+    assert all(r.first_slot == (first[r.doc_id, r.doc_key] if r.taken else None) for r in rows)
     # Every stretch of the mix holds the large sources in about their shares.
     halves = pieces.where("source = 'big'").selectExpr("slot < %d as early" % (total // 128), "to_word - from_word as n")
     early, late = (r.n for r in halves.groupBy("early").agg(F.sum("n").alias("n")).orderBy("early").collect())
@@ -197,7 +199,14 @@ def test_context_trees_near_the_entropy_and_baseline_is_exact(spark, monkeypatch
     texts = [" ".join(word() for _ in range(rnd.randrange(60)))
              for _ in range(1600)] + [None, "", " BA  ba\n", "never-seen"]
     docs = table(spark, texts)
-    rows = context_trees.score_texts(docs, context_trees.fit_corpus(docs.where("doc_id % 4 > 0"))).collect()
+    named = docs.withColumn("known", F.lit("a")).withColumn("runs", F.lit("b"))
+    scored = context_trees.score_texts(named, context_trees.fit_corpus(docs.where("doc_id % 4 > 0")))
+    assert len(scored.columns) == len(set(scored.columns)) and {"known", "runs", "bits_per_byte"} < set(scored.columns)
+    rows = scored.collect()
+    assert {(r.known, r.runs) for r in rows} == {("a", "b")}
+    for row in rows[:50]:
+        coded = len(" ".join((texts[row.doc_id] or "").lower().split()).encode()) + 1
+        assert row.bits_per_byte == pytest.approx(-row.score / np.log10(2) / coded)
     tokens = [[*(t or "").lower().split(), None] for t in texts]
     counts = {}
     for i, own in enumerate(tokens):

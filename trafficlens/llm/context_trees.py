@@ -336,12 +336,13 @@ def fit_corpus(texts: DataFrame) -> CorpusModel:
 
 
 def score_texts(docs: DataFrame, model: CorpusModel) -> DataFrame:
-    """Add n_tokens, n_known, train_tokens, base_score and score to every row of ``docs``.
+    """Add n_tokens, n_known, train_tokens, base_score, score and bits_per_byte to every row of ``docs``.
 
     Tokens are the text's words, lowered (A to Z), and one end. ``base_score`` is the log10
     probability of the tokens by their training counts plus one; ``score`` that of the same
-    tokens as bytes under the context trees. A null text has the end only. The text is
-    dropped, all other columns are kept.
+    tokens as bytes under the context trees, and ``bits_per_byte`` the code length that this
+    gives each byte, the end mark included. A null text has the end only. The text is dropped,
+    columns with the new names are replaced, and all others are kept.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((model.frequent, model.words))
@@ -363,25 +364,26 @@ def score_texts(docs: DataFrame, model: CorpusModel) -> DataFrame:
                 pa.array(sums(~rare, offsets).astype(np.int64) + (not np.isnan(end))),
                 pa.array(sums(np.where(rare, 0, logs), offsets) + (0.0 if np.isnan(end) else end)),
                 pa.array(sums(np.where(other, 0, coded), begins)),
-                lists(hashes, rare, offsets), lists(grams, other, begins)]
+                pa.array(np.diff(begins)), lists(hashes, rare, offsets), lists(grams, other, begins)]
 
-    names = "n_tokens long, n_known long, base_score double, score double, rare array<long>, runs array<long>"
+    names = "n_tokens long, n_known long, base_score double, score double, _bytes long, _rare array<long>, _runs array<long>"
     scored = stage(map_texts(docs, names, score, keep_text=False).withColumn("_row", F.monotonically_increasing_id()),
                    spark, "scored-texts")
     each_of = lambda column, name: (scored.select(F.col("_row").alias("_of"), F.explode(column).alias(name))
                                     .groupBy("_of", name).agg(F.count("*").alias("times")))
-    rare = (each_of("rare", "word")
+    rare = (each_of("_rare", "word")
             .join(model.rare_words, F.col("word") == F.col("key"))
-            .groupBy("_of").agg(F.sum("times").alias("known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("logs")))
-    asked = scored.select(F.explode("runs").alias("key")).distinct().select("key", F.lit(0).cast("long").alias("n"))
+            .groupBy("_of").agg(F.sum("times").alias("_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("_logs")))
+    asked = scored.select(F.explode("_runs").alias("key")).distinct().select("key", F.lit(0).cast("long").alias("n"))
     runs = model.runs.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)))
-    runs = (each_of("runs", "run").join(run_probabilities(runs, model.roots), F.col("run") == F.col("key"))
-            .groupBy(F.col("_of").alias("_in")).agg(F.sum(F.col("times") * F.col("log")).alias("coded")))
+    runs = (each_of("_runs", "run").join(run_probabilities(runs, model.roots), F.col("run") == F.col("key"))
+            .groupBy(F.col("_of").alias("_in")).agg(F.sum(F.col("times") * F.col("log")).alias("_coded")))
     kept = [F.col(f"`{c}`") for c in scored.columns if c not in
-            ("_row", "rare", "runs", "n_known", "base_score", "score", "n_tokens")]
+            ("_row", "_rare", "_runs", "_bytes", "n_known", "base_score", "score", "n_tokens", "train_tokens", "bits_per_byte")]
     each = float(np.log10(model.tokens + model.distinct + 1))
+    score = F.col("score") + F.coalesce("_coded", F.lit(0.0))
     return (scored.join(rare, F.col("_row") == F.col("_of"), "left").join(runs, F.col("_row") == F.col("_in"), "left")
-            .select(*kept, "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
+            .select(*kept, "n_tokens", (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
                     F.lit(model.tokens).cast("long").alias("train_tokens"),
-                    (F.col("base_score") + F.coalesce("logs", F.lit(0.0)) - F.col("n_tokens") * each).alias("base_score"),
-                    (F.col("score") + F.coalesce("coded", F.lit(0.0))).alias("score")))
+                    (F.col("base_score") + F.coalesce("_logs", F.lit(0.0)) - F.col("n_tokens") * each).alias("base_score"),
+                    score.alias("score"), (-score / float(np.log10(2)) / F.col("_bytes")).alias("bits_per_byte")))

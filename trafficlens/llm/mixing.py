@@ -124,7 +124,9 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS,
 
     ``pieces``: slot, doc_id, doc_key, source, from_word, to_word: what each slot takes.
     ``documents``: doc_id, doc_key, size, source, source_size, target, and ``taken``, the
-    words that the mix takes of the document, repeats counted (0 if none).
+    words that the mix takes of the document, repeats counted (0 if none). ``first_slot`` is
+    the slot that takes it first: documents in its order keep every stretch of the mix near
+    the target weights.
 
     A null source is a source of its own. Documents without words have size 0 and give
     nothing. Repeated rows count one by one. ``doc_key`` tells rows with one doc_id apart
@@ -171,7 +173,7 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS,
               .select("slot", "doc_id", "doc_key", "source", (low - F.col("begin")).alias("from_word"),
                       (high - F.col("begin")).alias("to_word")))
     taken = (pieces.groupBy(F.col("doc_id").alias("_id"), F.col("doc_key").alias("_key"), F.col("source").alias("_from"))
-             .agg(F.sum(F.col("to_word") - F.col("from_word")).alias("_taken")))
+             .agg(F.sum(F.col("to_word") - F.col("from_word")).alias("_taken"), F.min("slot").alias("first_slot")))
     documents = (sizes.join(targets.withColumnRenamed("source", "_source"),
                             F.col("source").eqNullSafe(F.col("_source")))
                  .join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("doc_key") == F.col("_key"))
@@ -180,5 +182,5 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS,
                  .select("doc_id", "doc_key", "size", "source", "source_size", "target",
                          F.floor(F.coalesce("_taken", F.lit(0)) / F.col("rows")
                                  + F.when(F.col("copy") <= F.coalesce("_taken", F.lit(0)) % F.col("rows"), 1)
-                                 .otherwise(0)).alias("taken")))
+                                 .otherwise(0)).alias("taken"), "first_slot"))
     return pieces, documents

@@ -90,7 +90,7 @@ def token_output(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix all documents to the sources' target weights: words taken of every document."""
     _, documents = mixing.mix_sources(table(spark, tables_dir, "documents"))
-    return documents.select("doc_id", "size", "source_size", "target", "taken")
+    return documents.select("doc_id", "size", "source_size", "target", "taken", "first_slot")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
