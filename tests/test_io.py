@@ -5,8 +5,10 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
-from trafficlens.sources.sinks import read_latest, write_next_version, write_table
+from trafficlens.sources.sinks import complete_versions, read_latest, update_table, write_next_version, write_table
 from trafficlens.sources.tables import RAW_PAGE_VIEW_COLUMNS, read_locations, read_page_views
 
 
@@ -50,3 +52,40 @@ def test_parquet_table_and_versions_round_trip(spark):
     write_next_version(df, spark, os.path.join(root, "versions"))
     write_next_version(df.filter("k = 1"), spark, os.path.join(root, "versions"))
     assert read_latest(spark, os.path.join(root, "versions")).count() == 1
+
+
+def test_failed_write_leaves_the_table_readable(spark, tmp_path):
+    table = str(tmp_path / "table")
+    write_table(spark.range(3), table)
+    failing = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("made-up fault")).cast("long"))
+                                    .otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="made-up fault"):
+        write_table(failing, table)
+    assert sorted(r.id for r in spark.read.parquet(table).collect()) == [0, 1, 2]
+    # A table can be rewritten from its own rows, and what it held before is kept beside it.
+    write_table(spark.read.parquet(table).where("id > 0"), table)
+    assert sorted(r.id for r in spark.read.parquet(table).collect()) == [1, 2]
+    (before,) = tmp_path.glob("table.replaced-*")
+    assert spark.read.parquet(str(before)).count() == 3
+
+
+def test_two_merges_at_once_lose_nothing(spark, tmp_path):
+    table, seen = str(tmp_path / "merged"), []
+
+    def add(number):
+        return lambda newest: spark.range(number, number + 1) if newest is None else newest.union(spark.range(number, number + 1))
+
+    def overtaken(newest):
+        if not seen:  # another merge is published while this one is under way
+            update_table(spark, table, add(2))
+        seen.append(newest)
+        return add(3)(newest)
+
+    update_table(spark, table, add(1))
+    assert sorted(r.id for r in update_table(spark, table, overtaken).collect()) == [1, 2, 3]
+    assert len(seen) == 2 and complete_versions(spark, table) == [0, 1, 2]
+    assert not list((tmp_path / "merged").glob("_writing-*"))
+    # A version that was never finished is neither read nor written over.
+    (tmp_path / "merged" / "version=3").mkdir()
+    assert read_latest(spark, table).count() == 3
+    assert update_table(spark, table, add(4)).count() == 4 and complete_versions(spark, table) == [0, 1, 2, 4]

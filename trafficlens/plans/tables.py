@@ -11,7 +11,7 @@ from trafficlens.operators.demographics import current_profiles
 from trafficlens.operators.ingest import clean_views, enriched_views, quarantined_rows
 from trafficlens.plans.common import load_views
 from trafficlens.session import new_table_path
-from trafficlens.sources.sinks import read_latest, write_next_version, write_table
+from trafficlens.sources.sinks import update_table, write_table
 from trafficlens.sources.tables import read_dwell_times, read_page_views, read_profiles
 
 
@@ -43,15 +43,13 @@ def enrich_page_views(spark: SparkSession, base_dir: str, out_path: str | None =
 def merge_profile_batch(spark: SparkSession, table_path: str, changes: DataFrame) -> DataFrame:
     """Upsert a batch of profile changes into the current-profile table.
 
-    The newest complete version and the batch are reduced to one row per
-    visitor by the current-profile rule (a maximum), which makes the merge
-    idempotent and independent of batch order; the result is the next version.
+    The newest version and the batch are reduced to one row per visitor by the
+    current-profile rule (a maximum), which makes the merge idempotent and
+    independent of batch order, also where two batches are merged at once.
     """
-    existing = read_latest(spark, table_path)
     incoming = changes.select("guid", "age", "gender", "updated_at")
-    merged_input = incoming if existing is None else existing.unionByName(incoming)
-    write_next_version(current_profiles(merged_input), spark, table_path)
-    return read_latest(spark, table_path)
+    return update_table(spark, table_path, lambda newest: current_profiles(
+        incoming if newest is None else newest.unionByName(incoming)))
 
 
 def merge_profiles(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
