@@ -66,6 +66,22 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert got == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, component))}
 
 
+def test_near_duplicates_among_groups_of_several_sets(spark, monkeypatch):
+    # Few different words: many sets share size and prefix, and all buckets are cut into slices.
+    monkeypatch.setattr(near_duplicates, "PAIRED_TOGETHER", 5)
+    rnd = random.Random(8)
+    sets = [frozenset(rnd.sample("abcdefghijklmnopqrstuvwxyz", rnd.choice([4, 7, 8, 9]))) for _ in range(250)]
+    got = near_duplicates.near_duplicate_components(table(spark, [" ".join(sorted(s)) for s in sets]), size=1, percent=60).collect()
+    component = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 60 * len(a | sets[j]):
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    assert 20 < len(set(component)) < 240
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(component))
+
+
 def test_near_duplicates_of_odd_tables(spark):
     assert near_duplicates.near_duplicate_components(table(spark, [])).count() == 0
     rows = near_duplicates.near_duplicate_components(table(spark, ["a b", "a b", "a b"], ids=[5, 5, None])).collect()

@@ -77,6 +77,16 @@ def test_nearest_neighbours_in_the_own_leaf_are_all_kept(spark):
     assert {(r.query_id, r.vec_id) for r in nearest.nearest_neighbours(table, table, k=5).collect()} == expected
 
 
+def test_nearest_neighbours_do_not_depend_on_parts_of_leaves(spark, monkeypatch):
+    points = np.random.default_rng(5).normal(size=(3000, 16)).astype(np.float32)
+    table = vectors(spark, [(i, p.tolist(), "x", 1) for i, p in enumerate(points)])
+    find = lambda: sorted(nearest.nearest_neighbours(table, table.where("vec_id % 20 = 0")).collect())
+    whole = find()
+    monkeypatch.setattr(nearest, "PART", 100)
+    in_parts = find()
+    assert [r[:3] for r in in_parts] == [r[:3] for r in whole] and len(whole) == 750
+
+
 def test_nearest_neighbours_of_small_tables(spark):
     table = vectors(spark, [(0, [1.0, 0.0], "x", 1), (1, [1.0, 1.0], "x", 1), (2, [0.0, 2.0], "x", 1)])
     got = nearest.nearest_neighbours(table, table.where("vec_id = 0")).orderBy("rank").collect()

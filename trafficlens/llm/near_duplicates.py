@@ -9,9 +9,10 @@ the first few of each (the prefix). So documents meet in buckets, one for each p
 * First, each group is compared with one leader of its buckets and each class with its
   group's first: a number of pairs in proportion to the rows, which already joins nearly all
   large groups of copies.
-* Then the pairs of a bucket that are still in different components, and could reach the
-  threshold by size and by the place of the shared shingle, are compared one by one. So no
-  link between components is lost.
+* Then the groups of a bucket that are not yet in one component are paired, and the pairs
+  filtered by size, by the place of the shared shingle and by their prefixes. What is left is
+  expanded to classes, and those in different components are compared one by one. So no link
+  between components is lost.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ SHINGLE, PERCENT = 5, 75
 #: frequent shingles only shapes the common order, so its length may be bounded.
 FREQUENT_FROM, FREQUENT = 4, 500_000
 COUNTED_TOGETHER = 1 << 22
+#: Groups of a bucket that a task pairs with the whole bucket.
+PAIRED_TOGETHER = 2000
 
 
 def shingle_sets(texts: list[bytes], size: int = SHINGLE) -> list[np.ndarray]:
@@ -60,8 +63,12 @@ def frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarr
                     waiting, held = [], 0
         yield frequent(waiting)
 
-    rows = (texts.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow())
+    counts = stage(texts.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")),
+                   texts.sparkSession, "shingle-counts")
+    found = counts.count()
+    if found > FREQUENT:  # from this count on there are no more than that, so nothing is sorted in one task
+        counts = counts.where(F.col("n") > counts.agg(F.percentile_approx("n", 1 - FREQUENT / found, 100_000)).first()[0])
+    rows = counts.toArrow()
     shingles = rows.column("shingle").to_numpy().view(np.uint64)
     order = np.argsort(shingles)
     return shingles[order], rows.column("n").to_numpy()[order]
@@ -199,35 +206,48 @@ def near_duplicate_components(docs: DataFrame, size: int = SHINGLE, percent: int
     links = stage(linked(to_leader, texts, size, percent), spark, "links-to-leaders")
     components = connected_components(links)
 
-    # Second step: what is still apart. A bucket counts its groups' members one by one here.
-    known = components.select(F.col("node"), "component")
-    own_component = F.coalesce("component", "doc").alias("component")
-    expanded = (buckets.select("shingle", "doc", "n", "place")
-                .join(members.select("leader", F.col("first").alias("member")), F.col("doc") == F.col("leader"), "left")
-                .select("shingle", F.coalesce("member", "doc").alias("doc"), "n", "place", F.col("doc").alias("group"))
-                # a group is a bucket of its own, where no place is known to be shared first
-                .unionByName(members.select(F.col("leader").alias("shingle"), F.col("first").alias("doc"), "n",
-                                            F.lit(0).alias("place"), F.col("leader").alias("group")))
-                .join(known, F.col("doc") == F.col("node"), "left")
-                .select("shingle", "doc", "n", "place", "group", own_component))
-    apart = (expanded.groupBy(F.col("shingle").alias("_shingle"))
-             .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high"))
-    expanded = stage(expanded.join(apart, F.col("shingle") == F.col("_shingle"))
-                     .select("shingle", "doc", "n", "place", "group", "component"), spark, "open-buckets")
-    left, right = (expanded.select(*[F.col(c).alias(f"{side}_{c}") for c in expanded.columns]) for side in "ab")
-    rest = (left.join(right, (F.col("a_shingle") == F.col("b_shingle")) & (F.col("a_doc") > F.col("b_doc"))
-                      & (F.col("a_component") != F.col("b_component"))
-                      & reachable("a_n", "a_place", "b_n", "b_place"))
-            .select(F.col("a_doc").alias("a"), F.col("b_doc").alias("b"), "a_n", "b_n", "a_group", "b_group").distinct()
-            .join(to_leader, ["a", "b"], "left_anti"))
+    # Second step: what is still apart. Groups are paired and filtered first; only then do the
+    # classes of the pairs that are left take the place of their groups.
+    known = components.select("node", "component")
+    members = stage(members.join(known, F.col("first") == F.col("node"), "left")
+                    .select("leader", "first", F.coalesce("component", "first").alias("component")), spark, "placed-members")
+    extents = members.groupBy("leader").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    placed = (buckets.select("shingle", "doc", "n", "place")
+              .join(extents, F.col("doc") == F.col("leader"), "left").join(known, F.col("doc") == F.col("node"), "left")
+              .select("shingle", "doc", "n", "place", *[F.coalesce(c, "component", "doc").alias(c) for c in ("low", "high")]))
+    # A large bucket is cut into slices, each of which meets the whole bucket in a task of its own.
+    apart = (placed.groupBy(F.col("shingle").alias("_shingle"))
+             .agg(F.min("low").alias("_low"), F.max("high").alias("_high"),
+                  F.ceil(F.count("*") / PAIRED_TOGETHER).alias("slices")).where("_low < _high"))
+    placed = stage(placed.join(apart, F.col("shingle") == F.col("_shingle"))
+                   .select("shingle", "doc", "n", "place", "low", "high", "slices"), spark, "open-buckets")
+    left, right = (placed.select(*[F.col(c).alias(f"{side}_{c}") for c in placed.columns]) for side in "ab")
+    left = left.withColumn("a_slice", F.pmod(F.xxhash64("a_doc"), "a_slices"))
+    right = right.withColumn("b_slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("b_slices") - 1)))
+    pairs = (left.join(right, (F.col("a_shingle") == F.col("b_shingle")) & (F.col("a_slice") == F.col("b_slice"))
+                       & (F.col("a_doc") > F.col("b_doc"))
+                       & (F.least("a_low", "b_low") < F.greatest("a_high", "b_high"))
+                       & reachable("a_n", "a_place", "b_n", "b_place"))
+             .select("a_doc", "b_doc", "a_n", "b_n", "a_low", "b_low").distinct())
     # Past the shorter prefix a pair can share no more than the rest of that set, so the
-    # prefixes have to share the difference. Classes of one group have the whole prefix in common.
+    # prefixes have to share the difference.
     shared = buckets.groupBy("doc").agg(F.collect_set("shingle").alias("prefix"))
     a, b = (shared.select(F.col("doc").alias(f"_{side}"), F.col("prefix").alias(f"{side}_prefix")) for side in "ab")
     enough = F.expr(f"size(array_intersect(a_prefix, b_prefix)) + ceil({percent} * greatest(a_n, b_n) / 100) - 1"
                     f" >= {percent} * (a_n + b_n) / {100 + percent}")
-    rest = (rest.join(a, F.col("a_group") == F.col("_a"), "left").join(b, F.col("b_group") == F.col("_b"), "left")
-            .where((F.col("a_group") == F.col("b_group")) | enough).select("a", "b").distinct())
+    pairs = stage(pairs.join(a, F.col("a_doc") == F.col("_a")).join(b, F.col("b_doc") == F.col("_b")).where(enough)
+                  .select("a_doc", "b_doc", "a_low", "b_low"), spark, "open-groups")
+
+    a, b = (members.select(F.col("leader").alias(f"{side}_leader"), F.col("first").alias(side),
+                           F.col("component").alias(f"{side}_component")) for side in "ab")
+    between = (pairs.join(a, F.col("a_doc") == F.col("a_leader"), "left").join(b, F.col("b_doc") == F.col("b_leader"), "left")
+               .where(F.coalesce("a_component", "a_low") != F.coalesce("b_component", "b_low"))
+               .select(F.coalesce("a", "a_doc").alias("a"), F.coalesce("b", "b_doc").alias("b")))
+    # Classes of one group have size and prefix in common, so all that are apart are compared.
+    within = (a.join(b, (F.col("a_leader") == F.col("b_leader")) & (F.col("a") > F.col("b"))
+                     & (F.col("a_component") != F.col("b_component"))).select("a", "b"))
+    rest = (between.unionByName(within).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+            .join(to_leader, ["a", "b"], "left_anti"))
     rest = stage(rest, spark, "open-pairs")
     more = stage(linked(rest, texts, size, percent), spark, "more-links")
     if not more.isEmpty():

@@ -8,9 +8,10 @@ distance times a chi-square quantile can be left out, each with a small known pr
 being a neighbour after all.
 
 The kd-tree over the projections is fitted on a bounded sample; every vector is put into one
-of its leaves. A query first searches its own leaf in full, which bounds its k-th distance, and then
-all other leaves that this bound and the quantile leave open. Vectors travel in blocks, so comparing
-is matrix multiplication.
+of its leaves. A query visits the leaves in order of their projected distance: first its own, in
+full, then the next few, then the rest. After each step its k-th distance is known better, and
+the stopping test closes all leaves and vectors beyond it. Vectors travel in blocks, so comparing
+is matrix multiplication; a large leaf is cut into parts that are searched in different tasks.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ PROJECTIONS, SEED = 8, 11
 #: Vectors that the tree is fitted on, at most, and the fewest of them in a leaf.
 SAMPLE, SAMPLE_PER_LEAF = 50_000, 500
 BLOCK, QUERY_BLOCK = 4096, 512
+#: Vectors in a part of a leaf, about.
+PART = 500_000
+#: Places, in a query's order of leaves, at which its steps begin.
+STEPS = (0, 1, 5)
 #: Share of true neighbours that the stopping test keeps on average.
 KEPT = 0.98
 
@@ -131,9 +136,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, kept:
 def _search(vectors: DataFrame, queries: DataFrame, length: int, k: int, kept: float) -> DataFrame:
     spark = vectors.sparkSession
     weights = np.random.default_rng(SEED).normal(size=(length, PROJECTIONS))
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()
+    total = vectors.count()
+    # A vector's hash decides whether it is in the sample, so only about SAMPLE of them move.
+    place_of = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 32)) / (1 << 32)
+    sample = vectors.where(place_of < SAMPLE / max(total, 1)).select("embedding").toArrow()
     points = _unit(_matrix(sample.column("embedding").combine_chunks())) @ weights if sample.num_rows else np.zeros((0, PROJECTIONS))
     tree = fit_tree(points)
+    parts = -(-total // (PART * 2 ** tree.depth)) or 1
     quantile = chi_square_quantile(kept, PROJECTIONS)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,9 +166,13 @@ def _search(vectors: DataFrame, queries: DataFrame, length: int, k: int, kept: f
                         ["leaf", "ids", "vectors", "projected"])
         return run
 
+    def by_part(rows: DataFrame) -> DataFrame:
+        """Rows of one part of a leaf stand together; ``leaf`` becomes the number of the part."""
+        part = F.col("leaf") * parts + F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+        return rows.withColumn("leaf", part.cast("int")).repartition("leaf").sortWithinPartitions("leaf", "vec_id")
+
     placed = vectors.mapInArrow(place, "vec_id long, embedding array<double>, leaf int")
-    blocks = stage(placed.repartition("leaf").sortWithinPartitions("leaf", "vec_id").mapInArrow(pack(BLOCK), _BLOCKS),
-                   spark, "vector-blocks")
+    blocks = stage(by_part(placed).mapInArrow(pack(BLOCK), _BLOCKS), spark, "vector-blocks")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,45 +200,51 @@ def _search(vectors: DataFrame, queries: DataFrame, length: int, k: int, kept: f
 
     def search(asked: DataFrame) -> DataFrame:
         """Candidates of ``asked`` (vec_id, embedding, leaf, reach), the nearest k of each block."""
-        packed = (asked.select("vec_id", "embedding", "leaf", "reach").repartition("leaf").sortWithinPartitions("leaf")
-                  .mapInArrow(pack(QUERY_BLOCK), _BLOCKS)
-                  .select(F.col("leaf").alias("_leaf"), F.col("ids").alias("query_ids"),
+        leaf = F.floor(F.col("leaf") / parts) * parts
+        packed = (by_part(asked.select("vec_id", "embedding", "leaf", "reach")).mapInArrow(pack(QUERY_BLOCK), _BLOCKS)
+                  .select(F.explode(F.sequence(leaf, leaf + parts - 1)).alias("_leaf"), F.col("ids").alias("query_ids"),
                           F.col("vectors").alias("query_vectors"), F.col("projected").alias("reach")))
         return (blocks.join(packed, F.col("leaf") == F.col("_leaf")).drop("leaf", "_leaf")
                 .mapInArrow(compare, "query_id long, vec_id long, score double"))
 
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    asked = stage(queries.mapInArrow(place, "vec_id long, embedding array<double>, leaf int"), spark, "placed-queries")
-    nearby = stage(search(asked.withColumn("reach", F.lit(float("inf")))).withColumn("rank", F.row_number().over(best))
-                   .where(F.col("rank") <= k), spark, "own-leaf")
-    bounds = nearby.where(F.col("rank") == k).select("query_id", F.col("score").alias("bound"))
-
-    # Boxes of the leaves: at most SAMPLE / SAMPLE_PER_LEAF of them.
+    # Boxes of the leaves: at most SAMPLE / SAMPLE_PER_LEAF of them, about.
     boxes = {}
-    for row in blocks.mapInArrow(_boxes, "leaf int, low array<double>, high array<double>").groupBy("leaf").agg(
+    for row in blocks.mapInArrow(_boxes, "leaf int, low array<double>, high array<double>").groupBy(
+            F.floor(F.col("leaf") / parts).alias("leaf")).agg(
             *[F.min(F.col("low")[i]).alias(f"low{i}") for i in range(PROJECTIONS)],
             *[F.max(F.col("high")[i]).alias(f"high{i}") for i in range(PROJECTIONS)]).collect():
         boxes[row.leaf] = row[1:]
     numbers = np.array(sorted(boxes), np.int32)
     low, high = np.array([boxes[n] for n in numbers.tolist()]).reshape(-1, 2, PROJECTIONS).transpose(1, 0, 2)
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            projected = _unit(_matrix(batch.column("embedding"))) @ weights
-            bound = batch.column("bound").to_numpy(zero_copy_only=False)
-            reach = np.where(np.isnan(bound), np.inf, quantile * np.maximum(2 - 2 * bound, 0) + 1e-9)
-            apart = np.stack([(np.maximum(np.maximum(low - p, p - high), 0) ** 2).sum(axis=1) for p in projected])
-            own = batch.column("leaf").to_numpy()
-            query, leaf = np.nonzero((apart <= reach[:, None]) & (numbers != own[:, None]))
-            rows = batch.select(["vec_id", "embedding"]).take(pa.array(query))
-            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(numbers[leaf]), pa.array(reach[query])],
-                                             ["vec_id", "embedding", "leaf", "reach"])
-
-    again = (asked.join(bounds, F.col("vec_id") == F.col("query_id"), "left").select("vec_id", "embedding", "leaf", "bound")
-             .mapInArrow(spread, "vec_id long, embedding array<double>, leaf int, reach double"))
-    return (nearby.drop("rank").unionByName(search(again))
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    def visit(begin: int, end: int | None):
+        """Each query with the leaves at these places of its order that its reach leaves open."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                projected = _unit(_matrix(batch.column("embedding"))) @ weights
+                bound = batch.column("bound").to_numpy(zero_copy_only=False).astype(float)
+                reach = np.where(np.isnan(bound), np.inf, quantile * np.maximum(2 - 2 * bound, 0) + 1e-9)
+                apart = np.array([(np.maximum(np.maximum(low - p, p - high), 0) ** 2).sum(axis=1) for p in projected])
+                apart = apart.reshape(len(projected), len(numbers))
+                apart[batch.column("leaf").to_numpy()[:, None] == numbers] = -1  # the own leaf comes first
+                order = np.argsort(apart, axis=1, kind="stable")[:, begin:end]
+                query, at = np.nonzero(np.take_along_axis(apart, order, axis=1) <= reach[:, None])
+                rows = batch.select(["vec_id", "embedding"]).take(pa.array(query))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(numbers[order[query, at]]), pa.array(reach[query])],
+                                                 ["vec_id", "embedding", "leaf", "reach"])
+        return run
+
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    asked = stage(queries.mapInArrow(place, "vec_id long, embedding array<double>, leaf int"), spark, "placed-queries")
+    found = spark.createDataFrame([], "query_id long, vec_id long, score double, rank int")
+    for begin, end in zip(STEPS, (*STEPS[1:], None)):
+        bounds = found.where(F.col("rank") == k).select("query_id", F.col("score").alias("bound"))
+        open_leaves = (asked.join(bounds, F.col("vec_id") == F.col("query_id"), "left")
+                       .select("vec_id", "embedding", "leaf", "bound")
+                       .mapInArrow(visit(begin, end), "vec_id long, embedding array<double>, leaf int, reach double"))
+        found = stage(found.drop("rank").unionByName(search(open_leaves)).withColumn("rank", F.row_number().over(best))
+                      .where(F.col("rank") <= k), spark, "nearest-so-far")
+    return found.select("query_id", "rank", "vec_id", "score")
 
 
 def _boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
