@@ -1,4 +1,5 @@
 import os
+import random
 from datetime import date
 
 import numpy as np
@@ -67,6 +68,16 @@ def test_rank_on_stored_log_matches_power_iteration(spark, sf0001):
     assert all(v > 0 for v in got.values())
 
 
+def test_ranks_of_closed_sites_need_few_steps(spark):
+    """Made-up views of two sites whose readers hardly ever leave the linked articles."""
+    rnd = random.Random(3)
+    rows = [(site, f"/{rnd.randrange(n)}", f"/{i % n}") for site, n in (("a", 31), ("b", 12)) for i in range(400)]
+    rows += [("a", "/last", "/3"), ("b", "/5", "/first")]
+    nodes, edges = K.referral_graph(spark.createDataFrame(rows, "domain string, path string, referer string"))
+    got = {(r.domain, r.path): r.rank for r in K.page_rank(spark, nodes, edges, max_iterations=60).collect()}
+    assert got == pytest.approx(_brute_force_rank(rows), abs=1e-9)
+
+
 def test_age_inference_beats_majority_on_held_out_fifth(spark, sf01):
     views = load_views(spark, sf01, ("dt", "domain", "category", "guid"))
     acc, share = I.holdout_accuracy(views, I.age_band_labels(read_profiles(spark, sf01)), True)
