@@ -91,6 +91,16 @@ def test_gender_shows_in_finished_reads(spark, sf01):
     assert acc >= share + 0.15
 
 
+@pytest.mark.parametrize("labels", [I.gender_labels])
+def test_labels_are_joined_before_models_are_fitted(spark, labels):
+    """Made-up profiles: fits and predictions read the stored vectors, without a join each time."""
+    profiles = spark.createDataFrame([("a", 30, "Male", 1), ("b", 51, "Female", 1), ("c", None, None, 1)],
+                                     "guid string, age int, gender string, updated_at long")
+    known, unknown = I._split(spark.createDataFrame([(g, 1.0) for g in "abcd"], "guid string, features double"), labels(profiles))
+    assert [sorted(r.guid for r in part.collect()) for part in (known, unknown)] == [["a", "b"], ["c", "d"]]
+    assert not any("Join" in part._jdf.queryExecution().toString() for part in (known, unknown))
+
+
 def test_return_chances_rank_those_who_came_back_first(spark, sf001, tmp_path):
     chances = {r.guid: r.return_probability for r in M.return_visit_prediction(spark, sf001).collect()}
     log = spark.read.parquet(os.path.join(sf001, "page_views.parquet"))

@@ -66,11 +66,10 @@ def visitor_features(views: DataFrame, reads: DataFrame | None = None) -> DataFr
 
 def _split(features: DataFrame, labels: DataFrame):
     # Model selection fits several models over the same vectors: write them
-    # once to the shared folder instead of recomputing them per fit.
-    features = stage(features, features.sparkSession, "visitor_features")
-    labelled = features.join(labels, "guid", "inner")
-    unlabelled = features.join(labels, "guid", "left_anti")
-    return labelled, unlabelled
+    # once to the shared folder with their labels, instead of computing and
+    # joining (which can send all labels through the driver) once per fit.
+    visitors = stage(features.join(labels, "guid", "left"), features.sparkSession, "visitor_features")
+    return visitors.filter(F.col("label").isNotNull()), visitors.filter(F.col("label").isNull()).drop("label")
 
 
 # Regularisation strengths tried, weakest first; the strongest leaves little
