@@ -1,4 +1,5 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from trafficlens.operators import articles
 from trafficlens.plans import article_reports as R
 from trafficlens.plans import traffic_jobs as J
+from trafficlens.session import shuffle_tasks
 from tests.oracle import assert_same
 
 CASES = [
@@ -55,3 +57,22 @@ def test_readers_of_many_articles_are_cut_into_slices(spark, monkeypatch):
     monkeypatch.setattr(articles, "PAIR_SLICE", 7)
     assert sorted(map(tuple, articles.related_articles(views, 4).collect())) == whole
     assert ("a", "/5", 1, "/4", 3, 3 / 5) in whole and len(whole) == 160
+
+
+def test_tasks_follow_the_number_of_article_pairs(spark, monkeypatch):
+    """Made-up views: few readers whose articles make many pairs."""
+    views = spark.createDataFrame([("a", f"/{i}", f"r{i % 2}") for i in range(60)], "domain string, path string, guid string")
+    whole = sorted(map(tuple, articles.related_articles(views, 3).collect()))
+    tasks = []
+
+    @contextmanager
+    def recorded(session, least):
+        with shuffle_tasks(session, least):
+            tasks.append(session.range(1000).groupBy(F.col("id") % 7).count().rdd.getNumPartitions())
+            yield
+
+    monkeypatch.setattr(articles, "shuffle_tasks", recorded)
+    monkeypatch.setattr(articles, "PAIRS_PER_TASK", 100)
+    assert sorted(map(tuple, articles.related_articles(views, 3).collect())) == whole and len(whole) == 180
+    assert tasks == [2 * 30 * 30 // 100 + 1]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
