@@ -4,7 +4,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from trafficlens.operators import articles
+from trafficlens.operators import articles, monitoring
 from trafficlens.plans import article_reports as R
 from trafficlens.plans import traffic_jobs as J
 from trafficlens.session import shuffle_tasks
@@ -76,3 +76,17 @@ def test_tasks_follow_the_number_of_article_pairs(spark, monkeypatch):
     assert sorted(map(tuple, articles.related_articles(views, 3).collect())) == whole and len(whole) == 180
     assert tasks == [2 * 30 * 30 // 100 + 1]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_cube_shuffles_groups_not_repeated_views(spark, monkeypatch):
+    """Made-up views; one visitor reads two sections, one view has no visitor."""
+    views = spark.createDataFrame([("a", "x", 1, "v"), ("a", "y", 1, "v"), ("a", "y", None, "w"), ("b", "y", 1, None)],
+                                  "domain string, category string, loc_id long, guid string").selectExpr("*", "TIMESTAMP_NTZ'2023-05-01' AS ts")
+    monkeypatch.setattr(monitoring, "CUBE_SLICE", 2)
+    cube = monitoring.traffic_cube(views)
+    got = {tuple(r)[:5]: tuple(r)[5:] for r in cube.collect()}
+    assert got["", None, None, None, None] == (4, 2)
+    assert got["domain", "a", None, None, None] == (3, 2) and got["domain", "b", None, None, None] == (1, 0)
+    assert got["month,loc_id", None, "2023-05", None, None] == (1, 1)
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Generate")[0].count("Exchange") == 1
