@@ -91,7 +91,7 @@ def test_gender_shows_in_finished_reads(spark, sf01):
     assert acc >= share + 0.15
 
 
-@pytest.mark.parametrize("labels", [I.gender_labels])
+@pytest.mark.parametrize("labels", [I.gender_labels, I.age_band_labels])
 def test_labels_are_joined_before_models_are_fitted(spark, labels):
     """Made-up profiles: fits and predictions read the stored vectors, without a join each time."""
     profiles = spark.createDataFrame([("a", 30, "Male", 1), ("b", 51, "Female", 1), ("c", None, None, 1)],
