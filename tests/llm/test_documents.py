@@ -129,6 +129,26 @@ def test_token_ids_do_not_depend_on_the_word_cache(monkeypatch):
         assert np.frombuffer(words.encode([text.encode()])[0], "<u2").tolist() == whole.encode(text).ids
 
 
+def test_latin_words_need_only_the_model_of_the_tokenizer():
+    """Made-up words: ids are those of the whole tokenizer, which other words still take."""
+    from tokenizers import Tokenizer
+
+    rnd, whole = random.Random(8), Tokenizer.from_file(TOKENIZER)
+    latin = [chr(c) for c in range(33, 256) if chr(c).isprintable()]
+    odd = ["'s", "'T", "'ll", "e\u0301", "H\u0331", "\u03a3", "\u0130", "\xa0", "\xad", "\x1d", "\u4e2d", "<|endoftext|>"]
+    plain, other = (["".join(rnd.choices(chars, k=rnd.randint(1, 7))) for _ in range(1000)]
+                    for chars in (latin + odd[:3] * 9, latin[::9] + odd))
+    words = token_files.WordTokenizer(TOKENIZER, 2)
+
+    def check(texts):
+        for text, ids in zip(texts, words.encode([t.encode() for t in texts]), strict=True):
+            assert np.frombuffer(ids, "<u2").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+    check(other)
+    words.tokenizer = None
+    check([*latin, *plain, "The café's 12 naïve dogs, they'll RUN..."])
+
+
 def test_token_files_round_trip(spark, texts, tmp_path):
     from tokenizers import Tokenizer
 
