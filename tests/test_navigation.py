@@ -119,6 +119,25 @@ def test_longest_runs_across_many_hours_match_brute_force(spark):
     assert got == _brute_longest(rows)
 
 
+def test_sessions_sort_once_per_shuffle(spark):
+    views = spark.createDataFrame([], "guid string, domain string, ts timestamp_ntz, article string, view_id long")
+    plan = N.sessions(views, edges_of="article")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == plan.count("Sort [") == 2
+
+
+def test_sessions_of_odd_views(spark):
+    """Made-up views: no site, no article, no visitor, no time, a view that comes twice, a pause of exactly the gap."""
+    import datetime as dt
+    start = dt.datetime(2024, 2, 1, 9, 50)
+    at = [start + dt.timedelta(minutes=m) for m in (0, 30, 60)] + [start + dt.timedelta(minutes=90, seconds=1)]
+    rows = [("u", "a", at[0], "/y"), ("u", "a", at[0], None), ("u", "a", at[1], "/b"), ("u", "a", at[2], "/c"), ("u", "a", at[2], "/d"),
+            ("u", "a", at[3], None), ("u", None, at[1], "/n"), ("u", None, at[1], "/n"), (None, "a", at[1], "/b"), ("u", "a", None, "/b")]
+    views = spark.createDataFrame(rows, "guid string, domain string, ts timestamp_ntz, article string").withColumn("view_id", F.lit(1))
+    got = {tuple(r) for r in N.sessions(views, edges_of="article").collect()}
+    assert got == {("u", "a", at[0], at[2], 5, None, "/d"), ("u", "a", at[3], at[3], 1, None, None), ("u", None, at[1], at[1], 2, "/n", "/n")}
+    assert {tuple(r) for r in N.sessions(views).collect()} == {r[:5] for r in got}
+
+
 def test_hot_visitor_is_spread_over_partitions(spark):
     """A made-up log where one visitor makes a third of all views: after the
     sequence window no partition holds more than a fifth of the rows (a plain

@@ -96,6 +96,29 @@ def longest_chains(views: DataFrame) -> DataFrame:
     return longest_runs(views, ["domain", "guid"])
 
 
+def join_pieces(pieces: DataFrame, within: Sequence[str], gap_seconds: int, start: str, end: str, views: Column,
+                first: str | None = None, last: str | None = None) -> DataFrame:
+    """Join the pieces of every ``within`` that follow each other after at most ``gap_seconds``.
+
+    ``start``, ``end`` and ``views`` say when a piece begins and ends and what it holds; ``first`` and
+    ``last`` name columns of which the joined piece keeps the first and the last value. Its last row gets
+    all it needs from the rows before it, so one sort serves every step and nothing is grouped again.
+    """
+    in_order = Window.partitionBy(*within).orderBy(start, *([first] if first else []))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    pause = F.timestamp_diff("SECOND", F.lag(end).over(in_order), F.col(start))
+    pieces = (pieces.withColumn("_opens", F.coalesce(pause > F.lit(gap_seconds), F.lit(True)))
+              .withColumn("_so_far", F.sum(views).over(so_far)))
+    opening = F.struct(F.col(start).alias("start"), (F.col("_so_far") - views).alias("before"),
+                       *([F.col(first).alias("first")] if first else []))
+    joined = (pieces.withColumn("_opening", F.last(F.when(F.col("_opens"), opening), ignorenulls=True).over(so_far))
+              .withColumn("_closes", F.coalesce(F.lead("_opens").over(in_order), F.lit(True))).filter("_closes"))
+    return joined.select(
+        *within, F.col("_opening.start").alias("session_start"), F.col(end).alias("session_end"),
+        (F.col("_so_far") - F.col("_opening.before")).alias("views"),
+        *([F.col("_opening.first").alias("_first"), F.col(last).alias("_last")] if first else []))
+
+
 def sessions(views: DataFrame, gap_seconds: int = 30 * 60, bucket_seconds: int = 3600,
              edges_of: str | None = None) -> DataFrame:
     """Cut each (guid, domain) sequence of timed views into sessions.
@@ -106,36 +129,20 @@ def sessions(views: DataFrame, gap_seconds: int = 30 * 60, bucket_seconds: int =
     names a column whose values at the first and last view are added as
     ``first_<column>`` and ``last_<column>`` (views at the same time are ordered by it).
 
-    Sessions are cut inside each (visitor, site, hour) bucket first and
+    Views are joined inside each (visitor, site, hour) bucket first and
     reduced to pieces (start, end, views). A piece ends only at a pause longer
     than the gap, so an hour holds at most two pieces and a visitor's pieces
-    are bounded by its active buckets, not its views. The pieces are then put in
-    order per visitor and site, where a pause within the gap joins a piece to
-    the previous one; only pieces are regrouped.
+    are bounded by its active buckets, not its views. The pieces are then joined
+    per visitor and site in the same way; only pieces are regrouped.
     """
     timed = views.filter(F.col("guid").isNotNull() & F.col("ts").isNotNull())
     keys = ["guid", "domain"]
     df, parts = bucket_frames(timed, keys, time_bucket(F.col("ts"), bucket_seconds))
-    kparts = parts[:-1]
-    local = Window.partitionBy(*parts).orderBy("ts", "view_id")
-    prev = F.lag("ts").over(local)
-    starts = prev.isNull() | (F.timestamp_diff("SECOND", prev, F.col("ts")) > F.lit(gap_seconds))
-    df = df.withColumn("_start", starts.cast("long"))
-    df = df.withColumn("_piece", F.sum("_start").over(local.rowsBetween(Window.unboundedPreceding, 0)))
-    place = F.struct("ts", *([edges_of] if edges_of else []))
-    edges = [("first", F.min), ("last", F.max)] if edges_of else []
-    pieces = df.groupBy(*parts, "_piece").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("views"),
-        *(pick(place).alias(f"_{edge}") for edge, pick in edges))
-    in_order = Window.partitionBy(*kparts).orderBy(BUCKET, "_piece")
-    pause = F.timestamp_diff("SECOND", F.lag("session_end").over(in_order), F.col("session_start"))
-    pieces = pieces.withColumn("_new", F.coalesce(pause > F.lit(gap_seconds), F.lit(True)).cast("long"))
-    pieces = pieces.withColumn("_session", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = pieces.groupBy(*kparts, "_session").agg(
-        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-        F.sum("views").alias("views"), *(pick(f"_{edge}").alias(f"_{edge}") for edge, pick in edges))
+    pieces = join_pieces(df, parts, gap_seconds, "ts", "ts", F.lit(1), edges_of, edges_of)
+    edges = ("_first", "_last") if edges_of else ()
+    merged = join_pieces(pieces, parts[:-1], gap_seconds, "session_start", "session_end", F.col("views"), *edges)
     return merged.select(*restore_keys(keys), "session_start", "session_end", "views",
-                         *(F.col(f"_{edge}.{edges_of}").alias(f"{edge}_{edges_of}") for edge, _ in edges))
+                         *(F.col(edge).alias(f"{edge[1:]}_{edges_of}") for edge in edges))
 
 
 def session_stats(sessions_df: DataFrame) -> DataFrame:
