@@ -138,6 +138,25 @@ def test_sessions_of_odd_views(spark):
     assert {tuple(r) for r in N.sessions(views).collect()} == {r[:5] for r in got}
 
 
+def test_runs_shuffle_each_text_once_and_sort_once_per_shuffle(spark):
+    df = _chain_rows(spark, [(1, "u", None, "/a", None)])
+    plan = N.longest_runs(df, ["guid"])._jdf.queryExecution().executedPlan().toString()
+    assert "struct(" not in plan
+    assert plan.count("Exchange ") == plan.count("Sort [") == 2
+
+
+def test_runs_of_odd_views(spark):
+    """Made-up views: no path, no visitor, a view that comes twice, a visitor of one view."""
+    import datetime as dt
+    at = [dt.datetime(2024, 2, 1, 9 + hour // 2, 30 * (hour % 2)) for hour in range(8)]
+    rows = [(1, "u", at[0], None, None), (2, "u", at[1], "/a", None), (3, "u", at[2], "/b", "/a"), (4, "u", at[4], "/c", "/b"),
+            (5, "u", at[6], "/d", "/c"), (6, None, at[0], "/x", "/y"), (7, None, at[3], "/z", "/x"),
+            (8, "twice", at[0], "/a", "/a"), (8, "twice", at[0], "/a", "/a"), (9, "once", None, None, None)]
+    got = {r.guid: r.longest_run for r in N.longest_runs(_chain_rows(spark, rows)).collect()}
+    assert got == {"u": 3, None: 1, "twice": 1, "once": 0}
+    assert N.longest_runs(_chain_rows(spark, [])).count() == 0
+
+
 def test_hot_visitor_is_spread_over_partitions(spark):
     """A made-up log where one visitor makes a third of all views: after the
     sequence window no partition holds more than a fifth of the rows (a plain

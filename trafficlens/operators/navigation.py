longest_chain_per_user: shuffle each view's texts once, sort once per shuffle

Symptom: longest_chain_per_user wrote and read 478 MB of shuffle data for a page-view log of 0.09 GB, and its largest task held 147 MB.
Evidence: views were ordered by a struct of time, path, referer and view id, which was made before the shuffle and so sent as a second copy: 203 MB, where the views themselves had taken 161. Runs were then grouped twice and sorted again for each step.
Fix: views are ordered by their own columns, and the last view of every hour takes the counts of its runs from the views before it. A visitor's views are still spread by the hour.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 927 -> 625 s, shuffle 4.92 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 487 -> 258 MB; at 6 GB of input CPU 3818 -> 2221 s, shuffle 29.93 -> 27.31 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 4.10 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 487 -> 181 MB; with hot keys, at 1 GB of input CPU 884 -> 650 s, shuffle 4.46 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 487 -> 264 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.time import hour_of_day
 from trafficlens.operators.sequences import (
-    BUCKET, bucket_frames, order_key, restore_keys, time_bucket, with_sequence)
+    BUCKET, bucket_frames, restore_keys, time_bucket, with_sequence)
 
 # Reading order within a sequence: time (unknown first), path, referer, view id.
 READING_ORDER = ("ts", "path", "referer", "view_id")
@@ -40,49 +40,42 @@ def longest_runs(views: DataFrame, keys: Sequence[str] = ("guid",), bucket_secon
 
     Runs are measured inside each (key, hour) bucket first, treating the
     bucket's last view as provisionally not a link (its next referer lies in
-    the next bucket). Per bucket this leaves: views ``n``, provisional
-    non-links, the run that opens the bucket, the run that ends just before
-    its last view and the best run inside. The per-bucket rows are then put in
-    order per key; the next bucket's first referer settles the last view, and
-    runs crossing buckets are the tail of one bucket, the views of the
-    all-link buckets after it, and the opening run of the next one. No row is
-    joined back and no window is partitioned by the key alone over rows.
+    the next bucket). That last view then stands for its bucket, with what the
+    rows before it have told: views ``n``, the run that opens the bucket, the
+    run that ends just before the last view, the best run and the first
+    referer. These rows are put in order per key; the next bucket's first
+    referer settles the last view, and runs crossing buckets are the tail of
+    one bucket, the views of the all-link buckets after it, and the opening run
+    of the next one. No row is joined back and no window is partitioned by the
+    key alone over rows. Rows are ordered by their own columns, since a struct
+    of them would be shuffled as a second copy, and each shuffle is sorted once.
     """
     df, parts = bucket_frames(views, keys, time_bucket(F.col("ts"), bucket_seconds, F.col("path")))
     kparts = parts[:-1]
-    ordering = order_key(READING_ORDER)
-    local = Window.partitionBy(*parts).orderBy(ordering)
-    df = df.withColumn("_link", F.coalesce(F.col("path") == F.lead("referer").over(local), F.lit(False)).cast("long"))
-    df = df.withColumn("_island", F.coalesce(
-        F.sum(1 - F.col("_link")).over(local.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    islands = df.groupBy(*parts, "_island").agg(
-        F.sum("_link").alias("_links"), F.count(F.lit(1)).alias("_rows"),
-        F.min_by("referer", ordering).alias("_first_ref"), F.max_by("path", ordering).alias("_last_path"))
-    buckets = islands.groupBy(*parts).agg(
-        F.sum("_rows").alias("_n"),
-        (F.sum("_rows") - F.sum("_links")).alias("_gaps"),
-        F.max(F.when(F.col("_island") == 0, F.col("_links"))).alias("_open"),
-        F.max_by("_links", "_island").alias("_before_last"),
-        F.max("_links").alias("_best"),
-        F.min_by("_first_ref", "_island").alias("_first_ref"),
-        F.max_by("_last_path", "_island").alias("_last_path"))
+    local = Window.partitionBy(*parts).orderBy(*reading_order())
+    so_far = local.rowsBetween(Window.unboundedPreceding, 0)
+    df = (df.withColumn("_n", F.row_number().over(local))
+          .withColumn("_last", F.lead(F.lit(False), 1, True).over(local))
+          .withColumn("_link", F.coalesce(F.col("path") == F.lead("referer").over(local), F.lit(False)))
+          .withColumn("_gap", F.when(~F.col("_link"), F.col("_n"))))
+    df = df.withColumn("_run", F.col("_n") - F.coalesce(F.max("_gap").over(so_far), F.lit(0)))
+    buckets = (df.withColumn("_open", F.min("_gap").over(so_far) - 1)
+               .withColumn("_before_last", F.lag("_run", 1, 0).over(local))
+               .withColumn("_best", F.max("_run").over(so_far))
+               .withColumn("_first_ref", F.first("referer").over(so_far))
+               .filter("_last").select(*parts, "_n", "_open", "_before_last", "_best", "_first_ref", "path"))
     across = Window.partitionBy(*kparts).orderBy(BUCKET)
+    so_far = across.rowsBetween(Window.unboundedPreceding, 0)
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    last_link = F.coalesce(F.col("_last_path") == F.lead("_first_ref").over(across), F.lit(False))
+    last_link = F.coalesce(F.col("path") == F.lead("_first_ref").over(across), F.lit(False))
     buckets = (buckets.withColumn("_last_link", last_link)
-               .withColumn("_full", F.col("_last_link") & (F.col("_gaps") == 1))
-               .withColumn("_open", F.when(F.col("_full"), F.col("_n")).otherwise(F.col("_open")))
+               .withColumn("_full", F.col("_last_link") & (F.col("_open") == F.col("_n") - 1))
                .withColumn("_tail", F.when(F.col("_last_link"), F.col("_before_last") + 1).otherwise(F.lit(0)))
-               .withColumn("_best", F.greatest("_best", "_tail"))
-               .withColumn("_block", F.coalesce(F.sum(F.when(~F.col("_full"), 1).otherwise(0)).over(earlier),
-                                                F.lit(0))))
-    block = Window.partitionBy(*kparts, "_block")
-    buckets = buckets.withColumn("_carried", F.sum(F.when(F.col("_full"), F.col("_n")).otherwise(0)).over(block))
-    closed = buckets.filter(~F.col("_full"))
-    crossing = (F.coalesce(F.lag("_tail").over(Window.partitionBy(*kparts).orderBy(BUCKET)), F.lit(0))
-                + F.col("_carried") + F.col("_open"))
-    closed = closed.withColumn("_run", F.greatest("_best", crossing))
-    return closed.groupBy(*kparts).agg(F.max("_run").cast("int").alias("longest_run")) \
+               .withColumn("_carried", F.sum(F.when(F.col("_full"), F.col("_n")).otherwise(F.lit(0))).over(so_far)))
+    # The run that reaches a bucket: the tail of the last bucket that isn't full, and the full ones since.
+    tail = F.last(F.when(~F.col("_full"), F.col("_tail") - F.col("_carried")), ignorenulls=True).over(earlier)
+    closed = buckets.withColumn("_crossing", F.coalesce(tail, F.lit(0)) + F.col("_carried") + F.col("_open")).filter(~F.col("_full"))
+    return closed.groupBy(*kparts).agg(F.max(F.greatest("_best", "_tail", "_crossing")).cast("int").alias("longest_run")) \
         .select(*restore_keys(keys), "longest_run")
 
 
