@@ -4,7 +4,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from trafficlens.operators import articles, monitoring
+from trafficlens.operators import articles, monitoring, screening
 from trafficlens.plans import article_reports as R
 from trafficlens.plans import traffic_jobs as J
 from trafficlens.session import shuffle_tasks
@@ -49,6 +49,25 @@ def test_screening_writes_the_log_without_crawlers(spark, odd, tmp_path):
     assert human.count() > 0 and human.join(visitors, "guid").count() == 0
 
 
+def test_screened_traffic_reads_the_log_once(spark, odd, tmp_path):
+    plan = J.crawler_screening_job(spark, odd, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ts:timestamp_ntz") == 1
+
+
+def test_screened_traffic_of_odd_views(spark):
+    """Made-up views: without visitor, time or browser, and one that comes twice."""
+    rows = [("a", "2024-02-01", "u", "Firefox"), ("a", "2024-02-01", "u", "Firefox"), ("a", "2024-02-01", "v", None), ("a", "2024-02-01", None, None),
+            ("a", "2024-02-01", None, "Some-Bot"), ("a", None, "v", "x"), ("b", "2024-02-01", "crawls", "SPIDER"), ("b", "2024-02-01", "crawls", "Firefox"),
+            (None, "2024-02-01", "u", "Firefox"), ("b", None, None, "bot")]
+    views = spark.createDataFrame(rows, "domain string, day string, guid string, browser_code string").selectExpr("*", "cast(day AS timestamp_ntz) AS ts")
+    automated = screening.automated_visitors(views)
+    assert [tuple(r) for r in automated.collect()] == [("crawls", "declared")]
+    assert screening.human_views(views, automated).count() == 6
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in screening.screened_daily_traffic(views, automated).collect()}
+    assert got == {("a", "2024-02-01"): (5, 4, 2), ("a", None): (1, 1, 1), ("b", "2024-02-01"): (2, 0, 0),
+                   (None, "2024-02-01"): (1, 1, 1), ("b", None): (1, 0, 0)}
+
+
 def test_readers_of_many_articles_are_cut_into_slices(spark, monkeypatch):
     """Made-up views: one reader of everything, and readers of neighbouring articles."""
     rows = [("a", f"/{i}?x#y", "all") for i in range(40)] + [("a", f"/{i + j}", f"r{i}") for i in range(38) for j in range(3)]

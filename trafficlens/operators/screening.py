@@ -35,20 +35,26 @@ def automated_visitors(views: DataFrame, max_daily_views: int = MAX_DAILY_VIEWS)
             .select("guid", F.when(F.col("declared"), "declared").otherwise("daily views").alias("reason")))
 
 
+def undeclared_or_known() -> Column:
+    """Views that their visitor decides on, and those without a visitor id that declare nothing."""
+    return F.col("guid").isNotNull() | ~declares_automation(F.col("browser_code"))
+
+
 def human_views(views: DataFrame, automated: DataFrame) -> DataFrame:
     """Views by people: without those of ``automated`` visitors and without declared
     views that have no visitor id. The list of automated visitors is short, so Spark
     broadcasts it once it has measured it; else it splits the crawlers' views."""
-    undeclared = views.filter(F.col("guid").isNotNull() | ~declares_automation(F.col("browser_code")))
-    return undeclared.join(automated.select("guid"), "guid", "left_anti").select(*views.columns)
-
-
-def screened_daily_traffic(views: DataFrame, human: DataFrame) -> DataFrame:
-    """Per domain and date: all views, views by people and distinct people."""
-    date = date_label(F.col("ts")).alias("date")
-    everyone = views.select("domain", date, F.lit(0).alias("_human"), F.lit(None).cast("string").alias("guid"))
-    people = human.select("domain", date, F.lit(1).alias("_human"), "guid")
-    return everyone.unionByName(people).groupBy("domain", "date").agg(
-        F.count_if(F.col("_human") == 0).alias("pageviews"),
-        F.count_if(F.col("_human") == 1).alias("human_pageviews"),
-        F.countDistinct("guid").alias("human_users"))
+    return views.filter(undeclared_or_known()).join(automated.select("guid"), "guid", "left_anti").select(*views.columns)
+
+
+def screened_daily_traffic(views: DataFrame, automated: DataFrame) -> DataFrame:
+    """Per domain and date: all views, views by people and distinct people.
+
+    People are those of ``human_views``. The views are read once and marked with the list
+    of ``automated`` visitors, which names each once."""
+    marked = (views.select("domain", date_label(F.col("ts")).alias("date"), "guid", undeclared_or_known().alias("_undeclared"))
+              .join(automated.select("guid", F.lit(True).alias("_automated")), "guid", "left"))
+    human = F.col("_undeclared") & F.col("_automated").isNull()
+    return marked.groupBy("domain", "date").agg(
+        F.count(F.lit(1)).alias("pageviews"), F.count_if(human).alias("human_pageviews"),
+        F.countDistinct(F.when(human, F.col("guid"))).alias("human_users"))
